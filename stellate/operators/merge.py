@@ -51,15 +51,15 @@ def upsert(
     """
     keys = list(keys)
     batch_keys = batch.select(*keys)
-    untouched = target.join(batch_keys, keys, "left_anti")
-    stored = target.join(batch_keys, keys, "left_semi")
     cols = target.columns
+    untouched = target.join(batch_keys, keys, "left_anti").select(*cols)
+    stored = target.join(batch_keys, keys, "left_semi")
     t = stored.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in cols if c not in keys], F.lit(True).alias("_t"))
     joined = batch.join(t, keys, "left")
     matched = F.col("_t").isNotNull()
-    take_batch = ~matched
+    take_batch = F.lit(True)
     if newer is not None:
-        take_batch = take_batch | (F.col(newer) > F.col(f"_t_{newer}")) | (F.col(f"_t_{newer}").isNull() & F.col(newer).isNotNull())
+        take_batch = ~matched | (F.col(newer) > F.col(f"_t_{newer}")) | (F.col(f"_t_{newer}").isNull() & F.col(newer).isNotNull())
     out = []
     for c in cols:
         if c in keys:
@@ -86,8 +86,8 @@ def split_by_match_window(
     """
     keys = list(keys)
     old = target.filter(F.col(window_col) < cutoff).select(*keys)
-    allowed = batch.join(old, keys, "left_anti")
-    refused = batch.join(old, keys, "left_semi")
+    allowed = batch.join(old, keys, "left_anti").select(*batch.columns)
+    refused = batch.join(old, keys, "left_semi").select(*batch.columns)
     return allowed, refused
 
 
@@ -116,4 +116,4 @@ def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
 
 def delete_keys(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove rows whose key appears in ``doomed``; NULL keys never match."""
-    return target.join(doomed.select(*keys).distinct(), list(keys), "left_anti")
+    return target.join(doomed.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
