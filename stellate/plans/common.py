@@ -52,3 +52,10 @@ class RecallTables:
 def typed_nulls(**types: str) -> list[Column]:
     """NULL columns of the given SQL types, e.g. ``typed_nulls(x="bigint")``."""
     return [F.lit(None).cast(t).alias(n) for n, t in types.items()]
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB SQL stating what job ``name`` returns, stored beside the plans as ``<name>.sql``."""
+    from pathlib import Path
+
+    return (Path(__file__).parent / f"{name}.sql").read_text()
