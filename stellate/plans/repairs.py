@@ -123,29 +123,33 @@ def current_dealer_lookup(dealer_dim: DataFrame) -> DataFrame:
     return cur.groupBy("dealer_id").agg(F.max("dealer_key").alias("dealer_key"))
 
 
-def repair_batch(
-    changes: DataFrame,
-    registry: DataFrame,
-    campaigns: DataFrame,
-    dealer_dim: DataFrame,
-    vehicle_keys: DataFrame,
-    hwm: str,
-    upper: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Typed fact rows of the changes after ``hwm`` and the orders that cannot load.
+def changes_after(changes: DataFrame, hwm: str, upper: str | None = None) -> DataFrame:
+    """Changes modified after ``hwm`` (and up to ``upper``), reduced to the newest per order.
 
-    Changes modified after the mark (and up to ``upper``, when given) are
-    reduced to the newest per order, then keys are resolved: repair key from
-    the registry, campaign, current dealer version and golden vehicle. An
-    order that fails a row check or resolves no key is rejected with its
-    reasons. ``vehicle_keys`` holds one golden key per vehicle id.
+    Rows without an order id are left out (they are quarantined separately).
     """
     rows = with_change_times(changes.select(*REPAIR_CHANGE_COLUMNS)).filter(
         F.col("repair_order_id").isNotNull() & (F.col("modified_at") > timestamp(hwm))
     )
     if upper is not None:
         rows = rows.filter(F.col("modified_at") <= timestamp(upper))
-    latest = latest_by(rows, ["repair_order_id"], ["modified_at", "extracted_at"])
+    return latest_by(rows, ["repair_order_id"], ["modified_at", "extracted_at"])
+
+
+def resolve_repairs(
+    latest: DataFrame,
+    registry: DataFrame,
+    campaigns: DataFrame,
+    dealer_dim: DataFrame,
+    vehicle_keys: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """Typed fact rows of newest changes, and the changes that cannot load.
+
+    Keys are resolved exactly: repair key from the registry, campaign, the
+    dealer's current dimension version and the golden vehicle (``vehicle_keys``
+    holds one golden key per vehicle id). A change failing a row check or
+    resolving no key is rejected with its reasons.
+    """
     resolved = (
         latest.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id", "left")
         .join(campaign_lookup(campaigns), "campaign_id", "left")
@@ -174,10 +178,23 @@ def repair_batch(
         F.lit(REPAIR_SOURCE).alias("_source_system"),
         F.col("modified_at").alias("source_modified_at"),
     )
-    rejected = checked.filter(F.col("rejected")).select(*REPAIR_CHANGE_COLUMNS, "modified_at", "errors")
+    rejected = checked.filter(F.col("rejected")).select(*REPAIR_CHANGE_COLUMNS, "modified_at", "repair_order_key", "errors")
     return fact, rejected
 
 
+def repair_batch(
+    changes: DataFrame,
+    registry: DataFrame,
+    campaigns: DataFrame,
+    dealer_dim: DataFrame,
+    vehicle_keys: DataFrame,
+    hwm: str,
+    upper: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Typed fact rows of the changes after ``hwm`` and the orders that cannot load."""
+    return resolve_repairs(changes_after(changes, hwm, upper), registry, campaigns, dealer_dim, vehicle_keys)
+
+
 def load_repair_orders(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert typed repair rows on the order key; only a newer source change replaces a row."""
     return upsert(target.select(*FACT_COLUMNS), batch.select(*FACT_COLUMNS), ["repair_order_key"], newer="source_modified_at")

@@ -53,6 +53,7 @@ def publish(
     root: str,
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
+    tag: str | None = None,
 ) -> str:
     """Write ``df`` as the table's next state and switch readers to it atomically.
 
@@ -61,7 +62,7 @@ def publish(
     in-file sorting (clustering) are optional. Returns the state folder.
     """
     spark = df.sparkSession
-    state = f"{root}/state-{uuid.uuid4().hex}"
+    state = f"{root}/state-{tag + '-' if tag else ''}{uuid.uuid4().hex}"
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
@@ -79,6 +80,16 @@ def publish(
     return state
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small marker file (e.g. that a batch was applied)."""
+    _write_text(spark, path, text)
+
+
 def current_state(spark: SparkSession, root: str) -> str | None:
     """The folder readers of ``root`` currently see, or None before the first publish."""
     return _read_text(spark, f"{root}/{POINTER}")
