@@ -366,3 +366,37 @@ def batch_audit_job(spark: SparkSession, root: str) -> DataFrame:
         start_time=started, end_time=ended, status="SUCCESS", rows_extracted=extracted, rows_loaded=loaded,
         rows_rejected=rejected_orders + null_ids, rows_superseded=extracted - null_ids - orders, run_date=run_date,
     )
+
+
+# runs ----------------------------------------------------------------------
+
+def replay_repair_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """A repair load stopped after publishing the fact, then rerun from the same mark."""
+    from .runs import WarehouseStore, run_repair_load
+
+    b = RecallBuild(spark, root)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+
+    class Stop(Exception):
+        pass
+
+    def stop_after_fact(step: str) -> None:
+        if step == "repair_fact":
+            raise Stop(step)
+
+    try:
+        run_repair_load(store, b, stop_after_fact)
+    except Stop:
+        pass
+    fact = run_repair_load(store, b)
+    return fact.select("repair_order_key", "repair_status", "qc_pass_flag", "repair_end_date", "source_modified_at")
+
+
+def recall_warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """One full warehouse run into a fresh warehouse folder; returns the lineage snapshot."""
+    from .runs import WarehouseStore, recall_warehouse_refresh
+
+    b = RecallBuild(spark, root)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    snap = recall_warehouse_refresh(store, b)
+    return snap.select("campaign_key", "vehicle_golden_key", "vehicle_id", "enrolment_status", "dealer_key", "root_dealer_id")
