@@ -36,38 +36,54 @@ def ancestor_closure(
         F.col("_node").isNotNull() & F.col("_parent").isNotNull()
     )
     links = links.checkpoint(eager=True)
-    self_loops = links.filter(F.col("_node") == F.col("_parent")).select(
-        F.col("_node").alias(node_col), F.lit(1).cast("bigint").alias("cycle_length")
-    )
+    cycles = [
+        links.filter(F.col("_node") == F.col("_parent")).select(
+            F.col("_node").alias(node_col), F.lit(1).cast("bigint").alias("cycle_length")
+        )
+    ]
     frontier = links.filter(F.col("_node") != F.col("_parent")).select(
         F.col("_node").alias(node_col), F.col("_parent").alias("ancestor_id"), F.lit(1).cast("bigint").alias("depth")
     )
-    frontier = frontier.checkpoint(eager=True)
-    closure = frontier
-    cycles = [self_loops]
+    parts = [frontier]
     passes = 1
     while not frontier.isEmpty():
         if max_passes is not None and passes >= max_passes:
             raise RuntimeError(f"hierarchy deeper than {max_passes} levels")
-        step = frontier.join(links, frontier["ancestor_id"] == links["_node"]).select(
-            F.col(node_col), F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth")
-        )
-        step = step.checkpoint(eager=True)
-        cycles.append(
-            step.filter(F.col("ancestor_id") == F.col(node_col)).select(node_col, F.col("depth").alias("cycle_length"))
-        )
-        step = step.filter(F.col("ancestor_id") != F.col(node_col)).join(
-            closure.select(node_col, "ancestor_id"), [node_col, "ancestor_id"], "left_anti"
+        listed = parts[0].select(node_col, "ancestor_id")
+        for part in parts[1:]:
+            listed = listed.unionByName(part.select(node_col, "ancestor_id"))
+        # One pass: step each chain up one level, flag a return to the node
+        # itself (a cycle) and ancestors already listed, and fix the result.
+        step = (
+            frontier.join(links, frontier["ancestor_id"] == links["_node"])
+            .select(F.col(node_col), F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"))
+            .join(listed.withColumn("_listed", F.lit(True)), [node_col, "ancestor_id"], "left")
+            .checkpoint(eager=True)
         )
-        frontier = step.checkpoint(eager=True)
-        closure = closure.unionByName(frontier).checkpoint(eager=True)
+        back = F.col("ancestor_id") == F.col(node_col)
+        cycles.append(step.filter(back).select(node_col, F.col("depth").alias("cycle_length")))
+        frontier = step.filter(~back & F.col("_listed").isNull()).drop("_listed")
+        parts.append(frontier)
         passes += 1
+    closure = parts[0]
+    for part in parts[1:]:
+        closure = closure.unionByName(part)
     all_cycles = cycles[0]
     for c in cycles[1:]:
         all_cycles = all_cycles.unionByName(c)
     return closure, all_cycles
 
 
+def parent_links(edges: DataFrame, node_col: str = "dealer_id", parent_col: str = "parent_dealer_id") -> DataFrame:
+    """Depth-1 rows of the closure alone: each node's parent, unless it is its own parent.
+
+    Equal to ``ancestor_closure(...)[0].filter(depth == 1)`` without iterating.
+    """
+    return edges.filter(
+        F.col(node_col).isNotNull() & F.col(parent_col).isNotNull() & (F.col(node_col) != F.col(parent_col))
+    ).select(node_col, F.col(parent_col).alias("ancestor_id"), F.lit(1).cast("bigint").alias("depth"))
+
+
 def cycle_members(closure: DataFrame, cycles: DataFrame, node_col: str = "dealer_id") -> DataFrame:
     """Nodes on a cycle with its length and smallest member id.
 

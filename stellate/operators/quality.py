@@ -92,3 +92,12 @@ def require_empty(violations: DataFrame, what: str) -> None:
 def require_unique(df: DataFrame, key_cols: Sequence[str], what: str | None = None) -> None:
     """Fail unless every key is present and held by one row."""
     require_empty(duplicate_keys(df, key_cols), what or f"unique {', '.join(key_cols)}")
+
+
+def require_unique_each(df: DataFrame, keys: Sequence[Sequence[str]], what: str) -> None:
+    """Fail unless each of several keys is present and unique, checked in one pass."""
+    checks = [duplicate_keys(df, list(k)).select(F.lit(i).alias("_check")) for i, k in enumerate(keys)]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    require_empty(out, what)

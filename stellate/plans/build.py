@@ -60,13 +60,11 @@ class RecallBuild:
     # dealers
     @cached_property
     def staging(self) -> DataFrame:
-        return self._keep(
-            dealers.stage_dealers(dealers.empty_staging(self.spark), self.tables.dealer_landing, DEALER_MARK, self.batch_id)
-        )
+        return dealers.stage_dealers(dealers.empty_staging(self.spark), self.tables.dealer_landing, DEALER_MARK, self.batch_id)
 
     @cached_property
     def dealer_dim(self) -> DataFrame:
-        return self._keep(dealers.load_dealer_dim(dealers.empty_dealer_dim(self.spark), self.staging, DEALER_MARK))
+        return dealers.load_dealer_dim(dealers.empty_dealer_dim(self.spark), self.staging, DEALER_MARK)
 
     @cached_property
     def hierarchy(self) -> tuple[DataFrame, DataFrame]:
@@ -76,10 +74,14 @@ class RecallBuild:
     def closure(self) -> DataFrame:
         return self.hierarchy[0]
 
+    @cached_property
+    def dealer_parents(self) -> DataFrame:
+        return dealers.dealer_parents(self.dealer_dim)
+
     # repairs
     @cached_property
     def repair_registry(self) -> DataFrame:
-        return self._keep(repairs.repair_key_registry(self.tables.repair_order_changes, self.as_of))
+        return repairs.repair_key_registry(self.tables.repair_order_changes, self.as_of)
 
     def repair_batch(self, hwm: str = REPAIR_MARK, upper: str | None = None) -> tuple[DataFrame, DataFrame]:
         return repairs.repair_batch(
@@ -102,8 +104,8 @@ class RecallBuild:
         batch, _ = enrolment.enrolment_batch(
             self.tables.enrolment_extract, self.tables.recall_campaign, golden.vehicle_owner_lookup(self.golden), ENROLMENT_MARK
         )
-        return self._keep(enrolment.load_enrolments(enrolment.empty_enrolment_fact(self.spark), batch, self.as_of))
+        return enrolment.load_enrolments(enrolment.empty_enrolment_fact(self.spark), batch, self.as_of)
 
     @cached_property
     def synced_enrolments(self) -> DataFrame:
-        return self._keep(repairs.sync_completions(self.enrolment_fact, self.repair_fact, self.as_of))
+        return repairs.sync_completions(self.enrolment_fact, self.repair_fact, self.as_of)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..functions.parse import file_name_date, is_iso_date, iso_date, trim_white_space
 from ..functions.text import json_object
 from ..operators.history import close_intervals
-from ..operators.hierarchy import ancestor_closure, cycle_members, farthest_ancestor
+from ..operators.hierarchy import ancestor_closure, cycle_members, farthest_ancestor, parent_links
 from ..operators.keys import assign_keys, extend_registry, max_key
 from ..operators.merge import latest_by, upsert
 from ..operators.quality import REJECT, WARN, Rule, explode_messages, require_unique, validate
@@ -202,6 +202,11 @@ def dealer_hierarchy(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
     return closure.select("dealer_id", "ancestor_id", F.col("depth").cast("bigint")), cycles
 
 
+def dealer_parents(dim: DataFrame) -> DataFrame:
+    """Depth-1 rows of the current dealer hierarchy (each dealer's parent), without the closure."""
+    return parent_links(current_dealers(dim).select("dealer_id", "parent_dealer_id"))
+
+
 def dealer_parent_cycles(closure: DataFrame, cycles: DataFrame) -> DataFrame:
     return cycle_members(closure, cycles, "dealer_id").select(
         "dealer_id", F.col("cycle_length").cast("bigint"), "cycle_min_id"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.keys import assign_keys, extend_registry
-from ..operators.quality import require_unique
+from ..operators.quality import require_unique_each
 from .common import flag
 
 MASTER_COLUMNS = ["vehicle_id", "make", "model", "model_year", "engine_type", "build_date", "recall_eligible_flag"]
@@ -138,6 +138,5 @@ def golden_key_registry(golden: DataFrame, existing: DataFrame | None = None) ->
     registry = extend_registry(existing, ids, ["vehicle_id"], ["vehicle_id"], "durable_key").select(
         "durable_key", "vehicle_id", "first_golden_key"
     )
-    require_unique(registry, ["vehicle_id"], "golden key registry: vehicle_id repeats")
-    require_unique(registry, ["durable_key"], "golden key registry: durable_key repeats")
+    require_unique_each(registry, [["vehicle_id"], ["durable_key"]], "golden key registry: a vehicle_id or durable_key repeats")
     return registry

@@ -227,14 +227,20 @@ def load_repair_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_repairs_windowed_job(spark: SparkSession, root: str) -> DataFrame:
-    """Two repair loads, the second limited to orders started in the last 60 days."""
+    """Two repair loads into a start-month partitioned fact, the second limited to a 60-day window.
+
+    The second load reads and rewrites only the partitions holding orders it
+    changes; orders stored with a start before the window are refused.
+    """
     b = RecallBuild(spark, root, as_of="2026-06-30 00:00:00")
     split = "2026-01-01T00:00:00"
+    path = new_table_path(spark, "repair_fact")
     first, _ = b.repair_batch(REPAIR_MARK, upper=split)
-    fact1 = repairs.load_repair_orders(repairs.empty_repair_fact(spark), first).checkpoint(eager=True)
+    repairs.upsert_repair_partitions(spark, path, first)
     second, _ = b.repair_batch(split)
-    fact2, _refused = repairs.windowed_repair_load(fact1, second, "2026-06-30", 60)
-    return fact2.select("repair_order_key", "repair_status", "repair_start_date", "repair_end_date", "qc_pass_flag", "source_modified_at")
+    repairs.upsert_repair_partitions(spark, path, second, window=("2026-06-30", 60))
+    fact = spark.read.parquet(path)
+    return fact.select("repair_order_key", "repair_status", "repair_start_date", "repair_end_date", "qc_pass_flag", "source_modified_at")
 
 
 def sync_completions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +283,7 @@ def execution_lineage_job(spark: SparkSession, root: str) -> DataFrame:
     """Recall execution lineage over one warehouse build."""
     b = RecallBuild(spark, root)
     return lineage.execution_lineage(
-        b.synced_enrolments, b.tables.recall_campaign, b.golden, b.repair_fact, b.dealer_dim, b.closure
+        b.synced_enrolments, b.tables.recall_campaign, b.golden, b.repair_fact, b.dealer_dim, b.dealer_parents
     )
 
 

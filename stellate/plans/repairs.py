@@ -13,7 +13,7 @@ from ..functions.parse import (
 from ..functions.text import json_object
 from ..operators.keys import assign_keys, extend_registry
 from ..operators.merge import latest_by, split_by_match_window, update_matched, upsert
-from ..operators.quality import Rule, require_unique, validate
+from ..operators.quality import Rule, require_unique_each, validate
 from ..sources.landing import REPAIR_CHANGE_COLUMNS
 from .common import REPAIR_SOURCE, timestamp
 
@@ -84,8 +84,7 @@ def repair_key_registry(changes: DataFrame, as_of: Column, existing: DataFrame |
         "repair_order_key", REPAIR_KEY_FLOOR,
     )
     out = reg.select("repair_order_key", "repair_order_id", "repair_start_date", as_of.alias("generated_at"))
-    require_unique(out, ["repair_order_id"], "repair key registry: id repeats")
-    require_unique(out, ["repair_order_key"], "repair key registry: key repeats")
+    require_unique_each(out, [["repair_order_id"], ["repair_order_key"]], "repair key registry: an id or key repeats")
     return out
 
 
@@ -432,3 +431,71 @@ def dealer_assignment_rejects(
         "reject_id", "repair_order_id", "campaign_key", "vehicle_golden_key", "dealer_id", "reject_code",
         "reject_description", "raw_row_data", as_of.alias("rejected_at"), F.lit("load_repair_orders").alias("_source_pipeline"),
     )
+
+
+PARTITION_COL = "start_month"
+
+
+def start_month(col: str = "repair_start_date") -> Column:
+    """Partition of a repair-fact row: the month of its start date, as yyyy-MM text."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
+
+
+def upsert_repair_partitions(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    window: tuple[str, int] | None = None,
+) -> DataFrame:
+    """Upsert typed repair rows into the fact stored at ``root``, partitioned by start month.
+
+    Only the partitions holding a changed order (where it is stored now, and
+    where its new start date puts it) are read and rewritten; the rest of
+    the fact is not touched. With ``window = (as_of_date, days)``, stored
+    orders that started before the window are not updated and the refused
+    batch rows are returned; otherwise an empty frame is returned.
+    """
+    from ..sources.tables import read_partitioned, rewrite_partitions
+
+    schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField(PARTITION_COL, T.StringType())])
+    stored = read_partitioned(spark, root, schema)
+    if stored is None:
+        stored = spark.createDataFrame([], schema)
+    batch = batch.select(*FACT_COLUMNS).checkpoint(eager=True)
+    keys = batch.select("repair_order_key")
+    holding = stored.select("repair_order_key", PARTITION_COL).join(keys, "repair_order_key", "left_semi").select(PARTITION_COL)
+    landing = batch.select(start_month().alias(PARTITION_COL))
+    affected = [r[0] for r in holding.unionByName(landing).distinct().collect()]
+    old = stored.filter(F.col(PARTITION_COL).isin(affected)).select(*FACT_COLUMNS)
+    refused = batch.limit(0)
+    if window is not None:
+        as_of_date, days = window
+        new, refused = windowed_repair_load(old, batch, as_of_date, days)
+    else:
+        new = load_repair_orders(old, batch)
+    rewrite_partitions(new.withColumn(PARTITION_COL, start_month()), root, PARTITION_COL, affected)
+    return refused
+
+
+def replace_repair_partitions(spark: SparkSession, root: str, touched_keys: DataFrame, rows: DataFrame) -> None:
+    """Set the fact rows of the touched orders to ``rows`` (possibly none), rewriting only their partitions."""
+    from ..sources.tables import read_partitioned, rewrite_partitions
+
+    schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField(PARTITION_COL, T.StringType())])
+    stored = read_partitioned(spark, root, schema)
+    if stored is None:
+        stored = spark.createDataFrame([], schema)
+    rows = rows.select(*FACT_COLUMNS).checkpoint(eager=True)
+    holding = stored.select("repair_order_key", PARTITION_COL).join(touched_keys, "repair_order_key", "left_semi").select(PARTITION_COL)
+    affected = [r[0] for r in holding.unionByName(rows.select(start_month().alias(PARTITION_COL))).distinct().collect()]
+    old = stored.filter(F.col(PARTITION_COL).isin(affected)).select(*FACT_COLUMNS)
+    new = old.join(touched_keys, "repair_order_key", "left_anti").select(*FACT_COLUMNS).unionByName(rows)
+    rewrite_partitions(new.withColumn(PARTITION_COL, start_month()), root, PARTITION_COL, affected)
+
+
+def read_repair_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The repair fact stored at ``root`` by the partitioned loads (empty if none yet)."""
+    from ..sources.tables import read_partitioned
+
+    df = read_partitioned(spark, root)
+    return df.select(*FACT_COLUMNS) if df is not None else empty_repair_fact(spark)

@@ -117,3 +117,39 @@ def write_slot(df: DataFrame, root: str, slot: Mapping[str, object]) -> str:
     path = root + "".join(f"/{k}={v}" for k, v in slot.items())
     df.drop(*[k for k in slot if k in df.columns]).write.mode("overwrite").parquet(path)
     return path
+
+
+def rewrite_partitions(df: DataFrame, root: str, partition_col: str, affected: Sequence[str]) -> None:
+    """Replace the listed partitions of a partitioned parquet table with ``df``'s rows.
+
+    ``df`` holds the complete new content of every partition in ``affected``
+    (and nothing else). Partitions it leaves empty are removed; partitions
+    not listed are not touched, so a load rewrites only what it changed.
+    Uses Spark's dynamic partition overwrite.
+    """
+    spark = df.sparkSession
+    # The new content is usually computed from the partitions being replaced:
+    # fix it in the shared folder before any of them is overwritten.
+    df = df.checkpoint(eager=True)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    written = {r[0] for r in df.select(partition_col).distinct().collect()}
+    for value in affected:
+        if value not in written:
+            fs, jpath = _fs(spark, f"{root}/{partition_col}={value}")
+            if fs.exists(jpath):
+                fs.delete(jpath, True)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """Read a partitioned table written by ``rewrite_partitions``, or None if it does not exist."""
+    if not exists(spark, root):
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(root)

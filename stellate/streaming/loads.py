@@ -79,10 +79,13 @@ def stream_repair_orders(
     are rebuilt from their newest change (an order whose newest change cannot
     load leaves the fact, as in a batch load); completions of the touched
     enrolments are written back; rejects go to the batch's reject slot.
-    ``enrolments`` seeds the enrolment fact on the first run.
+    ``enrolments`` seeds the enrolment fact on the first run. The repair
+    fact lives in ``<work_root>/repair_fact``, partitioned by start month;
+    a batch rewrites only the partitions of the orders it touched.
     """
     tables = StreamTables(spark, work_root)
     tables.seed("enrolments", enrolments)
+    fact_root = f"{work_root}/repair_fact"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.applied(batch_id):
@@ -108,15 +111,11 @@ def stream_repair_orders(
         touched_keys = touched.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id").select(
             "repair_order_key"
         )
-        fact = tables.read("fact", repairs.FACT_SCHEMA)
-        new_fact = fact.join(touched_keys, "repair_order_key", "left_anti").select(*repairs.FACT_COLUMNS).unionByName(
-            fact_rows.select(*repairs.FACT_COLUMNS)
-        )
-        tables.publish("fact", new_fact, batch_id)
+        repairs.replace_repair_partitions(spark, fact_root, touched_keys, fact_rows)
         tables.publish("changes", state, batch_id)
         interrupt(batch_id, "fact")
 
-        fact = tables.read("fact", repairs.FACT_SCHEMA)
+        fact = repairs.read_repair_fact(spark, fact_root)
         pairs = fact_rows.select("campaign_key", "vehicle_golden_key").distinct()
         affected = fact.join(pairs, ["campaign_key", "vehicle_golden_key"], "left_semi")
         enr = tables.read("enrolments", enrolment.FACT_SCHEMA)
@@ -162,36 +161,39 @@ def stream_completion_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.applied(batch_id):
             return
-        rows = repairs.with_change_times(batch.select(*REPAIR_CHANGE_COLUMNS)).filter(F.col("repair_order_id").isNotNull())
-        old_state = tables.read("changes", CHANGE_STATE_SCHEMA)
-        state, touched = newest_changes(old_state, rows)
-        state = state.checkpoint(eager=True)
-        touched = touched.checkpoint(eager=True)
-        before = old_state.join(touched.select("repair_order_id"), "repair_order_id", "left_semi")
-        delta = (
-            counted(touched).withColumn("d", F.lit(1))
-            .unionByName(counted(before).withColumn("d", F.lit(-1)))
-            .groupBy("campaign_id", "vehicle_id").agg(F.sum("d").alias("d"))
-        )
-        pairs = tables.read("pairs", pair_schema)
-        keys = ["campaign_id", "vehicle_id"]
-        hit = delta.select(*keys)
-        changed = pairs.join(delta, [pairs[k].eqNullSafe(delta[k]) for k in keys], "full").select(
-            *[F.coalesce(pairs[k], delta[k]).alias(k) for k in keys],
-            (F.coalesce(pairs["orders"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0))).cast("bigint").alias("orders"),
-        ).filter(F.col("orders") > 0)
-        del hit
-        changed = changed.checkpoint(eager=True)
-        campaigns_hit = delta.select("campaign_id").distinct()
-        recount = changed.join(campaigns_hit, changed["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_semi")
-        fresh = recount.groupBy("campaign_id").agg(
-            F.sum("orders").cast("bigint").alias("completed_orders"), F.count("vehicle_id").alias("completed_vehicles")
-        )
-        counts = tables.read("counts", count_schema)
-        others = counts.join(campaigns_hit, counts["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_anti")
-        tables.publish("pairs", changed, batch_id)
-        tables.publish("counts", others.unionByName(fresh), batch_id)
-        tables.publish("changes", state, batch_id)
+        if tables.published_by("changes") != batch_id:
+            # The pair counts take this batch's differences once: a replay
+            # after they were published (tagged with the batch) skips them.
+            rows = repairs.with_change_times(batch.select(*REPAIR_CHANGE_COLUMNS)).filter(F.col("repair_order_id").isNotNull())
+            old_state = tables.read("changes", CHANGE_STATE_SCHEMA)
+            state, touched = newest_changes(old_state, rows)
+            state = state.checkpoint(eager=True)
+            touched = touched.checkpoint(eager=True)
+            before = old_state.join(touched.select("repair_order_id"), "repair_order_id", "left_semi")
+            delta = (
+                counted(touched).withColumn("d", F.lit(1))
+                .unionByName(counted(before).withColumn("d", F.lit(-1)))
+                .groupBy("campaign_id", "vehicle_id").agg(F.sum("d").alias("d"))
+            ).checkpoint(eager=True)
+            if tables.published_by("pairs") != batch_id:
+                pairs = tables.read("pairs", pair_schema)
+                keys = ["campaign_id", "vehicle_id"]
+                changed = pairs.join(delta, [pairs[k].eqNullSafe(delta[k]) for k in keys], "full").select(
+                    *[F.coalesce(pairs[k], delta[k]).alias(k) for k in keys],
+                    (F.coalesce(pairs["orders"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0))).cast("bigint").alias("orders"),
+                ).filter(F.col("orders") > 0)
+                tables.publish("pairs", changed, batch_id)
+            interrupt(batch_id, "pairs")
+            pairs = tables.read("pairs", pair_schema)
+            campaigns_hit = delta.select("campaign_id").distinct()
+            recount = pairs.join(campaigns_hit, pairs["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_semi")
+            fresh = recount.groupBy("campaign_id").agg(
+                F.sum("orders").cast("bigint").alias("completed_orders"), F.count("vehicle_id").alias("completed_vehicles")
+            )
+            counts = tables.read("counts", count_schema)
+            others = counts.join(campaigns_hit, counts["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_anti")
+            tables.publish("counts", others.unionByName(fresh), batch_id)
+            tables.publish("changes", state, batch_id)
         interrupt(batch_id, "counts")
         tables.mark_applied(batch_id)
 

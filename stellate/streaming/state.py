@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..sources.tables import exists, publish, read_published, touch, write_slot
+from ..sources.tables import current_state, exists, publish, read_published, touch, write_slot
 
 
 class StreamTables:
@@ -32,6 +32,14 @@ class StreamTables:
     def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
         publish(df, f"{self.root}/{name}", tag=f"b{batch_id}")
 
+    def published_by(self, name: str) -> int | None:
+        """The batch that published the table's current state, if a batch did."""
+        state = current_state(self.spark, f"{self.root}/{name}")
+        if state is None:
+            return None
+        tag = state.rsplit("/", 1)[-1].split("-")[1]
+        return int(tag[1:]) if tag.startswith("b") else None
+
     def seed(self, name: str, df: DataFrame) -> None:
         """Publish an initial state unless the table already has one (a restart)."""
         if read_published(self.spark, f"{self.root}/{name}") is None:
