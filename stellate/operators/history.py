@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .neighbours import with_neighbours
+
 
 def close_intervals(
     df: DataFrame,
@@ -22,13 +24,15 @@ def close_intervals(
     With ``keep_given_ends`` only open intervals (NULL end) that have a later
     interval are closed, and supplied end dates stay; otherwise every end is
     recomputed as the next start. The current flag becomes ``end IS NULL``,
-    so an id has at most one current row. The window is partitioned by id,
-    which spreads ids across tasks; one id's history is small.
+    so an id has at most one current row. Neighbours come from
+    ``with_neighbours``, so a hot id's history is split across tasks.
     """
-    w = Window.partitionBy(id_col).orderBy(F.col(start_col), *[F.col(c) for c in tiebreak])
-    nxt = F.lead(start_col).over(w)
+    nbr = with_neighbours(df, id_col, [start_col, *tiebreak], [start_col], prev_prefix=None, next_prefix="_next_")
+    nxt = F.col(f"_next_{start_col}")
     end = F.coalesce(F.col(end_col), nxt) if keep_given_ends else nxt
-    return df.withColumn(end_col, end).withColumn(current_col, F.col(end_col).isNull())
+    return nbr.withColumn(end_col, end).withColumn(current_col, F.col(end_col).isNull()).drop(
+        f"_next_{start_col}", "_next__exists"
+    )
 
 
 def collapse_versions(
@@ -47,10 +51,10 @@ def collapse_versions(
     snapshot (NULL equals NULL). Versions keep their first snapshot's columns
     and end at the next version's start.
     """
-    w = Window.partitionBy(id_col).orderBy(*[F.col(c) for c in order])
+    nbr = with_neighbours(snapshots, id_col, order, list(tracked), prev_prefix="_prev_", next_prefix=None)
     same = F.lit(True)
     for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.lag(F.lit(1)).over(w).isNull()
-    versions = snapshots.withColumn("_new", first | ~same).filter("_new").drop("_new")
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    first = ~F.col("_prev__exists")
+    versions = nbr.withColumn("_new", first | ~same).filter("_new").select(*snapshots.columns)
     return close_intervals(versions, id_col, start_col, end_col, current_col, keep_given_ends=False, tiebreak=order[1:])

@@ -12,6 +12,7 @@ from ..operators.history import close_intervals
 from ..operators.hierarchy import ancestor_closure, cycle_members, farthest_ancestor, parent_links
 from ..operators.keys import assign_keys, extend_registry, max_key
 from ..operators.merge import latest_by, upsert
+from ..operators.neighbours import with_neighbours
 from ..operators.quality import REJECT, WARN, Rule, explode_messages, require_unique, validate
 from ..sources.landing import DEALER_COLUMNS, files_after
 from .common import DEALER_SOURCE
@@ -183,15 +184,17 @@ def dealer_key_registry(staged: DataFrame, as_of: Column, existing: DataFrame |
 
 def dealer_master_changes(staged: DataFrame) -> DataFrame:
     """Attributes that changed between consecutive staged loads of each dealer."""
-    w = Window.partitionBy("dealer_id").orderBy("load_date")
+    nbr = with_neighbours(
+        staged.select("dealer_id", "load_date", *CHANGE_TRACKED_COLUMNS), "dealer_id", ["load_date"],
+        ["load_date", *CHANGE_TRACKED_COLUMNS], prev_prefix="_prev_", next_prefix=None,
+    )
     changed = F.array_compact(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in CHANGE_TRACKED_COLUMNS])
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in CHANGE_TRACKED_COLUMNS])
     )
     return (
-        staged.select(
-            "dealer_id", "load_date", F.lag("load_date").over(w).alias("previous_load_date"), changed.alias("changed_columns")
-        )
-        .filter(F.col("previous_load_date").isNotNull() & (F.size("changed_columns") > 0))
+        nbr.filter(F.col("_prev__exists"))
+        .select("dealer_id", "load_date", F.col("_prev_load_date").alias("previous_load_date"), changed.alias("changed_columns"))
+        .filter(F.size("changed_columns") > 0)
     )
 
 

@@ -11,6 +11,7 @@ from stellate.functions.workdays import business_days_between
 from stellate.operators.history import close_intervals, collapse_versions
 from stellate.operators.hierarchy import ancestor_closure, cycle_members, farthest_ancestor, roll_up
 from stellate.operators.keys import assign_keys, extend_registry
+from stellate.operators.neighbours import with_neighbours
 from stellate.operators.merge import delete_keys, latest_by, split_by_match_window, update_matched, upsert
 from stellate.operators.quality import Rule, duplicate_keys, explode_messages, multiple_current, validate
 
@@ -193,3 +194,21 @@ def test_business_days_match_numpy(spark):
         # weekdays in [start, end), negated over [end, start) when the range runs backwards
         want = int(np.busday_count(a, b)) if b >= a else -int(np.busday_count(b, a))
         assert r["n"] == want, (a, b)
+
+
+def test_neighbours_across_partitions_of_a_hot_key(spark):
+    # one key holds most rows, so range partitioning splits it over many tasks
+    rnd = random.Random(11)
+    data = [("hot", i, rnd.randint(0, 3)) for i in range(4000)] + [(f"k{j}", i, j) for j in range(50) for i in range(3)]
+    df = spark.createDataFrame(data, "key string, t int, v int").repartition(17)
+    out = with_neighbours(df, "key", ["t"], ["t", "v"])
+    got = {(r["key"], r["t"]): (r["_prev_t"], r["_prev_v"], r["_next_t"], r["_prev__exists"], r["_next__exists"]) for r in out.collect()}
+    by_key = {}
+    for k, t_, v in data:
+        by_key.setdefault(k, []).append((t_, v))
+    for k, items in by_key.items():
+        items.sort()
+        for i, (t_, v) in enumerate(items):
+            prev = items[i - 1] if i > 0 else (None, None)
+            nxt = items[i + 1] if i + 1 < len(items) else (None, None)
+            assert got[(k, t_)] == (prev[0], prev[1], nxt[0], i > 0, i + 1 < len(items))
