@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
@@ -153,3 +154,32 @@ def read_partitioned(spark: SparkSession, root: str, schema=None) -> DataFrame |
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(root)
+
+
+def rewrite_affected(
+    spark: SparkSession,
+    root: str,
+    partition_col: str,
+    schema,
+    keys: DataFrame,
+    key_cols: Sequence[str],
+    transform,
+    extra_partitions: DataFrame | None = None,
+) -> None:
+    """Apply ``transform`` to the partitions of a stored table that hold any of ``keys``.
+
+    ``transform`` takes those partitions' rows (without the partition column
+    values changed) and returns their new rows, which must carry
+    ``partition_col``. ``extra_partitions`` (one column, ``partition_col``)
+    adds partitions that new rows will land in. Other partitions are not read
+    or written.
+    """
+    stored = read_partitioned(spark, root, schema)
+    if stored is None:
+        stored = spark.createDataFrame([], schema)
+    holding = stored.select(*key_cols, partition_col).join(keys.select(*key_cols), list(key_cols), "left_semi").select(partition_col)
+    if extra_partitions is not None:
+        holding = holding.unionByName(extra_partitions.select(partition_col))
+    affected = [r[0] for r in holding.distinct().collect()]
+    old = stored.filter(F.col(partition_col).isin(affected))
+    rewrite_partitions(transform(old), root, partition_col, affected)

@@ -20,6 +20,7 @@ from ..operators.merge import latest_by, update_matched, upsert
 from ..plans import dealers, enrolment, repairs
 from ..plans.common import timestamp
 from ..sources.landing import DEALER_COLUMNS, ENROLMENT_COLUMNS, REPAIR_CHANGE_COLUMNS
+from ..sources.tables import read_partitioned, rewrite_affected, rewrite_partitions
 from .files import landed_stream, run_available
 from .state import StreamTables
 
@@ -74,52 +75,80 @@ def stream_repair_orders(
 ) -> StreamTables:
     """Continuous repair-order load: each micro-batch keys, loads and syncs completions.
 
-    Per batch: new order ids are appended to the key registry; changes after
-    ``hwm`` update the newest-change state; the fact rows of touched orders
-    are rebuilt from their newest change (an order whose newest change cannot
-    load leaves the fact, as in a batch load); completions of the touched
-    enrolments are written back; rejects go to the batch's reject slot.
-    ``enrolments`` seeds the enrolment fact on the first run. The repair
-    fact lives in ``<work_root>/repair_fact``, partitioned by start month;
-    a batch rewrites only the partitions of the orders it touched.
+    Per batch: new order ids are appended to the key registry (one slot per
+    batch); changes after ``hwm`` update the newest-change state; the fact
+    rows of touched orders are rebuilt from their newest change (an order
+    whose newest change cannot load leaves the fact, as in a batch load);
+    completions of the touched enrolments are written back; rejects go to
+    the batch's reject slot. State, fact and enrolments are partitioned by
+    month (order start, repair start, enrolment date) and a batch rewrites
+    only the partitions it touches, so its cost follows the batch, not the
+    tables. ``enrolments`` seeds the enrolment fact on the first run.
     """
     tables = StreamTables(spark, work_root)
-    tables.seed("enrolments", enrolments)
     fact_root = f"{work_root}/repair_fact"
+    state_root = f"{work_root}/changes"
+    enrol_root = f"{work_root}/enrolments"
+    month = "_month"
+    if read_partitioned(spark, enrol_root) is None:
+        seed = enrolments.select(*enrolment.FACT_COLUMNS).withColumn(month, _month_of("enrolment_date"))
+        rewrite_partitions(seed, enrol_root, month, [])
+    state_schema = T.StructType(list(CHANGE_STATE_SCHEMA.fields) + [T.StructField(month, T.StringType())])
+    enrol_schema = T.StructType(list(enrolment.FACT_SCHEMA.fields) + [T.StructField(month, T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.applied(batch_id):
             return
         rows = repairs.with_change_times(batch.select(*REPAIR_CHANGE_COLUMNS)).filter(F.col("repair_order_id").isNotNull())
         rows = rows.checkpoint(eager=True)
-        registry = tables.read("registry", REGISTRY_SCHEMA)
+
+        # registry: append this batch's new ids as its own slot (a replay rewrites the same slot)
+        earlier = tables.registry(exclude_batch=batch_id)
         firsts = rows.groupBy("repair_order_id").agg(F.min(iso_date("repair_start_date")).alias("repair_start_date"))
-        prior = registry.select("repair_order_key", "repair_order_id", "repair_start_date")
-        grown = extend_registry(
-            prior, firsts, ["repair_order_id"], [F.col("repair_start_date").asc_nulls_first(), "repair_order_id"],
-            "repair_order_key", repairs.REPAIR_KEY_FLOOR,
+        fresh_ids = firsts.join(earlier.select("repair_order_id"), "repair_order_id", "left_anti")
+        added = assign_keys(
+            fresh_ids, [F.col("repair_start_date").asc_nulls_first(), "repair_order_id"], "repair_order_key",
+            max_key(earlier, "repair_order_key", repairs.REPAIR_KEY_FLOOR),
         ).withColumn("generated_at", as_of)
-        tables.publish("registry", grown, batch_id)
+        tables.append_registry(added.select(*[f.name for f in REGISTRY_SCHEMA.fields]), batch_id)
         interrupt(batch_id, "registry")
-        registry = tables.read("registry", REGISTRY_SCHEMA)
+        registry = tables.registry()
 
+        # newest change per touched order, merged into the month-partitioned state
         after = rows.filter(F.col("modified_at") > timestamp(hwm))
-        state, touched = newest_changes(tables.read("changes", CHANGE_STATE_SCHEMA), after)
-        state = state.checkpoint(eager=True)
-        touched = touched.checkpoint(eager=True)
-        fact_rows, rejected = repairs.resolve_repairs(touched, registry, campaigns, dealer_dim, vehicle_keys)
-        touched_keys = touched.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id").select(
-            "repair_order_key"
+        incoming = latest_by(after, ["repair_order_id"], ["modified_at", "extracted_at"])
+        ids = incoming.select("repair_order_id")
+        stored_state = read_partitioned(spark, state_root, state_schema)
+        stored_touched = (
+            stored_state.join(ids, "repair_order_id", "left_semi").select(*CHANGE_STATE_SCHEMA.fieldNames())
+            if stored_state is not None else incoming.limit(0).select(*CHANGE_STATE_SCHEMA.fieldNames())
+        )
+        touched = latest_by(stored_touched.unionByName(incoming.select(*CHANGE_STATE_SCHEMA.fieldNames())), ["repair_order_id"],
+                            ["modified_at", "extracted_at"]).select(*CHANGE_STATE_SCHEMA.fieldNames())
+        touched = touched.join(registry.select("repair_order_id", "repair_order_key", "repair_start_date").withColumnRenamed(
+            "repair_start_date", "_first_start"), "repair_order_id")
+        touched = touched.withColumn(month, _month_of("_first_start")).checkpoint(eager=True)
+        state_rows = touched.select(*CHANGE_STATE_SCHEMA.fieldNames(), month)
+        rewrite_affected(
+            spark, state_root, month, state_schema, ids, ["repair_order_id"],
+            lambda old: old.join(ids, "repair_order_id", "left_anti").select(*state_schema.fieldNames()).unionByName(state_rows),
+            extra_partitions=state_rows.select(month),
         )
-        repairs.replace_repair_partitions(spark, fact_root, touched_keys, fact_rows)
-        tables.publish("changes", state, batch_id)
+
+        fact_rows, rejected = repairs.resolve_repairs(
+            touched.select(*CHANGE_STATE_SCHEMA.fieldNames()), registry, campaigns, dealer_dim, vehicle_keys
+        )
+        repairs.replace_repair_partitions(spark, fact_root, touched.select("repair_order_key"), fact_rows)
         interrupt(batch_id, "fact")
 
         fact = repairs.read_repair_fact(spark, fact_root)
-        pairs = fact_rows.select("campaign_key", "vehicle_golden_key").distinct()
+        pairs = fact_rows.select("campaign_key", "vehicle_golden_key").distinct().checkpoint(eager=True)
         affected = fact.join(pairs, ["campaign_key", "vehicle_golden_key"], "left_semi")
-        enr = tables.read("enrolments", enrolment.FACT_SCHEMA)
-        tables.publish("enrolments", repairs.sync_completions(enr, affected, as_of), batch_id)
+        rewrite_affected(
+            spark, enrol_root, month, enrol_schema, pairs, ["campaign_key", "vehicle_golden_key"],
+            lambda old: repairs.sync_completions(old.select(*enrolment.FACT_COLUMNS), affected, as_of).withColumn(
+                month, _month_of("enrolment_date")),
+        )
         interrupt(batch_id, "sync")
         tables.write_rejects(rejected.select(*REPAIR_CHANGE_COLUMNS, F.concat_ws("; ", "errors").alias("reject_reason")),
                              repairs.REJECT_SOURCE_TABLE, batch_id)
@@ -130,6 +159,16 @@ def stream_repair_orders(
     return tables
 
 
+def _month_of(date_col: str) -> Column:
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
+
+
+def read_stream_enrolments(spark: SparkSession, work_root: str) -> DataFrame:
+    """The enrolment fact kept by ``stream_repair_orders``."""
+    df = read_partitioned(spark, f"{work_root}/enrolments")
+    return df.select(*enrolment.FACT_COLUMNS) if df is not None else enrolment.empty_enrolment_fact(spark)
+
+
 def stream_completion_counts(
     spark: SparkSession,
     landing_root: str,

@@ -45,6 +45,20 @@ class StreamTables:
         if read_published(self.spark, f"{self.root}/{name}") is None:
             publish(df, f"{self.root}/{name}", tag="seed")
 
+    def append_registry(self, df: DataFrame, batch_id: int) -> None:
+        """Append a batch's new registry rows as the batch's own slot (replaced on replay)."""
+        write_slot(df, f"{self.root}/registry", {"stream_batch": batch_id})
+
+    def registry(self, exclude_batch: int | None = None) -> DataFrame:
+        """The append-only key registry: every batch's slot, optionally leaving one batch out."""
+        path = f"{self.root}/registry"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], "repair_order_key bigint, repair_order_id string, repair_start_date date, generated_at timestamp")
+        df = self.spark.read.parquet(path)
+        if exclude_batch is not None:
+            df = df.filter(df["stream_batch"] != exclude_batch)
+        return df.drop("stream_batch")
+
     def write_rejects(self, df: DataFrame, source_table: str, batch_id: int) -> None:
         write_slot(df, f"{self.root}/rejects", {"source_table": source_table, "stream_batch": batch_id})
 
