@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import upsert
-from ..sources.tables import _read_text, _write_text, exists, publish, read_published, touch, write_slot
+from ..sources.tables import append_version, exists, latest_version, publish, read_published, touch, write_slot
 from . import audit, dealers, enrolment, golden, lineage, repairs, vehicles
 from .build import RecallBuild
 from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK
@@ -59,10 +59,11 @@ class WarehouseStore:
         return self.spark.read.parquet(path) if exists(self.spark, path) else None
 
     def mark(self, feed: str) -> str:
-        return _read_text(self.spark, f"{self.root}/_marks/{feed}") or self.DEFAULT_MARKS[feed]
+        return latest_version(self.spark, f"{self.root}/_marks/{feed}") or self.DEFAULT_MARKS[feed]
 
     def set_mark(self, feed: str, value: str) -> None:
-        _write_text(self.spark, f"{self.root}/_marks/{feed}", value)
+        """Record the feed's new mark as its newest version (earlier marks are kept)."""
+        append_version(self.spark, f"{self.root}/_marks/{feed}", value)
 
     def done(self, batch_id: int, step: str) -> bool:
         return exists(self.spark, f"{self.root}/_steps/{batch_id}/{step}")

@@ -2,7 +2,8 @@
 
 Parquet tables cannot be updated in place, so every published state goes to
 a fresh folder and is switched in by an atomic rename of a small pointer
-file; readers follow the pointer and see either the old or the new state,
+file (pointers are numbered and never replaced); readers follow the newest
+pointer and see either the old or the new state,
 never a mix. Append-style logs are written one slot (a partition folder) per
 batch, replaced whole, so rerunning a batch never appends its rows twice.
 """
@@ -15,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+POINTERS = "_pointers"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    out = fs.create(jpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
@@ -58,9 +59,11 @@ def publish(
 ) -> str:
     """Write ``df`` as the table's next state and switch readers to it atomically.
 
-    The new state goes to ``<root>/state-<id>``; then ``<root>/_CURRENT`` is
-    replaced by renaming a freshly written file over it. Partitioning and
-    in-file sorting (clustering) are optional. Returns the state folder.
+    The new state goes to ``<root>/state-<id>``; then a new pointer file
+    ``<root>/_pointers/<n>`` naming it is created by renaming a finished temp
+    file (the highest number wins). Nothing is overwritten or deleted, so a
+    reader sees either the old or the new state. Partitioning and in-file
+    sorting (clustering) are optional. Returns the state folder.
     """
     spark = df.sparkSession
     state = f"{root}/state-{tag + '-' if tag else ''}{uuid.uuid4().hex}"
@@ -71,29 +74,56 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(state)
-    tmp = f"{root}/_pointer-{uuid.uuid4().hex}"
-    _write_text(spark, tmp, state)
-    fs, src = _fs(spark, tmp)
-    _, dst = _fs(spark, f"{root}/{POINTER}")
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(src, dst)
+    append_version(spark, f"{root}/{POINTERS}", state)
     return state
 
 
+def append_version(spark: SparkSession, folder: str, text: str) -> int:
+    """Record ``text`` as the newest numbered version in ``folder``; returns its number.
+
+    The file is written under a temporary name and renamed into place, so a
+    reader never sees a partial version; earlier versions are kept.
+    """
+    fs, _ = _fs(spark, folder)
+    tmp = f"{folder}-{uuid.uuid4().hex}.tmp"
+    _write_text(spark, tmp, text)
+    _, src = _fs(spark, tmp)
+    while True:
+        number = _last_version(spark, folder) + 1
+        _, dst = _fs(spark, f"{folder}/{number:020d}")
+        fs.mkdirs(dst.getParent())
+        if fs.rename(src, dst):
+            return number
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The text of the newest numbered version in ``folder``, or None."""
+    number = _last_version(spark, folder)
+    return None if number == 0 else _read_text(spark, f"{folder}/{number:020d}")
+
+
+def _last_version(spark: SparkSession, folder: str) -> int:
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return max((int(n) for n in names if n.isdigit()), default=0)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file (e.g. that a batch was applied)."""
-    _write_text(spark, path, text)
+    """Write a small marker file (e.g. that a batch was applied), unless it is already there."""
+    if not exists(spark, path):
+        _write_text(spark, path, text)
 
 
 def current_state(spark: SparkSession, root: str) -> str | None:
     """The folder readers of ``root`` currently see, or None before the first publish."""
-    return _read_text(spark, f"{root}/{POINTER}")
+    return latest_version(spark, f"{root}/{POINTERS}")
 
 
 def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
@@ -139,11 +169,10 @@ def rewrite_partitions(df: DataFrame, root: str, partition_col: str, affected: S
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     written = {r[0] for r in df.select(partition_col).distinct().collect()}
-    for value in affected:
-        if value not in written:
-            fs, jpath = _fs(spark, f"{root}/{partition_col}={value}")
-            if fs.exists(jpath):
-                fs.delete(jpath, True)
+    emptied = [v for v in affected if v not in written and exists(spark, f"{root}/{partition_col}={v}")]
+    for value in emptied:
+        # A partition left with no rows is overwritten with an empty file of the table's schema.
+        df.drop(partition_col).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{root}/{partition_col}={value}")
 
 
 def read_partitioned(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
