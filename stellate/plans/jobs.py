@@ -354,24 +354,12 @@ def next_high_water_marks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run one repair load and return its batch-log row."""
-    b = RecallBuild(spark, root)
-    started = datetime.now(timezone.utc)
-    rows = repairs.with_change_times(b.tables.repair_order_changes).filter(F.col("modified_at") > timestamp(REPAIR_MARK))
-    extracted = rows.count()
-    null_ids = rows.filter(F.col("repair_order_id").isNull()).count()
-    orders = rows.filter(F.col("repair_order_id").isNotNull()).select("repair_order_id").distinct().count()
-    batch, rejected = b.repair_batch()
-    fact = repairs.load_repair_orders(repairs.empty_repair_fact(spark), batch).checkpoint(eager=True)
-    loaded = fact.count()
-    rejected_orders = rejected.count()
-    ended = datetime.now(timezone.utc)
-    run_date = spark.range(1).select(F.to_date(b.as_of)).first()[0]
-    return audit.batch_log_row(
-        spark, batch_id=b.batch_id, batch_name="load_repair_orders", source_system=repairs.REPAIR_SOURCE,
-        start_time=started, end_time=ended, status="SUCCESS", rows_extracted=extracted, rows_loaded=loaded,
-        rows_rejected=rejected_orders + null_ids, rows_superseded=extracted - null_ids - orders, run_date=run_date,
-    )
+    """Run one repair load into a fresh warehouse folder and return its batch-log row."""
+    from .runs import WarehouseStore, audited_repair_load
+
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    audited_repair_load(store, RecallBuild(spark, root))
+    return store.batch_log().select(*[f.name for f in audit.BATCH_LOG_SCHEMA.fields])
 
 
 # runs ----------------------------------------------------------------------

@@ -81,17 +81,24 @@ def _text_mark(df: DataFrame, value, old: str, fmt: str) -> str:
     return max(text, old)
 
 
-def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interrupt = _never) -> DataFrame:
+def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interrupt = _never, counts: dict | None = None) -> DataFrame:
     """Load the repair fact from the change feed after the stored mark, then sync completions.
 
     Order: publish the fact and its rejects, write completions back to the
     enrolment fact, and only then advance the mark. Stopped anywhere and
     rerun from the same mark, it leaves the same fact, enrolments and reject
-    log as one clean run. Returns the published fact.
+    log as one clean run. Returns the published fact; when ``counts`` is
+    given it receives the run's extracted, loaded, rejected and superseded
+    row counts.
     """
     spark = build.spark
     hwm = store.mark("repair")
+    after = repairs.with_change_times(build.tables.repair_order_changes).filter(
+        F.col("modified_at") > F.lit(hwm.replace("T", " ")).cast("timestamp")
+    )
     batch, rejected = build.repair_batch(hwm)
+    batch = batch.checkpoint(eager=True)
+    rejected = rejected.checkpoint(eager=True)
     target = store.read("repair_fact")
     if target is None:
         target = repairs.empty_repair_fact(spark)
@@ -106,11 +113,47 @@ def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interr
         enrolments = build.enrolment_fact
     store.publish("enrolments", repairs.sync_completions(enrolments, store.read("repair_fact"), build.as_of))
     interrupt("enrolments")
-    after = repairs.with_change_times(build.tables.repair_order_changes).filter(F.col("modified_at") > F.lit(hwm.replace("T", " ")).cast("timestamp"))
+    if counts is not None:
+        row = after.agg(
+            F.count(F.lit(1)).alias("extracted"),
+            F.count_if(F.col("repair_order_id").isNull()).alias("no_id"),
+            F.count_distinct("repair_order_id").alias("orders"),
+        ).first()
+        loaded, rejected_orders = batch.count(), rejected.count()
+        counts.update(
+            rows_extracted=row["extracted"], rows_loaded=loaded, rows_rejected=rejected_orders + row["no_id"],
+            rows_superseded=row["extracted"] - row["no_id"] - row["orders"],
+        )
     store.set_mark("repair", _text_mark(after, F.col("modified_at"), hwm, "%Y-%m-%dT%H:%M:%S"))
     return store.read("repair_fact")
 
 
+def audited_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interrupt = _never) -> DataFrame:
+    """Run the repair load and append its batch-log row; returns that row.
+
+    The row carries the run's batch id (its rejects carry the same id), its
+    own start and end times and counts; a failed run is logged as FAILED
+    with the error and the failure is raised again. The law
+    extracted = loaded + rejected + superseded holds for a successful run.
+    """
+    spark = build.spark
+    counts: dict = {}
+    started = datetime.now(timezone.utc)
+    run_date = spark.range(1).select(F.to_date(build.as_of)).first()[0]
+    common = dict(batch_id=build.batch_id, batch_name="load_repair_orders", source_system=repairs.REPAIR_SOURCE,
+                  start_time=started, run_date=run_date)
+    try:
+        run_repair_load(store, build, interrupt, counts)
+    except Exception as exc:
+        row = audit.batch_log_row(spark, **common, end_time=datetime.now(timezone.utc), status="FAILED",
+                                  error_message=f"{type(exc).__name__}: {exc}"[:4000])
+        store.log(row, "load_repair_orders", build.batch_id)
+        raise
+    row = audit.batch_log_row(spark, **common, end_time=datetime.now(timezone.utc), status="SUCCESS", **counts)
+    store.log(row, "load_repair_orders", build.batch_id)
+    return row
+
+
 REFRESH_STEPS = [
     "stage_dealers", "load_dealer_dim", "dealer_key_registry", "dealer_ancestors", "merge_ownership", "golden_record",
     "enrol_eligible", "load_enrolments", "repair_key_registry", "load_repair_orders", "sync_completions", "lineage_snapshot",

@@ -71,3 +71,39 @@ def test_repair_load_replayed_after_stop(spark):
     assert bag(replay.read("enrolments")) == bag(clean.read("enrolments"))
     assert replay.rejects().count() == clean.rejects().count()
     assert replay.mark("repair") == clean.mark("repair") > WarehouseStore.DEFAULT_MARKS["repair"]
+
+
+def test_failed_repair_load_is_logged_and_raised(spark):
+    from stellate.plans.runs import audited_repair_load
+
+    build = RecallBuild(spark, data_dir(SF))
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    with pytest.raises(Stop):
+        audited_repair_load(store, build, stop_at("enrolments"))
+    row = store.batch_log().collect()[0]
+    assert row["status"] == "FAILED" and "Stop" in row["error_message"] and row["batch_id"] == build.batch_id
+    ok = audited_repair_load(store, build).collect()[0]
+    assert ok["status"] == "SUCCESS"
+    assert ok["rows_extracted"] == ok["rows_loaded"] + ok["rows_rejected"] + ok["rows_superseded"]
+    assert {r["batch_id"] for r in store.rejects().collect()} == {build.batch_id}
+
+
+def test_retention_rewrites_only_expired_days(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stellate.plans.audit import expire_partitions
+    from stellate.sources.tables import read_partitioned
+
+    root = new_table_path(spark, "reject_log")
+    days = [dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 6, 1)]
+    log = spark.createDataFrame([(i, d) for i, d in enumerate(days * 3)], "reject_id long, reject_day date")
+    log.write.partitionBy("reject_day").parquet(root)
+    expired = expire_partitions(spark, root, "reject_day", "2026-06-30", 180)
+    assert sorted(expired) == [dt.date(2025, 12, 1), dt.date(2026, 1, 1)]
+    kept = read_partitioned(spark, root)
+    assert sorted({r["reject_day"] for r in kept.collect()}) == [dt.date(2026, 1, 2), dt.date(2026, 6, 1)]
+    assert kept.count() == 6
+    assert expire_partitions(spark, root, "reject_day", "2026-06-30", 180) == []
+    assert kept.filter(F.col("reject_day") <= F.lit("2026-01-01")).count() == 0
