@@ -38,11 +38,27 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def read(self, name: str) -> DataFrame | None:
-        return read_published(self.spark, f"{self.root}/{name}")
+    # How each table is laid out on disk: partition column and in-file sort (clustering).
+    LAYOUT = {
+        "dealer_staging": (["load_date"], ["dealer_id"]),
+        "repair_fact": (["start_month"], ["campaign_key", "dealer_key"]),
+        "enrolments": (["enrolment_month"], ["campaign_key", "vehicle_golden_key"]),
+    }
 
     def publish(self, name: str, df: DataFrame) -> None:
-        publish(df, f"{self.root}/{name}")
+        """Publish a table's new state, partitioned and clustered as its layout says."""
+        parts, sort = self.LAYOUT.get(name, ([], []))
+        if name == "repair_fact":
+            df = df.withColumn("start_month", repairs.start_month())
+        if name == "enrolments":
+            df = df.withColumn("enrolment_month", F.coalesce(F.date_format("enrolment_date", "yyyy-MM"), F.lit("none")))
+        publish(df, f"{self.root}/{name}", partition_by=parts, sort_within=sort)
+
+    def read(self, name: str) -> DataFrame | None:
+        df = read_published(self.spark, f"{self.root}/{name}")
+        if df is not None and name in ("repair_fact", "enrolments"):
+            df = df.drop(self.LAYOUT[name][0][0])
+        return df
 
     def reject(self, df: DataFrame, source_table: str, batch_id: int) -> None:
         write_slot(df, f"{self.root}/reject_log", {"source_table": source_table, "batch_id": batch_id})
