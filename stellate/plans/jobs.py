@@ -394,3 +394,11 @@ def recall_warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
     snap = recall_warehouse_refresh(store, b)
     return snap.select("campaign_key", "vehicle_golden_key", "vehicle_id", "enrolment_status", "dealer_key", "root_dealer_id")
+
+
+def reprocess_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """The reject log after flagging rejects whose payload passes today's checks."""
+    from .reprocess import reprocess_rejects
+
+    b = RecallBuild(spark, root)
+    return reprocess_rejects(b.tables.reject_log, b.tables.recall_campaign, b.golden, b.as_of)
