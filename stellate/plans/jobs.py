@@ -282,9 +282,11 @@ def late_repair_changes_job(spark: SparkSession, root: str, run_at: str = "2025-
 def execution_lineage_job(spark: SparkSession, root: str) -> DataFrame:
     """Recall execution lineage over one warehouse build."""
     b = RecallBuild(spark, root)
-    return lineage.execution_lineage(
+    df = lineage.execution_lineage(
         b.synced_enrolments, b.tables.recall_campaign, b.golden, b.repair_fact, b.dealer_dim, b.dealer_parents
     )
+    df.createOrReplaceTempView(lineage.LINEAGE_VIEW)
+    return df
 
 
 def lineage_snapshot_job(spark: SparkSession, root: str) -> DataFrame:

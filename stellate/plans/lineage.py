@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import publish, read_published
 from .enrolment import active_campaigns
 
+# Session view name under which the lineage job exposes its result.
+LINEAGE_VIEW = "vw_recall_execution_lineage"
 LINEAGE_COLUMNS = [
     "campaign_key", "campaign_code", "campaign_description", "recall_type", "vehicle_golden_key", "vehicle_id",
     "make", "model", "model_year", "enrolment_status", "enrolment_date", "appointment_key", "days_to_repair",

@@ -16,7 +16,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import upsert
+from ..operators.contracts import Column as Declared
+from ..operators.contracts import conform
+from ..operators.quality import require_empty
 from ..sources.tables import append_version, exists, latest_version, publish, read_published, touch, write_slot
 from . import audit, dealers, enrolment, golden, lineage, repairs, vehicles
 from .build import RecallBuild
@@ -45,8 +47,22 @@ class WarehouseStore:
         "enrolments": (["enrolment_month"], ["campaign_key", "vehicle_golden_key"]),
     }
 
+    # Columns each published table must fill (NOT NULL in its contract).
+    REQUIRED = {
+        "dealer_staging": ["stg_id", "dealer_id", "load_date"],
+        "dealer_dim": ["dealer_key", "dealer_id", "effective_from"],
+        "vehicle_ownership": ["ownership_key", "vehicle_id", "ownership_start_date"],
+        "repair_fact": ["repair_order_key", "campaign_key", "dealer_key", "vehicle_golden_key", "repair_start_date"],
+        "enrolments": ["campaign_vehicle_key", "campaign_key", "vehicle_golden_key", "enrolment_date"],
+    }
+
     def publish(self, name: str, df: DataFrame) -> None:
-        """Publish a table's new state, partitioned and clustered as its layout says."""
+        """Check the table's required columns, then publish it, partitioned and clustered as its layout says."""
+        required = set(self.REQUIRED.get(name, []))
+        if required:
+            contract = [Declared(f.name, f.dataType.simpleString(), not_null=f.name in required) for f in df.schema.fields]
+            df = df.checkpoint(eager=True)
+            require_empty(conform(df, contract)[1], f"{name}: a required column is NULL")
         parts, sort = self.LAYOUT.get(name, ([], []))
         if name == "repair_fact":
             df = df.withColumn("start_month", repairs.start_month())
