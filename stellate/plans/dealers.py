@@ -16,6 +16,7 @@ from ..operators.neighbours import with_neighbours
 from ..operators.quality import REJECT, WARN, Rule, explode_messages, require_unique, validate
 from ..sources.landing import DEALER_COLUMNS, files_after
 from .common import DEALER_SOURCE
+from ..session import empty_frame
 
 STAGING_COLUMNS = [
     "stg_id", "batch_id", "dealer_id", "dealer_name", "dealer_type", "region_code", "country_code",
@@ -68,11 +69,11 @@ def validated_landing(landed: DataFrame, hwm: str) -> DataFrame:
 
 
 def empty_staging(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STAGING_SCHEMA)
+    return empty_frame(spark, STAGING_SCHEMA)
 
 
 def empty_dealer_dim(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], DIM_SCHEMA)
+    return empty_frame(spark, DIM_SCHEMA)
 
 
 def stage_dealers(target: DataFrame, landed: DataFrame, hwm: str, batch_id: int) -> DataFrame:

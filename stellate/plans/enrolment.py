@@ -12,6 +12,7 @@ from ..operators.merge import latest_by, upsert
 from ..operators.quality import Rule, validate
 from .common import ELIGIBLE_SOURCE, ENROLMENT_SOURCE
 from .repairs import campaign_lookup
+from ..session import empty_frame
 
 FACT_COLUMNS = [
     "campaign_vehicle_key", "campaign_key", "vehicle_golden_key", "customer_key", "enrolment_date", "status",
@@ -38,7 +39,7 @@ REPAIR_OWNED_COLUMNS = ["status", "appointment_key", "days_to_repair", "repair_c
 
 
 def empty_enrolment_fact(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FACT_SCHEMA)
+    return empty_frame(spark, FACT_SCHEMA)
 
 
 def active_campaigns(campaigns: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from ..operators.merge import latest_by, split_by_match_window, update_matched,
 from ..operators.quality import Rule, require_unique_each, validate
 from ..sources.landing import REPAIR_CHANGE_COLUMNS
 from .common import REPAIR_SOURCE, timestamp
+from ..session import empty_frame
 
 REPAIR_KEY_FLOOR = 100000
 REPAIR_STATUSES = ["OPEN", "IN_PROGRESS", "COMPLETED", "CANCELLED"]
@@ -47,7 +48,7 @@ OUTSIDE_WINDOW = "OUTSIDE_MATCH_WINDOW"
 
 
 def empty_repair_fact(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FACT_SCHEMA)
+    return empty_frame(spark, FACT_SCHEMA)
 
 
 def with_change_times(changes: DataFrame) -> DataFrame:
@@ -460,7 +461,7 @@ def upsert_repair_partitions(
     schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField(PARTITION_COL, T.StringType())])
     stored = read_partitioned(spark, root, schema)
     if stored is None:
-        stored = spark.createDataFrame([], schema)
+        stored = empty_frame(spark, schema)
     batch = batch.select(*FACT_COLUMNS).checkpoint(eager=True)
     keys = batch.select("repair_order_key")
     holding = stored.select("repair_order_key", PARTITION_COL).join(keys, "repair_order_key", "left_semi").select(PARTITION_COL)
@@ -484,7 +485,7 @@ def replace_repair_partitions(spark: SparkSession, root: str, touched_keys: Data
     schema = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField(PARTITION_COL, T.StringType())])
     stored = read_partitioned(spark, root, schema)
     if stored is None:
-        stored = spark.createDataFrame([], schema)
+        stored = empty_frame(spark, schema)
     rows = rows.select(*FACT_COLUMNS).checkpoint(eager=True)
     holding = stored.select("repair_order_key", PARTITION_COL).join(touched_keys, "repair_order_key", "left_semi").select(PARTITION_COL)
     affected = [r[0] for r in holding.unionByName(rows.select(start_month().alias(PARTITION_COL))).distinct().collect()]

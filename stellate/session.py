@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_session(spark: SparkSession) -> SparkSession:
@@ -38,3 +38,20 @@ def shared_dir(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one written table."""
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """A typed empty frame built on the JVM side (no Python worker is started)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def one_row(spark: SparkSession, schema, values: dict) -> DataFrame:
+    """A one-row frame of literal values (missing fields NULL), built on the JVM side."""
+    from pyspark.sql import functions as F
+
+    return spark.range(1).select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from ..session import empty_frame
 
 POINTERS = "_pointers"
 
@@ -205,7 +206,7 @@ def rewrite_affected(
     """
     stored = read_partitioned(spark, root, schema)
     if stored is None:
-        stored = spark.createDataFrame([], schema)
+        stored = empty_frame(spark, schema)
     holding = stored.select(*key_cols, partition_col).join(keys.select(*key_cols), list(key_cols), "left_semi").select(partition_col)
     if extra_partitions is not None:
         holding = holding.unionByName(extra_partitions.select(partition_col))

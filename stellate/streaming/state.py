@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..sources.tables import current_state, exists, publish, read_published, touch, write_slot
+from ..session import empty_frame
 
 
 class StreamTables:
@@ -26,7 +27,7 @@ class StreamTables:
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         df = read_published(self.spark, f"{self.root}/{name}")
         if df is None:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return df.select(*[f.name for f in schema.fields])
 
     def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
@@ -53,7 +54,7 @@ class StreamTables:
         """The append-only key registry: every batch's slot, optionally leaving one batch out."""
         path = f"{self.root}/registry"
         if not exists(self.spark, path):
-            return self.spark.createDataFrame([], "repair_order_key bigint, repair_order_id string, repair_start_date date, generated_at timestamp")
+            return empty_frame(self.spark, "repair_order_key bigint, repair_order_id string, repair_start_date date, generated_at timestamp")
         df = self.spark.read.parquet(path)
         if exclude_batch is not None:
             df = df.filter(df["stream_batch"] != exclude_batch)
