@@ -59,16 +59,17 @@ class WarehouseStore:
     def publish(self, name: str, df: DataFrame) -> None:
         """Check the table's required columns, then publish it, partitioned and clustered as its layout says."""
         required = set(self.REQUIRED.get(name, []))
-        if required:
-            contract = [Declared(f.name, f.dataType.simpleString(), not_null=f.name in required) for f in df.schema.fields]
-            df = df.checkpoint(eager=True)
-            require_empty(conform(df, contract)[1], f"{name}: a required column is NULL")
+
+        def check(written: DataFrame) -> None:
+            contract = [Declared(f.name, f.dataType.simpleString(), not_null=f.name in required) for f in written.schema.fields]
+            require_empty(conform(written, contract)[1], f"{name}: a required column is NULL")
+
         parts, sort = self.LAYOUT.get(name, ([], []))
         if name == "repair_fact":
             df = df.withColumn("start_month", repairs.start_month())
         if name == "enrolments":
             df = df.withColumn("enrolment_month", F.coalesce(F.date_format("enrolment_date", "yyyy-MM"), F.lit("none")))
-        publish(df, f"{self.root}/{name}", partition_by=parts, sort_within=sort)
+        publish(df, f"{self.root}/{name}", partition_by=parts, sort_within=sort, check=check if required else None)
 
     def read(self, name: str) -> DataFrame | None:
         df = read_published(self.spark, f"{self.root}/{name}")

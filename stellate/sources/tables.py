@@ -57,9 +57,13 @@ def publish(
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
     tag: str | None = None,
+    check=None,
 ) -> str:
     """Write ``df`` as the table's next state and switch readers to it atomically.
 
+    ``check``, when given, is called with the written state (read back) before
+    the switch; if it raises, readers keep the previous state.
+
     The new state goes to ``<root>/state-<id>``; then a new pointer file
     ``<root>/_pointers/<n>`` naming it is created by renaming a finished temp
     file (the highest number wins). Nothing is overwritten or deleted, so a
@@ -75,6 +79,8 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(state)
+    if check is not None:
+        check(spark.read.schema(out.schema).parquet(state))
     append_version(spark, f"{root}/{POINTERS}", state)
     return state
 
