@@ -326,7 +326,7 @@ def stream_dealer_landing(
         landed = batch.select(*DEALER_COLUMNS, "source_file").checkpoint(eager=True)
         staged = dealers.stage_dealers(dealers.empty_staging(spark), landed, hwm, batch_id)
         order = F.struct(file_name_date(F.col("_source_file")).alias("d"), F.col("_source_file").alias("f"))
-        incoming = staged.withColumn("_order", order)
+        incoming = staged.withColumn("stg_id", F.lit(None).cast("bigint")).withColumn("_order", order)
         stored = tables.read("staging", dealers.STAGING_SCHEMA).withColumn("_order", order)
         merged = upsert(stored, incoming.select(*stored.columns), keys, preserve=["stg_id"], newer="_order").drop("_order")
         base = max_key(stored, "stg_id")
