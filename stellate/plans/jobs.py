@@ -302,47 +302,57 @@ def lineage_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 # reports -------------------------------------------------------------------
 
 def dealer_repair_throughput_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer version: repairs, completions, QC pass rate, mean days taken and parts spend."""
     b = RecallBuild(spark, root)
     return reports.dealer_repair_throughput(b.repair_fact, b.dealer_dim)
 
 
 def dealer_network_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Completed repairs of each current dealer, alone and with all its descendants in the hierarchy."""
     b = RecallBuild(spark, root)
     return reports.dealer_network_rollup(b.repair_fact, b.dealer_dim, b.closure)
 
 
 def repair_backlog_by_region_job(spark: SparkSession, root: str) -> DataFrame:
+    """Open repairs per dealer region and campaign, with the oldest open start date."""
     b = RecallBuild(spark, root)
     return reports.repair_backlog_by_region(b.repair_fact, b.dealer_dim)
 
 
 def repair_cost_by_campaign_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, parts spend, labour hours and completed spend per campaign."""
     return reports.repair_cost_by_campaign(RecallBuild(spark, root).repair_fact)
 
 
 def qc_failure_rate_by_technician_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of checked completed repairs that failed QC, per technician."""
     return reports.qc_failure_rate_by_technician(RecallBuild(spark, root).repair_fact)
 
 
 def approx_vehicles_per_campaign_job(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows and a sketch estimate of distinct vehicles per campaign, in one pass over the feed."""
     return reports.approx_vehicles_per_campaign(RecallTables(warehouse_session(spark), root).repair_order_changes)
 
 
 def approx_repair_days_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of days taken by completed repairs, per campaign."""
     return reports.approx_repair_days_quantiles(RecallBuild(spark, root).repair_fact)
 
 
 def approx_top_dealers_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k busiest dealers of the change feed with their change counts."""
     return reports.top_dealers(RecallTables(warehouse_session(spark), root).repair_order_changes, k)
 
 
 # audit ---------------------------------------------------------------------
 
 def decode_reject_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hex form, UTF-8 text and parsed JSON fields of every quarantined payload."""
     return audit.decode_reject_payloads(RecallTables(warehouse_session(spark), root).reject_log)
 
 
 def apply_retention_job(spark: SparkSession, root: str, as_of_date: str = "2026-06-30", days: int = 180) -> DataFrame:
+    """Reject-log rows still inside their retention (rejected after as_of_date - days, UTC)."""
     log = RecallTables(warehouse_session(spark), root).reject_log
     return audit.apply_retention(log, "rejected_at", as_of_date, days).select(
         "reject_id", "source_system", "rejected_at", "reprocessed_flag"
@@ -350,6 +360,7 @@ def apply_retention_job(spark: SparkSession, root: str, as_of_date: str = "2026-
 
 
 def next_high_water_marks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed's next load mark: the greatest of its old mark and its greatest parsable value."""
     t = RecallTables(warehouse_session(spark), root)
     marks = {"ownership": OWNERSHIP_MARK, "dealer": DEALER_MARK, "enrolment": ENROLMENT_MARK, "repair": REPAIR_MARK}
     return audit.next_high_water_marks(t.ownership_extract, t.dealer_landing, t.enrolment_extract, t.repair_order_changes, marks)
