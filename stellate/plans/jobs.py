@@ -8,18 +8,14 @@ calls; the functions they compose are in the sibling modules.
 
 from __future__ import annotations
 
-import time
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import delete_keys
 from ..session import new_table_path, warehouse_session
 from ..sources.tables import publish
 from . import audit, dealers, enrolment, golden, lineage, reports, repairs, vehicles
 from .build import RecallBuild
-from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK, RecallTables, timestamp
+from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK, RecallTables
 from .date_dim import date_dimension as build_date_dimension
 
 

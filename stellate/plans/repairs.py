@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.workdays import business_days_between, is_weekday, weekdays_before
+from ..functions.workdays import business_days_between, is_weekday
 from ..functions.parse import (
     decimal_value, double_value, feed_time, is_decimal_text, is_iso_date, iso_date, trim_white_space,
 )
