@@ -32,8 +32,12 @@ def date(text: str) -> Column:
 
 
 def flag(col: str) -> Column:
-    """A boolean column where NULL counts as false."""
-    return F.coalesce(F.col(col), F.lit(False))
+    """Filter condition: the flag is true (a NULL flag fails it).
+
+    Written as an equality so the scan can use it: Parquet row groups whose
+    flag is never true are skipped.
+    """
+    return F.col(col) == F.lit(True)
 
 
 class RecallTables:

@@ -32,3 +32,14 @@ def test_every_job_runs_on_odd_rows(spark):
         pytest.skip("no odd tables")
     for name in [n[:-4] for n in dir(jobs) if n.endswith("_job")]:
         getattr(jobs, f"{name}_job")(spark, folder).collect()
+
+
+def test_current_row_filters_reach_the_scan(spark):
+    df = jobs.golden_record_job(spark, data_dir("sf0.001"))
+    from stellate.plans import golden
+    from stellate.plans.common import RecallTables, timestamp
+
+    t = RecallTables(spark, data_dir("sf0.001"))
+    plan = golden.golden_record(t.vehicle_master, t.vehicle_ownership, timestamp("2026-06-30 00:00:00"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(is_current,true)" in plan and "EqualTo(is_current_owner,true)" in plan
+    assert df.count() >= 0
