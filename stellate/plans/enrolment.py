@@ -121,7 +121,9 @@ def enrolment_batch(extract: DataFrame, campaigns: DataFrame, owners: DataFrame,
     is not yyyy-MM-dd, is rejected. Per pair the latest extract wins, then
     the latest enrolment date, then the greatest status (NULL lowest).
     """
-    rows = extract.filter(iso_date("extract_date") > F.lit(hwm).cast("date"))
+    # A valid extract date after the mark is also greater as text; the text
+    # test reaches the scan, the parsed one keeps malformed dates out.
+    rows = extract.filter((F.col("extract_date") > F.lit(hwm)) & (iso_date("extract_date") > F.lit(hwm).cast("date")))
     resolved = rows.join(campaign_lookup(campaigns), "campaign_id", "left").join(owners, "vehicle_id", "left")
     rules = [
         Rule("CAMPAIGN unknown", F.col("campaign_key").isNull()),

@@ -128,7 +128,11 @@ def changes_after(changes: DataFrame, hwm: str, upper: str | None = None) -> Dat
 
     Rows without an order id are left out (they are quarantined separately).
     """
-    rows = with_change_times(changes.select(*REPAIR_CHANGE_COLUMNS)).filter(
+    # Any time after the mark is written with a date part on or after the
+    # mark's, so this text comparison only removes rows the parsed test
+    # removes too; unlike the parsed test, the scan can use it to skip data.
+    recent = F.col("last_modified_date") >= F.lit(hwm[:10])
+    rows = with_change_times(changes.select(*REPAIR_CHANGE_COLUMNS).filter(recent)).filter(
         F.col("repair_order_id").isNotNull() & (F.col("modified_at") > timestamp(hwm))
     )
     if upper is not None:
