@@ -34,7 +34,7 @@ STREAMS = 4
 #: Longer words are merged one at a time from a heap.
 LONG = 64
 #: Bytes of text that are segmented at a time.
-SLICE = 1 << 22
+SLICE = 1 << 20
 NEVER = np.int64(1) << 30
 
 _STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
