@@ -6,10 +6,12 @@ stage before it kept.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import mixture, toxicity
+from stellate.llm import jaccard, mixture, pieces, repeats, toxicity
 from stellate.llm.tables import stored, table
 
 
@@ -20,17 +22,40 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
     return scored.where(F.col("toxicity_score") < 0.5).select(*documents.columns)
 
 
+def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each class of similar texts."""
+    classes = jaccard.jaccard_classes(documents)
+    return documents.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Cut passages of 100 bytes and more that an earlier document, or the same one, already has."""
+    kept = repeats.remove_repeats(documents).select("doc_id", F.col("kept_text").alias("text"))
+    return documents.drop("text").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+
+
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat and drop documents so that sources have their target shares."""
     return mixture.mix_sources(documents)
 
 
-STAGES = [("toxicity", drop_toxic), ("mixture", mix)]
+def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Add the piece ids of each text."""
+    return pieces.encode_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeats),
+    ("mixture", mix),
+    ("pieces", encode),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every stage to the folder's documents; each result is written and read again."""
     documents = table(spark, folder, "documents")
     for name, stage in STAGES:
-        documents = stored(stage(spark, documents, folder), f"pipeline-{name}")
+        documents = stored(stage(spark, documents, folder), f"pipeline-{name.replace(' ', '-')}")
     return documents

@@ -37,17 +37,17 @@ TEMPLATES = (
 )
 
 
-def shingles(text: str) -> F.Column:
-    """Hashes of all runs of five words (letters and digits, lower case); shorter texts give one."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
-    hashed = F.transform(F.col("_words"), lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, WORDS)]))
-    return words, F.slice(hashed, 1, F.greatest(F.size("_words") - WORDS + 1, F.lit(1)))
+def once(column: F.Column) -> F.Column:
+    """A generated column, so that later expressions read its value instead of repeating its computation."""
+    return F.explode(F.array(column))
 
 
 def with_shingles(df: DataFrame, text: str) -> DataFrame:
-    """Add the shingles of a text column as ``shingles``."""
-    words, hashed = shingles(text)
-    return df.withColumn("_words", words).withColumn("shingles", hashed).drop("_words")
+    """Add ``shingles``: hashes of all runs of five words (letters and digits, lower case); shorter texts give one."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    hashed = F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, WORDS)]))
+    hashed = F.slice(hashed, 1, F.greatest(F.size("_words") - WORDS + 1, F.lit(1)))
+    return df.select("*", once(words).alias("_words")).select("*", once(hashed).alias("shingles")).drop("_words")
 
 
 def minima(column: str) -> F.Column:
@@ -75,7 +75,8 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     texts = stored(texts, "license-texts")
     starts = F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, F.col("width")))
     windows = texts.withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths]))).withColumn("position", starts)
-    windows = windows.withColumn("window", F.slice("shingles", F.col("position") + 1, 2 * F.col("width"))).drop("shingles")
+    window = once(F.slice("shingles", F.col("position") + 1, 2 * F.col("width")))
+    windows = windows.select(key, "width", "position", window.alias("window"))
     windows = windows.where(F.arrays_overlap("window", any_part))
     windows = windows.select(key, "width", "position", "window", F.posexplode(minima("window")).alias("band", "least"))
     shared = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")

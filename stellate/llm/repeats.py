@@ -150,10 +150,10 @@ def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFram
 def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the bytes of repeated strings.
 
-    Returns ``key``, ``n_bytes``, ``spans`` (removed byte ranges, maximal and in order)
-    and ``kept``, the other bytes joined. Strings never cross documents. Null, empty
-    and short texts keep everything; a text cut inside a character is no valid UTF-8,
-    which is why ``kept`` is binary.
+    Returns ``key``, ``n_bytes``, ``spans`` (removed byte ranges, maximal and in order),
+    ``kept``, the other bytes joined, and ``kept_text``, the same without the rests of
+    characters that a cut went through. Strings never cross documents. Null texts count
+    as empty; empty and short texts keep everything.
     """
     documents = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     repeats, texts = find_repeats(documents, length)
@@ -177,17 +177,19 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id",
                 spans.append([{"start": a, "end": b} for a, b in merged])
             yield pa.record_batch(
                 [batch["id"], pa.array([len(t.encode()) for t in batch["text"].to_pylist()], pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-                ["id", "n_bytes", "spans", "kept"],
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
+                 pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())],
+                ["id", "n_bytes", "spans", "kept", "kept_text"],
             )
 
-    schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_text string"
     changed = texts.join(spans, "id").mapInArrow(cut, schema)
     same = documents.join(spans.select("id"), "id", "left_anti").select(
         "id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.array().cast("array<struct<start: long, end: long>>").alias("spans"),
         F.col("text").cast("binary").alias("kept"),
+        F.col("text").alias("kept_text"),
     )
     return changed.union(same).withColumnRenamed("id", key)
 
