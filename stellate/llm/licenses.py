@@ -50,9 +50,14 @@ def with_shingles(df: DataFrame, text: str) -> DataFrame:
     return df.select("*", once(words).alias("_words")).select("*", once(hashed).alias("shingles")).drop("_words")
 
 
+def minimum(column: str, band: int) -> F.Column:
+    """Smallest hash of an array's elements under the key of one band."""
+    return F.array_min(F.transform(column, lambda h: F.xxhash64(h, F.lit(band))))
+
+
 def minima(column: str) -> F.Column:
     """One keyed minimum a band."""
-    return F.array(*[F.array_min(F.transform(column, lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(BANDS)])
+    return F.array(*[minimum(column, band) for band in range(BANDS)])
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
