@@ -8,7 +8,7 @@ corpus the earlier one stands. Equal strings have to meet in one shard for that:
    have equal anchors, so strings whose anchor occurs once in the corpus are unique.
 2. Fragments of the other anchors with equal content are one class, of which the
    first occurrence stands for all; later ones are repeats as a whole.
-3. The classes are dealt to shards by anchor. A shard's suffix array, sorted by
+3. Classes that share their anchor are dealt to shards by it. A shard's suffix array, sorted by
    induction, and its permuted common prefixes give each group of equal strings;
    all but the first of a group are repeats.
 """
@@ -29,7 +29,7 @@ from stellate.llm.text import prefix_hashes, slices, span_hashes
 
 SEED = 24
 #: Fragments in a shard, about; a fragment has fewer than 2 * length bytes.
-SHARD = 10_000
+SHARD = 4_000
 
 
 def fragments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -85,11 +85,8 @@ def repeated_starts(contents: list[bytes], order: np.ndarray, length: int) -> li
     return found
 
 
-def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Stretches of string starts that repeat, and the documents that could hold any.
-
-    Comes with columns ``id`` and ``text``; stretches have ``id``, ``first`` and ``last``.
-    """
+def find_repeats(documents: DataFrame, length: int) -> DataFrame:
+    """Stretches of string starts that repeat (``id``, ``first``, ``last``) in ``id`` and ``text``."""
 
     def to_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,15 +102,13 @@ def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFram
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     found = stored(found.join(repeated, "anchor"), "repeat-fragments")
     classes = found.groupBy("anchor", "content").agg(F.min(F.struct("id", "span")).alias("leader"))
-    marked = found.join(classes, ["anchor", "content"]).select(
-        "id", "span", "anchor", (F.struct("id", "span") == F.col("leader")).alias("leads")
-    )
+    several = found.groupBy("anchor").agg((F.min("content") < F.max("content")).alias("several"))
+    marked = found.join(classes, ["anchor", "content"]).withColumn("leads", F.struct("id", "span") == F.col("leader"))
+    marked = marked.join(several, "anchor").where("several or not leads").select("id", "span", "anchor", "leads")
     marked = stored(marked, "repeat-marked")
     first = F.floor(F.col("span") / length).cast("long")
     later = marked.where("not leads").select("id", first.alias("first"), (first + F.col("span") % length).alias("last"))
     leaders = marked.where("leads").groupBy("id").agg(F.collect_list(F.struct("span", "anchor")).alias("leaders"))
-    held = marked.select("id").distinct().join(leaders, "id", "left")
-    texts = stored(documents.join(held, "id"), "repeat-texts")
 
     def to_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +126,7 @@ def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFram
                     ["id", "first", "anchor", "content"],
                 )
 
-    contents = texts.where("leaders is not null").select("id", "text", "leaders")
-    contents = contents.mapInArrow(to_contents, "id long, first long, anchor long, content binary")
+    contents = documents.join(leaders, "id").select("id", "text", "leaders").mapInArrow(to_contents, "id long, first long, anchor long, content binary")
     shards = max(1, marked.where("leads").count() // SHARD)
 
     def to_repeats(shard: pd.DataFrame) -> pd.DataFrame:
@@ -144,7 +138,7 @@ def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFram
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     inside = contents.groupBy(shard).applyInPandas(to_repeats, "id long, first long, last long")
-    return later.union(inside), texts.select("id", "text")
+    return later.union(inside)
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,8 +150,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id",
     as empty; empty and short texts keep everything.
     """
     documents = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    repeats, texts = find_repeats(documents, length)
-    spans = repeats.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = find_repeats(documents, length).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     spans = stored(spans, "repeat-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +158,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id",
             spans, kept = [], []
             for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), strict=True):
                 data, merged, left, at = text.encode(), [], [], 0
-                for a, b in sorted((r["first"], r["last"] + length) for r in runs):
+                for a, b in sorted((r["first"], r["last"] + length) for r in runs or ()):
                     if merged and a <= merged[-1][1]:
                         merged[-1][1] = max(b, merged[-1][1])
                     else:
@@ -183,15 +176,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id",
             )
 
     schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_text string"
-    changed = texts.join(spans, "id").mapInArrow(cut, schema)
-    same = documents.join(spans.select("id"), "id", "left_anti").select(
-        "id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.array().cast("array<struct<start: long, end: long>>").alias("spans"),
-        F.col("text").cast("binary").alias("kept"),
-        F.col("text").alias("kept_text"),
-    )
-    return changed.union(same).withColumnRenamed("id", key)
+    cut_texts = documents.join(spans, "id", "left").select("id", "text", "runs").mapInArrow(cut, schema)
+    return cut_texts.withColumnRenamed("id", key)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
