@@ -68,7 +68,7 @@ def block_draws(size: np.ndarray, target: float, order: np.ndarray) -> np.ndarra
     times = np.full(len(size), int(target // total))
     left = target - times[0] * total
     for i in order:
-        if size[i] <= left:
+        if 0 < size[i] <= left:
             times[i] += 1
             left -= size[i]
     spare = np.flatnonzero((times == times.min()) & (size > 0) & (size < 2 * left))

@@ -104,7 +104,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     (smallest key reachable) and ``kept`` (whether that is the vector itself). A
     vector that is null, empty, zero, or has null or non-finite parts links with
     nothing, and so do vectors of different lengths with each other. Equal vectors are compared once
-    and counted.
+    and counted. Every link returned is verified; hashing finds nearly all links in
+    vectors of some dozens of dimensions or more, and may miss links in much narrower ones.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     sound = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
