@@ -17,7 +17,6 @@ def ancestor_closure(
     edges: DataFrame,
     node_col: str = "dealer_id",
     parent_col: str = "parent_dealer_id",
-    max_passes: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Every (node, ancestor, depth) of a parent-pointer forest, and the cycles found.
 
@@ -28,8 +27,7 @@ def ancestor_closure(
     ancestor already listed, so cycles end and there are no self rows.
 
     Returns ``(closure, cycles)`` where ``cycles`` has one row per node on a
-    cycle with ``cycle_length`` (steps to return to itself). ``max_passes``
-    only guards against runaway input; the default is unbounded.
+    cycle with ``cycle_length`` (steps to return to itself).
     """
     shared_dir(edges.sparkSession)
     links = edges.select(F.col(node_col).alias("_node"), F.col(parent_col).alias("_parent")).filter(
@@ -45,10 +43,7 @@ def ancestor_closure(
         F.col("_node").alias(node_col), F.col("_parent").alias("ancestor_id"), F.lit(1).cast("bigint").alias("depth")
     )
     parts = [frontier]
-    passes = 1
     while not frontier.isEmpty():
-        if max_passes is not None and passes >= max_passes:
-            raise RuntimeError(f"hierarchy deeper than {max_passes} levels")
         listed = parts[0].select(node_col, "ancestor_id")
         for part in parts[1:]:
             listed = listed.unionByName(part.select(node_col, "ancestor_id"))
@@ -64,7 +59,6 @@ def ancestor_closure(
         cycles.append(step.filter(back).select(node_col, F.col("depth").alias("cycle_length")))
         frontier = step.filter(~back & F.col("_listed").isNull()).drop("_listed")
         parts.append(frontier)
-        passes += 1
     closure = parts[0]
     for part in parts[1:]:
         closure = closure.unionByName(part)

@@ -18,11 +18,12 @@ def approx_vehicles_per_campaign(changes: DataFrame) -> DataFrame:
     """Change rows and estimated distinct vehicles per campaign, in one aggregation.
 
     Per-partition sketches are merged after the shuffle, so no set of ids is
-    ever gathered in one place, whatever the size of a campaign.
+    ever gathered in one place, whatever the size of a campaign. Sketches skip
+    empty text, so ids get a letter in front.
     """
     return changes.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("exact_changes"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", HLL_LG_K)).alias("approx_vehicles"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("vehicle_id")), HLL_LG_K)).alias("approx_vehicles"),
     )
 
 

@@ -107,10 +107,10 @@ class WarehouseStore:
 
 def _text_mark(df: DataFrame, value, old: str, fmt: str) -> str:
     """Greatest of the old mark and the largest value, as mark text."""
-    best = df.agg(F.max(value).alias("m")).first()["m"]
+    best = df.agg(F.max(value).cast("string").alias("m")).first()["m"]
     if best is None:
         return old
-    text = best.strftime(fmt)
+    text = datetime.fromisoformat(best).strftime(fmt)  # text in the session's zone, whatever zone this process is in
     return max(text, old)
 
 
@@ -179,7 +179,7 @@ def audited_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: In
         run_repair_load(store, build, interrupt, counts)
     except Exception as exc:
         row = audit.batch_log_row(spark, **common, end_time=datetime.now(timezone.utc), status="FAILED",
-                                  error_message=f"{type(exc).__name__}: {exc}"[:4000])
+                                  error_message=f"{type(exc).__name__}: {exc}")
         store.log(row, "load_repair_orders", build.batch_id)
         raise
     row = audit.batch_log_row(spark, **common, end_time=datetime.now(timezone.utc), status="SUCCESS", **counts)

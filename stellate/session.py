@@ -22,7 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``. When the session has no
-    such folder (a local test session), a fresh one is created and set.
+    such folder, a local session gets a fresh one; on a cluster that is an error,
+    because executors could not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="stellate-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

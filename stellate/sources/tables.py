@@ -169,12 +169,7 @@ def rewrite_partitions(df: DataFrame, root: str, partition_col: str, affected: S
     # The new content is usually computed from the partitions being replaced:
     # fix it in the shared folder before any of them is overwritten.
     df = df.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(root)
     written = {r[0] for r in df.select(partition_col).distinct().collect()}
     emptied = [v for v in affected if v not in written and exists(spark, f"{root}/{partition_col}={v}")]
     for value in emptied:
