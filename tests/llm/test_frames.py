@@ -2,6 +2,8 @@
 
 import hashlib
 
+import numpy as np
+
 from stellate.llm import hamming, jaccard, licenses, mixture, packing, repeats, vectors
 
 PASSAGE = "".join(f"passage part {i} of a long text; " for i in range(8))
@@ -56,3 +58,20 @@ def test_licenses(spark):
     templates = spark.createDataFrame(licenses.TEMPLATES, "license string, notice string")
     rows = [(1, None), (2, ""), (3, "no license here at all"), (4, PASSAGE + "\nLicensed under the Apache License, Version 2.0.\n" + PASSAGE)]
     assert [(r["doc_id"], r["license"]) for r in licenses.scan_licenses(documents(spark, rows), templates).collect()] == [(4, "Apache-2.0")]
+
+
+def test_closest_codes_equal_a_full_scan(spark):
+    rng = np.random.default_rng(4)
+    values = np.r_[rng.normal(size=(150, 40)), np.tile(rng.normal(size=(1, 40)), (30, 1)), 100 + rng.normal(size=(1, 40))]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(900, None), (901, []), (902, [float("nan")] * 40), (903, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    codes = values > values.mean(axis=0)
+    want = set()
+    for i in range(0, len(codes), 10):
+        far = (codes != codes[i]).sum(axis=1)
+        others = sorted((d, j) for j, d in enumerate(far.tolist()) if j != i)[:5]
+        want |= {(i, j, d, rank) for rank, (d, j) in enumerate(others, 1)}
+    for sizes in ({}, {"block": 40, "group": 5}):
+        found = hamming.top_k(frame, frame.where("vec_id % 10 = 0"), k=5, **sizes).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+    assert hamming.top_k(frame.limit(0), frame.limit(0)).count() == 0
