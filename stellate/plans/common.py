@@ -41,7 +41,11 @@ def flag(col: str) -> Column:
 
 
 class RecallTables:
-    """The warehouse's stored inputs, read lazily from one folder of parquet tables."""
+    """The warehouse's stored inputs, read lazily from one folder of parquet tables.
+
+    A table's files are listed when it is first used, so a load and the mark
+    taken after it see the same rows, whatever lands in between.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,7 +54,8 @@ class RecallTables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        self.__dict__[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self.__dict__[name]
 
 
 def typed_nulls(**types: str) -> list[Column]:

@@ -170,15 +170,15 @@ def current_dealers(dim: DataFrame) -> DataFrame:
 def dealer_key_registry(staged: DataFrame, as_of: Column, existing: DataFrame | None = None) -> DataFrame:
     """Stable per-dealer keys from 1001, numbered by (first load date, dealer id).
 
-    With an existing registry, known dealers keep their key and new ones are
-    appended. Fails if a dealer id repeats or is NULL.
+    With an existing registry, known dealers keep their key and its time, and
+    new ones are appended. Fails if a dealer id repeats or is NULL.
     """
     first = staged.filter(F.coalesce(F.col("is_valid"), F.lit(False))).groupBy("dealer_id").agg(
         F.min("load_date").alias("first_seen_date")
-    )
-    prior = existing.select("dealer_key", "dealer_id", "first_seen_date") if existing is not None else None
+    ).withColumn("generated_at", as_of)
+    prior = existing.select("dealer_key", "dealer_id", "first_seen_date", "generated_at") if existing is not None else None
     reg = extend_registry(prior, first, ["dealer_id"], ["first_seen_date", "dealer_id"], "dealer_key", DEALER_KEY_FLOOR)
-    out = reg.select("dealer_key", "dealer_id", "first_seen_date", as_of.alias("generated_at"))
+    out = reg.select("dealer_key", "dealer_id", "first_seen_date", "generated_at")
     require_unique(out, ["dealer_id"], "dealer key registry: dealer_id repeats or is NULL")
     return out
 

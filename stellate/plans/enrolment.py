@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parse import is_iso_date, iso_date
+from ..functions.text import json_object
 from ..operators.keys import assign_keys, max_key
 from ..operators.merge import latest_by, upsert
 from ..operators.quality import Rule, validate
+from ..sources.landing import ENROLMENT_COLUMNS
 from .common import ELIGIBLE_SOURCE, ENROLMENT_SOURCE
 from .repairs import campaign_lookup
 from ..session import empty_frame
@@ -33,6 +35,7 @@ FACT_SCHEMA = T.StructType(
         T.StructField("_last_modified_at", T.TimestampType()),
     ]
 )
+REJECT_SOURCE_TABLE = "FACT_CAMPAIGN_VEHICLE"
 ENROLMENT_STATUSES = ["ELIGIBLE", "ENROLLED", "EXCLUDED"]
 # Columns owned by the completion sync: a reload never touches them on a completed enrolment.
 REPAIR_OWNED_COLUMNS = ["status", "appointment_key", "days_to_repair", "repair_completion_date"]
@@ -87,6 +90,22 @@ def enrol_eligible(fact: DataFrame, campaigns: DataFrame, golden: DataFrame, as_
     )
 
 
+def enrolment_reject_log(rejected: DataFrame, batch_id: int, as_of: Column, id_base: int) -> DataFrame:
+    """Reject-log rows for extract rows that could not load, with the row as payload."""
+    rows = rejected.select(
+        F.concat(F.coalesce("vehicle_id", F.lit("<null>")), F.lit(": "), F.concat_ws("; ", "errors")).alias("reject_reason"),
+        json_object(ENROLMENT_COLUMNS, [c.upper() for c in ENROLMENT_COLUMNS]).alias("raw_row_data"),
+    )
+    return assign_keys(rows, ["reject_reason", "raw_row_data"], "reject_id", id_base).select(
+        "reject_id",
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(ENROLMENT_SOURCE).alias("source_system"),
+        F.lit(REJECT_SOURCE_TABLE).alias("source_table"),
+        "reject_reason", "raw_row_data",
+        as_of.alias("rejected_at"),
+    )
+
+
 def enrolment_rules() -> list[Rule]:
     """Checks of an enrolment extract row, in message order.
 

@@ -17,6 +17,7 @@ from . import audit, dealers, enrolment, golden, lineage, reports, repairs, vehi
 from .build import RecallBuild
 from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK, RecallTables
 from .date_dim import date_dimension as build_date_dimension
+from .runs import WarehouseStore, audited_repair_load, recall_warehouse_refresh, run_repair_load
 
 
 # vehicles ------------------------------------------------------------------
@@ -226,15 +227,18 @@ def upsert_repairs_windowed_job(spark: SparkSession, root: str) -> DataFrame:
     """Two repair loads into a start-month partitioned fact, the second limited to a 60-day window.
 
     The second load reads and rewrites only the partitions holding orders it
-    changes; orders stored with a start before the window are refused.
+    changes; orders stored with a start before the window are refused and
+    go to the reject log beside the fact.
     """
     b = RecallBuild(spark, root, as_of="2026-06-30 00:00:00")
     split = "2026-01-01T00:00:00"
-    path = new_table_path(spark, "repair_fact")
+    store = WarehouseStore(spark, new_table_path(spark, "windowed_load"))
+    path = f"{store.root}/repair_fact"
     first, _ = b.repair_batch(REPAIR_MARK, upper=split)
     repairs.upsert_repair_partitions(spark, path, first)
     second, _ = b.repair_batch(split)
-    repairs.upsert_repair_partitions(spark, path, second, window=("2026-06-30", 60))
+    refused = repairs.upsert_repair_partitions(spark, path, second, window=("2026-06-30", 60))
+    store.reject(repairs.refused_reject_log(refused, b.batch_id, b.as_of, b.reject_base), repairs.REJECT_SOURCE_TABLE, b.batch_id)
     fact = spark.read.parquet(path)
     return fact.select("repair_order_key", "repair_status", "repair_start_date", "repair_end_date", "qc_pass_flag", "source_modified_at")
 
@@ -364,8 +368,6 @@ def next_high_water_marks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Run one repair load into a fresh warehouse folder and return its batch-log row."""
-    from .runs import WarehouseStore, audited_repair_load
-
     store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
     audited_repair_load(store, RecallBuild(spark, root))
     return store.batch_log().select(*[f.name for f in audit.BATCH_LOG_SCHEMA.fields])
@@ -375,8 +377,6 @@ def batch_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_repair_load_job(spark: SparkSession, root: str) -> DataFrame:
     """A repair load stopped after publishing the fact, then rerun from the same mark."""
-    from .runs import WarehouseStore, run_repair_load
-
     b = RecallBuild(spark, root)
     store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
 
@@ -397,8 +397,6 @@ def replay_repair_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recall_warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """One full warehouse run into a fresh warehouse folder; returns the lineage snapshot."""
-    from .runs import WarehouseStore, recall_warehouse_refresh
-
     b = RecallBuild(spark, root)
     store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
     snap = recall_warehouse_refresh(store, b)

@@ -73,18 +73,19 @@ def repair_key_registry(changes: DataFrame, as_of: Column, existing: DataFrame |
     """Stable repair-order keys from 100001, numbered by (first start date, id).
 
     The start date is the earliest parsable one among the order's changes
-    (NULL when none, sorting first). An existing registry is only appended to.
+    (NULL when none, sorting first). An existing registry is only appended to;
+    its rows keep the time they were generated at.
     Fails if an id or key repeats.
     """
     ids = changes.filter(F.col("repair_order_id").isNotNull()).groupBy("repair_order_id").agg(
         F.min(iso_date("repair_start_date")).alias("repair_start_date")
-    )
-    prior = existing.select("repair_order_key", "repair_order_id", "repair_start_date") if existing is not None else None
+    ).withColumn("generated_at", as_of)
+    prior = existing.select("repair_order_key", "repair_order_id", "repair_start_date", "generated_at") if existing is not None else None
     reg = extend_registry(
         prior, ids, ["repair_order_id"], [F.col("repair_start_date").asc_nulls_first(), "repair_order_id"],
         "repair_order_key", REPAIR_KEY_FLOOR,
     )
-    out = reg.select("repair_order_key", "repair_order_id", "repair_start_date", as_of.alias("generated_at"))
+    out = reg.select("repair_order_key", "repair_order_id", "repair_start_date", "generated_at")
     require_unique_each(out, [["repair_order_id"], ["repair_order_key"]], "repair key registry: an id or key repeats")
     return out
 
@@ -126,7 +127,7 @@ def current_dealer_lookup(dealer_dim: DataFrame) -> DataFrame:
 def changes_after(changes: DataFrame, hwm: str, upper: str | None = None) -> DataFrame:
     """Changes modified after ``hwm`` (and up to ``upper``), reduced to the newest per order.
 
-    Rows without an order id are left out (they are quarantined separately).
+    Rows without an order id are left out; ``changes_without_id`` has them.
     """
     # Any time after the mark is written with a date part on or after the
     # mark's, so this text comparison only removes rows the parsed test
@@ -140,6 +141,14 @@ def changes_after(changes: DataFrame, hwm: str, upper: str | None = None) -> Dat
     return latest_by(rows, ["repair_order_id"], ["modified_at", "extracted_at"])
 
 
+def changes_without_id(changes: DataFrame, hwm: str) -> DataFrame:
+    """Every change after ``hwm`` that names no order, with its messages; none of them can load."""
+    rows = with_change_times(changes.select(*REPAIR_CHANGE_COLUMNS)).filter(
+        F.col("repair_order_id").isNull() & (F.col("modified_at") > timestamp(hwm))
+    )
+    return validate(rows, repair_rules()).select(*REPAIR_CHANGE_COLUMNS, "modified_at", "errors")
+
+
 def resolve_repairs(
     latest: DataFrame,
     registry: DataFrame,
@@ -236,6 +245,22 @@ def repair_reject_log(rejected: DataFrame, batch_id: int, as_of: Column, id_base
     )
 
 
+def refused_reject_log(refused: DataFrame, batch_id: int, as_of: Column, id_base: int) -> DataFrame:
+    """Reject-log rows for fact rows that matched a stored order outside the window."""
+    rows = refused.select(
+        F.lit("OUTSIDE_MATCH_WINDOW").alias("reject_reason"),
+        json_object(FACT_COLUMNS, [c.upper() for c in FACT_COLUMNS]).alias("raw_row_data"),
+    )
+    return assign_keys(rows, ["raw_row_data"], "reject_id", id_base).select(
+        "reject_id",
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(REPAIR_SOURCE).alias("source_system"),
+        F.lit(REJECT_SOURCE_TABLE).alias("source_table"),
+        "reject_reason", "raw_row_data",
+        as_of.alias("rejected_at"),
+    )
+
+
 def completion_winners(repair_fact: DataFrame) -> DataFrame:
     """Per (campaign, golden vehicle), the completed, QC-passed repair that counts.
 
@@ -458,7 +483,8 @@ def upsert_repair_partitions(
     where its new start date puts it) are read and rewritten; the rest of
     the fact is not touched. With ``window = (as_of_date, days)``, stored
     orders that started before the window are not updated and the refused
-    batch rows are returned; otherwise an empty frame is returned.
+    batch rows are returned (``refused_reject_log`` makes rejects of them);
+    otherwise an empty frame is returned.
     """
     from ..sources.tables import read_partitioned, rewrite_partitions
 
@@ -476,6 +502,7 @@ def upsert_repair_partitions(
     if window is not None:
         as_of_date, days = window
         new, refused = windowed_repair_load(old, batch, as_of_date, days)
+        refused = refused.checkpoint(eager=True)  # found by the stored rows that are about to be replaced
     else:
         new = load_repair_orders(old, batch)
     rewrite_partitions(new.withColumn(PARTITION_COL, start_month()), root, PARTITION_COL, affected)

@@ -4,8 +4,8 @@ A ``WarehouseStore`` is a folder of published tables (each switched in
 atomically, see ``sources.tables.publish``), a reject log and a batch log
 written one slot per (table, batch) so reruns never duplicate rows, and
 one high-water mark per feed. A load publishes its table first and moves
-its mark last, so a stop at any point leads to a replay, and replays change
-nothing.
+its mark last. A restarted step starts from the mark it first began with,
+so a stop at any point leads to a replay, and replays change nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.contracts import Column as Declared
 from ..operators.contracts import conform
+from ..operators.keys import max_key
 from ..operators.quality import require_empty
 from ..sources.tables import append_version, exists, latest_version, publish, read_published, touch, write_slot
 from . import audit, dealers, enrolment, golden, lineage, repairs, vehicles
@@ -77,6 +78,12 @@ class WarehouseStore:
             df = df.drop(self.LAYOUT[name][0][0])
         return df
 
+    def reject_base(self, source_table: str, batch_id: int, floor: int) -> int:
+        """Greatest reject id of all other slots, so that a slot's ids, counted from it, repeat none of theirs."""
+        log = self.rejects()
+        own = (F.col("source_table") == source_table) & (F.col("batch_id") == batch_id)
+        return max_key(log.filter(~own) if log is not None else None, "reject_id", floor)
+
     def reject(self, df: DataFrame, source_table: str, batch_id: int) -> None:
         write_slot(df, f"{self.root}/reject_log", {"source_table": source_table, "batch_id": batch_id})
 
@@ -94,6 +101,13 @@ class WarehouseStore:
     def mark(self, feed: str) -> str:
         return latest_version(self.spark, f"{self.root}/_marks/{feed}") or self.DEFAULT_MARKS[feed]
 
+    def first_mark(self, feed: str, batch_id: int) -> str:
+        """The mark the batch first began this feed with; a restart gets the same one, even if the feed's mark has moved."""
+        folder = f"{self.root}/_first_marks/{batch_id}/{feed}"
+        if latest_version(self.spark, folder) is None:
+            append_version(self.spark, folder, self.mark(feed))
+        return latest_version(self.spark, folder)
+
     def set_mark(self, feed: str, value: str) -> None:
         """Record the feed's new mark as its newest version (earlier marks are kept)."""
         append_version(self.spark, f"{self.root}/_marks/{feed}", value)
@@ -130,16 +144,15 @@ def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interr
         F.col("modified_at") > F.lit(hwm.replace("T", " ")).cast("timestamp")
     )
     batch, rejected = build.repair_batch(hwm)
+    rejected = rejected.unionByName(repairs.changes_without_id(build.tables.repair_order_changes, hwm), allowMissingColumns=True)
     batch = batch.checkpoint(eager=True)
     rejected = rejected.checkpoint(eager=True)
     target = store.read("repair_fact")
     if target is None:
         target = repairs.empty_repair_fact(spark)
     store.publish("repair_fact", repairs.load_repair_orders(target, batch))
-    store.reject(
-        repairs.repair_reject_log(rejected, build.batch_id, build.as_of, build.reject_base),
-        repairs.REJECT_SOURCE_TABLE, build.batch_id,
-    )
+    base = store.reject_base(repairs.REJECT_SOURCE_TABLE, build.batch_id, build.reject_base)
+    store.reject(repairs.repair_reject_log(rejected, build.batch_id, build.as_of, base), repairs.REJECT_SOURCE_TABLE, build.batch_id)
     interrupt("repair_fact")
     enrolments = store.read("enrolments")
     if enrolments is None:
@@ -152,9 +165,8 @@ def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interr
             F.count_if(F.col("repair_order_id").isNull()).alias("no_id"),
             F.count_distinct("repair_order_id").alias("orders"),
         ).first()
-        loaded, rejected_orders = batch.count(), rejected.count()
         counts.update(
-            rows_extracted=row["extracted"], rows_loaded=loaded, rows_rejected=rejected_orders + row["no_id"],
+            rows_extracted=row["extracted"], rows_loaded=batch.count(), rows_rejected=rejected.count(),
             rows_superseded=row["extracted"] - row["no_id"] - row["orders"],
         )
     store.set_mark("repair", _text_mark(after, F.col("modified_at"), hwm, "%Y-%m-%dT%H:%M:%S"))
@@ -162,9 +174,9 @@ def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interr
 
 
 def audited_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interrupt = _never) -> DataFrame:
-    """Run the repair load and append its batch-log row; returns that row.
+    """Run the repair load and keep its batch-log row; returns that row.
 
-    The row carries the run's batch id (its rejects carry the same id), its
+    The row says RUNNING until the load ends. It carries the run's batch id (its rejects carry the same id), its
     own start and end times and counts; a failed run is logged as FAILED
     with the error and the failure is raised again. The law
     extracted = loaded + rejected + superseded holds for a successful run.
@@ -175,6 +187,7 @@ def audited_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: In
     run_date = spark.range(1).select(F.to_date(build.as_of)).first()[0]
     common = dict(batch_id=build.batch_id, batch_name="load_repair_orders", source_system=repairs.REPAIR_SOURCE,
                   start_time=started, run_date=run_date)
+    store.log(audit.batch_log_row(spark, **common, status="RUNNING"), "load_repair_orders", build.batch_id)
     try:
         run_repair_load(store, build, interrupt, counts)
     except Exception as exc:
@@ -197,35 +210,44 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
     """One full warehouse run from landed inputs to the lineage snapshot, resumable.
 
     Steps run in dependency order; each publishes its table(s), appends its
-    rejects and a batch-log row, advances its mark, and is then recorded as
-    done for the batch. A restarted run skips the steps already done and
+    rejects, advances its mark, and is then recorded as done for the batch.
+    Its batch-log row says RUNNING, then SUCCESS or FAILED. A restarted run skips the steps already done and
     reads their published tables, so it ends with the same tables and logs
     as an uninterrupted run. Returns the published lineage snapshot.
     """
     spark, t, bid, as_of = build.spark, build.tables, build.batch_id, build.as_of
+    run_date = spark.range(1).select(F.to_date(as_of)).first()[0]
+
+    def base(source_table: str) -> int:
+        return store.reject_base(source_table, bid, build.reject_base)
 
     def step(name: str, body: Callable[[], DataFrame | None]) -> None:
         if store.done(bid, name):
             return
-        started = datetime.now(timezone.utc)
-        out = body()
-        loaded = out.count() if out is not None else None
-        ended = datetime.now(timezone.utc)
-        run_date = spark.range(1).select(F.to_date(as_of)).first()[0]
-        store.log(
-            audit.batch_log_row(spark, batch_id=bid, batch_name=name, source_system="recall_warehouse_refresh",
-                                start_time=started, end_time=ended, status="SUCCESS", rows_loaded=loaded, run_date=run_date),
-            name, bid,
-        )
+        common = dict(batch_id=bid, batch_name=name, source_system="recall_warehouse_refresh",
+                      start_time=datetime.now(timezone.utc), run_date=run_date)
+
+        def log(**values) -> None:
+            store.log(audit.batch_log_row(spark, **common, **values), name, bid)
+
+        log(status="RUNNING")
+        try:
+            out = body()
+            loaded = out.count() if out is not None else None
+            interrupt(f"{name}: before it is recorded")
+        except Exception as exc:
+            log(status="FAILED", end_time=datetime.now(timezone.utc), error_message=f"{type(exc).__name__}: {exc}")
+            raise
+        log(status="SUCCESS", end_time=datetime.now(timezone.utc), rows_loaded=loaded)
         store.mark_done(bid, name)
         interrupt(name)
 
     def stage():
-        hwm = store.mark("dealer")
+        hwm = store.first_mark("dealer", bid)
         prior = store.read("dealer_staging")
         staged = dealers.stage_dealers(prior if prior is not None else dealers.empty_staging(spark), t.dealer_landing, hwm, bid)
         store.publish("dealer_staging", staged)
-        store.reject(dealers.dealer_rejects(t.dealer_landing, hwm, bid, as_of, build.reject_base), dealers.REJECT_SOURCE_TABLE, bid)
+        store.reject(dealers.dealer_rejects(t.dealer_landing, hwm, bid, as_of, base(dealers.REJECT_SOURCE_TABLE)), dealers.REJECT_SOURCE_TABLE, bid)
         from ..functions.parse import file_name_date
 
         store.set_mark("dealer", _text_mark(t.dealer_landing, file_name_date(F.col("source_file")), hwm, "%Y-%m-%d"))
@@ -247,7 +269,7 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
         return store.read("dealer_ancestor")
 
     def ownership():
-        hwm = store.mark("ownership")
+        hwm = store.first_mark("ownership", bid)
         prior = store.read("vehicle_ownership")
         store.publish("vehicle_ownership", vehicles.merge_ownership(prior if prior is not None else t.vehicle_ownership, t.ownership_extract, hwm))
         store.set_mark("ownership", _text_mark(t.ownership_extract, F.col("ownership_start_date"), hwm, "%Y-%m-%d"))
@@ -256,7 +278,7 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
     def golden_table():
         own = store.read("vehicle_ownership")
         store.publish("vehicle_golden", golden.golden_record(t.vehicle_master, own, as_of))
-        store.reject(golden.golden_orphans(t.vehicle_master, own, bid, as_of, build.reject_base), golden.ORPHAN_SOURCE_TABLE, bid)
+        store.reject(golden.golden_orphans(t.vehicle_master, own, bid, as_of, base(golden.ORPHAN_SOURCE_TABLE)), golden.ORPHAN_SOURCE_TABLE, bid)
         return store.read("vehicle_golden")
 
     def eligible():
@@ -267,10 +289,12 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
         return new
 
     def enrolments():
-        hwm = store.mark("enrolment")
+        hwm = store.first_mark("enrolment", bid)
         owners = golden.vehicle_owner_lookup(store.read("vehicle_golden"))
-        batch, _ = enrolment.enrolment_batch(t.enrolment_extract, t.recall_campaign, owners, hwm)
+        batch, rejected = enrolment.enrolment_batch(t.enrolment_extract, t.recall_campaign, owners, hwm)
         store.publish("enrolments", enrolment.load_enrolments(store.read("enrolments"), batch, as_of))
+        table = enrolment.REJECT_SOURCE_TABLE
+        store.reject(enrolment.enrolment_reject_log(rejected, bid, as_of, base(table)), table, bid)
         from ..functions.parse import iso_date
 
         store.set_mark("enrolment", _text_mark(t.enrolment_extract, iso_date("extract_date"), hwm, "%Y-%m-%d"))
@@ -281,21 +305,22 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
         return store.read("repair_key_registry")
 
     def repair_load():
-        hwm = store.mark("repair")
+        hwm = store.first_mark("repair", bid)
         keys = golden.vehicle_key_lookup(store.read("vehicle_golden"))
         batch, rejected = repairs.repair_batch(
             t.repair_order_changes, store.read("repair_key_registry"), t.recall_campaign, store.read("dealer_dim"), keys, hwm
         )
+        rejected = rejected.unionByName(repairs.changes_without_id(t.repair_order_changes, hwm), allowMissingColumns=True)
         prior = store.read("repair_fact")
         store.publish("repair_fact", repairs.load_repair_orders(prior if prior is not None else repairs.empty_repair_fact(spark), batch))
-        store.reject(repairs.repair_reject_log(rejected, bid, as_of, build.reject_base), repairs.REJECT_SOURCE_TABLE, bid)
+        table = repairs.REJECT_SOURCE_TABLE
+        store.reject(repairs.repair_reject_log(rejected, bid, as_of, base(table)), table, bid)
+        after = repairs.with_change_times(t.repair_order_changes)
+        store.set_mark("repair", _text_mark(after, F.col("modified_at"), hwm, "%Y-%m-%dT%H:%M:%S"))
         return store.read("repair_fact")
 
     def sync():
         store.publish("enrolments", repairs.sync_completions(store.read("enrolments"), store.read("repair_fact"), as_of))
-        hwm = store.mark("repair")
-        after = repairs.with_change_times(t.repair_order_changes).filter(F.col("modified_at") > F.lit(hwm.replace("T", " ")).cast("timestamp"))
-        store.set_mark("repair", _text_mark(after, F.col("modified_at"), hwm, "%Y-%m-%dT%H:%M:%S"))
         return store.read("enrolments")
 
     def snapshot():

@@ -334,7 +334,7 @@ def stream_dealer_landing(
         table = merged.filter(F.col("stg_id").isNotNull()).unionByName(fresh.select(*dealers.STAGING_COLUMNS))
         tables.publish("staging", table, batch_id)
         interrupt(batch_id, "staging")
-        rejects = dealers.dealer_rejects(landed, hwm, batch_id, as_of, id_base + batch_id * 10_000_000)
+        rejects = dealers.dealer_rejects(landed, hwm, batch_id, as_of, tables.reject_base(batch_id, id_base))
         tables.write_rejects(rejects, dealers.REJECT_SOURCE_TABLE, batch_id)
         tables.mark_applied(batch_id)
 

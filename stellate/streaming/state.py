@@ -11,8 +11,10 @@ leaves the tables exactly as one clean run does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.keys import max_key
 from ..sources.tables import current_state, exists, publish, read_published, touch, write_slot
 from ..session import empty_frame
 
@@ -63,6 +65,11 @@ class StreamTables:
     def write_rejects(self, df: DataFrame, source_table: str, batch_id: int) -> None:
         write_slot(df, f"{self.root}/rejects", {"source_table": source_table, "stream_batch": batch_id})
 
+    def reject_base(self, batch_id: int, floor: int) -> int:
+        """Greatest reject id of all other batches, so that this batch's ids, counted from it, repeat none of theirs."""
+        log = self.rejects()
+        return max_key(log.filter(F.col("stream_batch") != batch_id) if log is not None else None, "reject_id", floor)
+
     def rejects(self) -> DataFrame | None:
         path = f"{self.root}/rejects"
         return self.spark.read.parquet(path) if exists(self.spark, path) else None

@@ -38,15 +38,24 @@ def test_refresh_resumes_to_the_same_tables(spark):
     clean = WarehouseStore(spark, new_table_path(spark, "warehouse"))
     snap = recall_warehouse_refresh(clean, build)
     resumed = WarehouseStore(spark, new_table_path(spark, "warehouse"))
-    interrupt = stop_at("load_enrolments")
-    with pytest.raises(Stop):
-        recall_warehouse_refresh(resumed, build, interrupt)
-    again = recall_warehouse_refresh(resumed, build, interrupt)
+    # one stop after the dealer mark has moved but before the step is recorded, one after a recorded step
+    for stop, status in [("stage_dealers: before it is recorded", "FAILED"), ("load_enrolments", "SUCCESS")]:
+        with pytest.raises(Stop):
+            recall_warehouse_refresh(resumed, build, stop_at(stop))
+        log = {r["step"]: r["status"] for r in resumed.batch_log().collect()}
+        assert log[stop.split(":")[0]] == status
+    again = recall_warehouse_refresh(resumed, RecallBuild(spark, data_dir(SF)))
     assert bag(again) == bag(snap)
     for table in ["dealer_dim", "vehicle_ownership", "vehicle_golden", "enrolments", "repair_fact"]:
         assert bag(resumed.read(table)) == bag(clean.read(table)), table
     rej = lambda s: Counter((r["source_table"], r["batch_id"]) for r in s.rejects().collect())
     assert rej(resumed) == rej(clean)
+    assert {"STG_DEALER_MASTER", "FACT_CAMPAIGN_VEHICLE", "FACT_RECALL_REPAIR_ORDERS"} <= {t for t, _ in rej(clean)}
+    for log in (clean.rejects(), resumed.rejects()):
+        assert log.select("reject_id").distinct().count() == log.count()
+    no_id = build.tables.repair_order_changes.where("repair_order_id is null and last_modified_date like '____-__-__T%'")
+    assert clean.rejects().where("reject_reason like '<null>: REPAIR_ORDER_ID missing%'").count() == no_id.where(
+        "last_modified_date > '2024-01-01T00:00:00'").count() > 0
     assert resumed.batch_log().count() == len(REFRESH_STEPS)
     for feed in ["dealer", "ownership", "enrolment", "repair"]:
         assert resumed.mark(feed) == clean.mark(feed)
@@ -73,6 +82,33 @@ def test_repair_load_replayed_after_stop(spark):
     assert replay.mark("repair") == clean.mark("repair") > WarehouseStore.DEFAULT_MARKS["repair"]
 
 
+def test_a_mark_covers_only_rows_that_were_loaded(spark):
+    """Changes that land during a load are left for the next one."""
+    feed = spark.read.parquet(f"{data_dir(SF)}/repair_order_changes.parquet")
+    build = RecallBuild(spark, data_dir(SF))
+    landing = new_table_path(spark, "landing")
+    feed.where("last_modified_date < '2025-01-01'").write.parquet(landing)
+    build.tables.__dict__["repair_order_changes"] = spark.read.parquet(landing)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+
+    def land_more(step):
+        if step == "repair_fact":
+            feed.where("last_modified_date >= '2025-01-01'").write.mode("append").parquet(landing)
+
+    run_repair_load(store, build, land_more)
+    assert "2024-12" < store.mark("repair") < "2025-01-01"
+
+
+def test_registries_keep_the_time_of_stored_rows(spark):
+    from stellate.plans import repairs
+    from stellate.plans.common import timestamp
+
+    changes = spark.createDataFrame([("A", "2024-01-01"), ("B", "2024-01-02")], "repair_order_id string, repair_start_date string")
+    first = repairs.repair_key_registry(changes.where("repair_order_id = 'A'"), timestamp("2024-02-01 00:00:00"))
+    later = repairs.repair_key_registry(changes, timestamp("2024-03-01 00:00:00"), first)
+    assert {r["repair_order_id"]: r["generated_at"].month for r in later.collect()} == {"A": 2, "B": 3}
+
+
 def test_failed_repair_load_is_logged_and_raised(spark):
     from stellate.plans.runs import audited_repair_load
 
