@@ -8,9 +8,11 @@ corpus the earlier one stands. Equal strings have to meet in one shard for that:
    have equal anchors, so strings whose anchor occurs once in the corpus are unique.
 2. Fragments of the other anchors with equal content are one class, of which the
    first occurrence stands for all; later ones are repeats as a whole.
-3. Classes that share their anchor are dealt to shards by it. A shard's suffix array, sorted by
-   induction, and its permuted common prefixes give each group of equal strings;
-   all but the first of a group are repeats.
+3. A string reaches at least half of its remaining bytes beyond its anchor on one side.
+   So classes can only share a string if they agree in that much before or behind a
+   common anchor. Those that do are dealt to shards by anchor. A shard's suffix array,
+   sorted by induction, and its permuted common prefixes give each group of equal
+   strings; all but the first of a group are repeats.
 """
 
 from __future__ import annotations
@@ -33,10 +35,14 @@ SHARD = 4_000
 
 
 def fragments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Document, first and last string start, anchor hash and content hash of each fragment."""
+    """Document, first and last string start, and hashes of each fragment.
+
+    The hashes are those of the anchor, of the content, and of the anchor with half of a
+    string's other bytes before and behind it (0 where the fragment ends sooner).
+    """
     nothing = np.empty(0, np.int64)
     if len(data) < length:
-        return nothing, nothing, nothing, nothing.astype(np.uint64), nothing.astype(np.uint64)
+        return nothing, nothing, nothing, *[nothing.astype(np.uint64)] * 4
     sums = prefix_hashes(data)
     place = np.arange(len(data) - SEED + 1)
     hashes = span_hashes(sums, place, place + SEED)
@@ -55,7 +61,10 @@ def fragments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: in
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])][: len(start)])
     last = np.r_[first[1:], len(start)][: len(first)] - 1
     first, last, doc, anchor = start[first], start[last], doc[first], anchor[first]
-    return doc, first - starts[doc], last - starts[doc], hashes[anchor], span_hashes(sums, first, last + length)
+    half, behind = (length - SEED + 1) // 2, anchor + SEED
+    before = np.where(anchor - half >= first, span_hashes(sums, np.maximum(anchor - half, 0), behind), 0)
+    after = np.where(behind + half <= last + length, span_hashes(sums, anchor, np.minimum(behind + half, len(data))), 0)
+    return doc, first - starts[doc], last - starts[doc], hashes[anchor], span_hashes(sums, first, last + length), before, after
 
 
 def repeated_starts(contents: list[bytes], order: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
@@ -92,23 +101,24 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids = np.asarray(batch["id"])
             for part in slices(batch["text"]):
-                doc, first, last, anchor, content = fragments(part.data, part.starts, part.ends, length)
+                doc, first, last, *hashes = fragments(part.data, part.starts, part.ends, length)
                 yield pa.record_batch(
-                    [ids[part.first + doc], first * length + (last - first), anchor.view(np.int64), content.view(np.int64)],
-                    ["id", "span", "anchor", "content"],
+                    [ids[part.first + doc], first * length + (last - first), *(h.view(np.int64) for h in hashes)],
+                    ["id", "span", "anchor", "content", "before", "after"],
                 )
 
-    found = documents.mapInArrow(to_fragments, "id long, span long, anchor long, content long")
+    found = documents.mapInArrow(to_fragments, "id long, span long, anchor long, content long, before long, after long")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     found = stored(found.join(repeated, "anchor"), "repeat-fragments")
-    classes = found.groupBy("anchor", "content").agg(F.min(F.struct("id", "span")).alias("leader"))
-    several = found.groupBy("anchor").agg((F.min("content") < F.max("content")).alias("several"))
-    marked = found.join(classes, ["anchor", "content"]).withColumn("leads", F.struct("id", "span") == F.col("leader"))
-    marked = marked.join(several, "anchor").where("several or not leads").select("id", "span", "anchor", "leads")
-    marked = stored(marked, "repeat-marked")
+    classes = found.groupBy("anchor", "content").agg(F.min(F.struct("id", "span", "before", "after")).alias("leader"))
+    classes = stored(classes.select("anchor", "content", "leader.*"), "repeat-classes")
+    sides = classes.select("id", "span", "anchor", "content", F.explode(F.array("before", "after")).alias("side")).where("side <> 0")
+    shared = sides.groupBy("side").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
+    leading = stored(sides.join(shared, "side", "left_semi").select("id", "span", "anchor").distinct(), "repeat-leaders")
     first = F.floor(F.col("span") / length).cast("long")
-    later = marked.where("not leads").select("id", first.alias("first"), (first + F.col("span") % length).alias("last"))
-    leaders = marked.where("leads").groupBy("id").agg(F.collect_list(F.struct("span", "anchor")).alias("leaders"))
+    later = found.join(classes.select("id", "span"), ["id", "span"], "left_anti")
+    later = later.select("id", first.alias("first"), (first + F.col("span") % length).alias("last"))
+    leaders = leading.groupBy("id").agg(F.collect_list(F.struct("span", "anchor")).alias("leaders"))
 
     def to_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +137,7 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
                 )
 
     contents = documents.join(leaders, "id").select("id", "text", "leaders").mapInArrow(to_contents, "id long, first long, anchor long, content binary")
-    shards = max(1, marked.where("leads").count() // SHARD)
+    shards = max(1, leading.count() // SHARD)
 
     def to_repeats(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["id", "first"], ignore_index=True)
@@ -155,7 +165,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, kept = [], []
+            sizes, spans, kept, texts = [], [], [], []
             for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), strict=True):
                 data, merged, left, at = text.encode(), [], [], 0
                 for a, b in sorted((r["first"], r["last"] + length) for r in runs or ()):
@@ -166,12 +176,14 @@ def remove_repeats(documents: DataFrame, length: int = 100, key: str = "doc_id",
                 for a, b in merged:
                     left.append(data[at:a])
                     at = b
-                kept.append(b"".join([*left, data[at:]]))
+                rest = b"".join([*left, data[at:]]) if merged else data
+                sizes.append(len(data))
+                kept.append(rest)
+                texts.append(rest.decode("utf-8", "ignore") if merged else text)
                 spans.append([{"start": a, "end": b} for a, b in merged])
             yield pa.record_batch(
-                [batch["id"], pa.array([len(t.encode()) for t in batch["text"].to_pylist()], pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
-                 pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                 pa.array(kept, pa.binary()), pa.array(texts, pa.string())],
                 ["id", "n_bytes", "spans", "kept", "kept_text"],
             )
 
