@@ -1,8 +1,8 @@
 """Parent-pointer hierarchies: transitive closure, cycles and roll-ups.
 
-The closure is built by an iterated join, one level per pass, with each pass
-checkpointed so the lineage stays short. Work per pass is proportional to the
-current frontier (the deepest chains still growing), not to the whole tree.
+The closure is built by an iterated join that doubles the length of the known
+paths in each pass, so a chain of 1,000 levels takes about ten passes. Each
+pass is checkpointed, which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -34,38 +34,24 @@ def ancestor_closure(
         F.col("_node").isNotNull() & F.col("_parent").isNotNull()
     )
     links = links.checkpoint(eager=True)
-    cycles = [
-        links.filter(F.col("_node") == F.col("_parent")).select(
-            F.col("_node").alias(node_col), F.lit(1).cast("bigint").alias("cycle_length")
-        )
-    ]
-    frontier = links.filter(F.col("_node") != F.col("_parent")).select(
-        F.col("_node").alias(node_col), F.col("_parent").alias("ancestor_id"), F.lit(1).cast("bigint").alias("depth")
-    )
-    parts = [frontier]
-    while not frontier.isEmpty():
-        listed = parts[0].select(node_col, "ancestor_id")
-        for part in parts[1:]:
-            listed = listed.unionByName(part.select(node_col, "ancestor_id"))
-        # One pass: step each chain up one level, flag a return to the node
-        # itself (a cycle) and ancestors already listed, and fix the result.
-        step = (
-            frontier.join(links, frontier["ancestor_id"] == links["_node"])
-            .select(F.col(node_col), F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"))
-            .join(listed.withColumn("_listed", F.lit(True)), [node_col, "ancestor_id"], "left")
+    # Paths of up to ``reach`` steps, each pair of ends once, at its smallest depth.
+    paths = links.select(F.col("_node").alias(node_col), F.col("_parent").alias("ancestor_id"), F.lit(1).cast("bigint").alias("depth"))
+    deepest, reach = paths, 1
+    while not deepest.isEmpty():
+        # The paths that span the whole reach go on with those of their last ancestor.
+        # A pair that is known already has gone round a cycle and ends there.
+        onward = paths.select(F.col(node_col).alias("_via"), F.col("ancestor_id").alias("_next"), F.col("depth").alias("_steps"))
+        longer = (
+            deepest.join(onward, F.col("ancestor_id") == F.col("_via"))
+            .select(node_col, F.col("_next").alias("ancestor_id"), (F.col("depth") + F.col("_steps")).alias("depth"))
+            .join(paths.select(node_col, "ancestor_id"), [node_col, "ancestor_id"], "left_anti")
             .checkpoint(eager=True)
         )
-        back = F.col("ancestor_id") == F.col(node_col)
-        cycles.append(step.filter(back).select(node_col, F.col("depth").alias("cycle_length")))
-        frontier = step.filter(~back & F.col("_listed").isNull()).drop("_listed")
-        parts.append(frontier)
-    closure = parts[0]
-    for part in parts[1:]:
-        closure = closure.unionByName(part)
-    all_cycles = cycles[0]
-    for c in cycles[1:]:
-        all_cycles = all_cycles.unionByName(c)
-    return closure, all_cycles
+        reach *= 2
+        paths = paths.unionByName(longer)
+        deepest = longer.filter(F.col("depth") == reach)
+    round_trip = F.col(node_col) == F.col("ancestor_id")
+    return paths.filter(~round_trip), paths.filter(round_trip).select(node_col, F.col("depth").alias("cycle_length"))
 
 
 def parent_links(edges: DataFrame, node_col: str = "dealer_id", parent_col: str = "parent_dealer_id") -> DataFrame:

@@ -166,7 +166,7 @@ def enrolment_batch(extract: DataFrame, campaigns: DataFrame, owners: DataFrame,
         F.lit(None).cast("date").alias("repair_completion_date"),
         F.lit(ENROLMENT_SOURCE).alias("_source_system"),
         F.lit(None).cast("timestamp").alias("_last_modified_at"),
-        "_extract_date",
+        "_extract_date", "_status",
     )
     rejected = checked.filter(F.col("rejected")).select(*extract.columns, "errors")
     return batch, rejected

@@ -24,50 +24,28 @@ ORPHAN_SOURCE_SYSTEM = "DATAFORM"
 ORPHAN_SOURCE_TABLE = "PKG_MERGE_VEHICLE_GOLDEN"
 
 
-def _reconcile_current(master: DataFrame, ownership: DataFrame) -> DataFrame:
-    """Full outer match of current master rows and current owners on vehicle id."""
-    m = master.filter(flag("is_current")).select(
-        F.col("vehicle_key").alias("_m_key"), F.col("vehicle_id").alias("_m_id"), *[c for c in MASTER_COLUMNS if c != "vehicle_id"]
-    )
+def golden_record(master: DataFrame, ownership: DataFrame, as_of: Column) -> DataFrame:
+    """Vehicles with a current build record and a current owner, one row per pair."""
+    m = master.filter(flag("is_current")).select(F.col("vehicle_key").alias("vehicle_golden_key"), *MASTER_COLUMNS)
     o = ownership.filter(flag("is_current_owner")).select(
-        F.col("ownership_key").alias("_o_key"),
-        F.col("vehicle_id").alias("_o_id"),
-        "current_owner_customer_key", "ownership_start_date", "transfer_reason", "owner_type",
+        "vehicle_id", "current_owner_customer_key", "ownership_start_date", "transfer_reason", "owner_type"
     )
-    joined = m.join(o, F.col("_m_id") == F.col("_o_id"), "full")
-    state = (
-        F.when(F.col("_m_key").isNull(), F.lit("OWNERSHIP_ONLY"))
-        .when(F.col("_o_key").isNull(), F.lit("MASTER_ONLY"))
-        .otherwise(F.lit("COMPLETE"))
-    )
-    return joined.withColumn("completeness_state", state)
-
-
-def golden_and_orphans(master: DataFrame, ownership: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
-    """Golden rows and one-sided rows from a single reconciliation.
-
-    The orphans frame has ``vehicle_id``, the state and the side's own key.
-    """
-    rec = _reconcile_current(master, ownership)
-    golden = rec.filter(F.col("completeness_state") == "COMPLETE").select(
-        F.col("_m_key").alias("vehicle_golden_key"),
-        F.col("_m_id").alias("vehicle_id"),
+    return m.join(o, "vehicle_id").select(
+        "vehicle_golden_key", "vehicle_id",
         *[c for c in MASTER_COLUMNS if c != "vehicle_id"],
         "current_owner_customer_key", "ownership_start_date", "transfer_reason", "owner_type",
-        "completeness_state",
+        F.lit("COMPLETE").alias("completeness_state"),
         as_of.alias("refreshed_at"),
     )
-    orphans = rec.filter(F.col("completeness_state") != "COMPLETE").select(
-        F.coalesce("_m_id", "_o_id").alias("vehicle_id"),
-        "completeness_state",
-        F.coalesce("_m_key", "_o_key").alias("_side_key"),
-    )
-    return golden, orphans
 
 
-def golden_record(master: DataFrame, ownership: DataFrame, as_of: Column) -> DataFrame:
-    """Vehicles with a current build record and a current owner, one row per pair."""
-    return golden_and_orphans(master, ownership, as_of)[0]
+def one_sided_vehicles(master: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Current build records without a current owner, and the reverse, each with its state and own key."""
+    m = master.filter(flag("is_current")).select("vehicle_id", F.lit("MASTER_ONLY").alias("completeness_state"), F.col("vehicle_key").alias("_side_key"))
+    o = ownership.filter(flag("is_current_owner")).select(
+        "vehicle_id", F.lit("OWNERSHIP_ONLY").alias("completeness_state"), F.col("ownership_key").alias("_side_key")
+    )
+    return m.join(o.select("vehicle_id"), "vehicle_id", "left_anti").unionByName(o.join(m.select("vehicle_id"), "vehicle_id", "left_anti"))
 
 
 def golden_orphans(master: DataFrame, ownership: DataFrame, batch_id: int, as_of: Column, as_of_micros: int) -> DataFrame:
@@ -76,7 +54,7 @@ def golden_orphans(master: DataFrame, ownership: DataFrame, batch_id: int, as_of
     Reject ids continue from ``as_of_micros`` (the run clock in microseconds),
     ordered by state, vehicle and the side's key.
     """
-    orphans = golden_and_orphans(master, ownership, as_of)[1]
+    orphans = one_sided_vehicles(master, ownership)
     numbered = assign_keys(orphans, ["completeness_state", "vehicle_id", "_side_key"], "reject_id", as_of_micros)
     return numbered.select(
         "reject_id",

@@ -31,6 +31,8 @@ def execution_lineage(
     their golden vehicle rows; repairs of any status, the repairing dealer's
     version and that dealer's depth-1 ancestor are optional (left joins), so
     an enrolment without repairs gives one row with NULL repair columns.
+    Dealers join the repairs before the enrolments do: enrolments without a
+    repair have no dealer key to meet on.
     ``root_dealer_id`` is the immediate parent.
     """
     camp = active_campaigns(campaigns).select("campaign_key", "campaign_code", "campaign_description", "recall_type")
@@ -44,12 +46,11 @@ def execution_lineage(
     parent = closure.filter(F.col("depth") == 1).select(
         "dealer_id", F.col("depth").alias("dealer_hierarchy_depth"), F.col("ancestor_id").alias("root_dealer_id")
     )
+    repaired = rep.join(dealer.join(parent, "dealer_id", "left"), "dealer_key", "left")
     return (
         enr.join(camp, "campaign_key")
         .join(veh, "vehicle_golden_key")
-        .join(rep, ["campaign_key", "vehicle_golden_key"], "left")
-        .join(dealer, "dealer_key", "left")
-        .join(parent, "dealer_id", "left")
+        .join(repaired, ["campaign_key", "vehicle_golden_key"], "left")
         .select(*LINEAGE_COLUMNS)
     )
 

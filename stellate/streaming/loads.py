@@ -150,6 +150,8 @@ def stream_repair_orders(
                 month, _month_of("enrolment_date")),
         )
         interrupt(batch_id, "sync")
+        rejected = rejected.select(*REPAIR_CHANGE_COLUMNS, "errors").unionByName(
+            repairs.changes_without_id(batch, hwm).select(*REPAIR_CHANGE_COLUMNS, "errors"))
         tables.write_rejects(rejected.select(*REPAIR_CHANGE_COLUMNS, F.concat_ws("; ", "errors").alias("reject_reason")),
                              repairs.REJECT_SOURCE_TABLE, batch_id)
         tables.mark_applied(batch_id)
@@ -272,7 +274,7 @@ def stream_enrolment_extract(
             return
         good, rejected = enrolment.enrolment_batch(batch.select(*ENROLMENT_COLUMNS), campaigns, owners, hwm)
         incoming = good.withColumn(
-            "_source_order", F.struct(F.col("_extract_date").alias("extract_date"), F.col("enrolment_date"), F.col("status"))
+            "_source_order", F.struct(F.col("_extract_date").alias("extract_date"), F.col("enrolment_date"), F.col("_status").alias("status"))
         ).withColumn("_last_modified_at", as_of).select(*cols)
         fact = tables.read("fact", ENROLMENT_STREAM_SCHEMA)
         completed = fact.filter(F.col("status") == "COMPLETED").select(

@@ -143,6 +143,19 @@ def test_ancestor_closure_matches_brute_force(spark):
     assert ("u", "r", 3) in roots and ("x", "ghost", 1) in roots
 
 
+def test_ancestors_of_a_long_chain_and_a_long_cycle(spark):
+    size = 300
+    chain = [(f"n{i}", f"n{i + 1}") for i in range(size)]
+    ring = [(f"c{i}", f"c{(i + 1) % 13}") for i in range(13)] + [("tail", "c5")]
+    closure, cycles = ancestor_closure(spark.createDataFrame(chain + ring, "dealer_id string, parent_dealer_id string"))
+    depths = {(r["dealer_id"], r["ancestor_id"]): r["depth"] for r in closure.collect()}
+    want = {(f"n{i}", f"n{j}"): j - i for i in range(size) for j in range(i + 1, size + 1)}
+    want |= {(f"c{i}", f"c{j}"): (j - i) % 13 for i in range(13) for j in range(13) if i != j}
+    want |= {("tail", f"c{j}"): (j - 5) % 13 + 1 for j in range(13)}
+    assert depths == want
+    assert rows(cycles, "dealer_id", "cycle_length") == srt([(f"c{i}", 13) for i in range(13)])
+
+
 def test_roll_up_counts_each_descendant_once(spark):
     edges = spark.createDataFrame([("r", None), ("m", "r"), ("l", "m")], "dealer_id string, parent_dealer_id string")
     closure, _ = ancestor_closure(edges)

@@ -43,3 +43,23 @@ def test_current_row_filters_reach_the_scan(spark):
     plan = golden.golden_record(t.vehicle_master, t.vehicle_ownership, timestamp("2026-06-30 00:00:00"))._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(is_current,true)" in plan and "EqualTo(is_current_owner,true)" in plan
     assert df.count() >= 0
+
+
+def test_golden_record_joins_only_matching_rows(spark):
+    from stellate.plans import golden
+    from stellate.plans.common import RecallTables, timestamp
+
+    t = RecallTables(spark, data_dir("sf0.001"))
+    plan = golden.golden_record(t.vehicle_master, t.vehicle_ownership, timestamp("2026-06-30 00:00:00"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "FullOuter" not in plan
+
+
+def test_retention_reaches_the_scan_and_cuts_at_utc_midnight(spark, tmp_path):
+    from stellate.plans.audit import apply_retention
+
+    times = ["2026-05-31T23:59:59Z", "2026-06-01T00:00:00Z", None]
+    log = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("cast(t as timestamp) rejected_at", "t")
+    log.write.parquet(str(tmp_path / "log"))
+    kept = apply_retention(spark.read.parquet(str(tmp_path / "log")), "rejected_at", "2026-06-30", 30)
+    assert [r["t"] for r in kept.collect()] == ["2026-06-01T00:00:00Z"]
+    assert "GreaterThanOrEqual(rejected_at" in kept._jdf.queryExecution().executedPlan().toString()
