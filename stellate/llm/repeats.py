@@ -108,13 +108,14 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
                 )
 
     found = documents.mapInArrow(to_fragments, "id long, span long, anchor long, content long, before long, after long")
+    # Written keys leave the joins free to split a frequent anchor over several tasks.
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    found = stored(found.join(repeated, "anchor"), "repeat-fragments")
+    found = stored(found.join(stored(repeated, "repeat-anchors"), "anchor"), "repeat-fragments")
     classes = found.groupBy("anchor", "content").agg(F.min(F.struct("id", "span", "before", "after")).alias("leader"))
     classes = stored(classes.select("anchor", "content", "leader.*"), "repeat-classes")
     sides = classes.select("id", "span", "anchor", "content", F.explode(F.array("before", "after")).alias("side")).where("side <> 0")
     shared = sides.groupBy("side").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
-    leading = stored(sides.join(shared, "side", "left_semi").select("id", "span", "anchor").distinct(), "repeat-leaders")
+    leading = stored(sides.join(stored(shared.select("side"), "repeat-sides"), "side", "left_semi").select("id", "span", "anchor").distinct(), "repeat-leaders")
     first = F.floor(F.col("span") / length).cast("long")
     later = found.join(classes.select("id", "span"), ["id", "span"], "left_anti")
     later = later.select("id", first.alias("first"), (first + F.col("span") % length).alias("last"))
