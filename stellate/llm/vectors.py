@@ -4,9 +4,10 @@ A vector is rotated by three rounds of random signs and a Hadamard transform and
 hashed to its closest signed axis. Several such hashes form a bucket of one table.
 Each vector also probes the bucket in which its least certain hash takes its second
 choice. The number of hashes in a table follows the number of vectors, so that
-unrelated vectors rarely meet at any size. Vectors connected by shared buckets form
-clusters; inside a cluster every pair is verified by its cosine, in blocks of
-bounded size.
+unrelated vectors rarely meet at any size. The number of tables follows the number of
+hashes, so that a pair exactly at the threshold meets with the probability ``FOUND``
+at any size. Vectors connected by shared buckets form clusters; inside a cluster
+every pair is verified by its cosine, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,21 +24,34 @@ from stellate.llm.links import bucket_edges, connected_components, dealt_groups
 from stellate.llm.tables import stored, table
 from stellate.llm.text import mix
 
-TABLES = 16
+#: Probability that a pair exactly at the threshold shares a bucket.
+FOUND = 0.995
 #: Vectors in one block of a cluster.
 BLOCK = 2048
 #: Rows whose cosines are held at a time.
 CHUNK = 512
 
 
+def signs_of(width: int) -> np.ndarray:
+    """Hadamard matrix; the width is a power of two."""
+    matrix = np.ones((1, 1), np.float32)
+    while len(matrix) < width:
+        matrix = np.block([[matrix, matrix], [matrix, -matrix]])
+    return matrix
+
+
+_SIGNS = signs_of(64)
+
+
 def hadamard(x: np.ndarray) -> np.ndarray:
-    """Fast Walsh-Hadamard transform of each row; the width is a power of two."""
-    step = 1
-    while step < x.shape[1]:
-        pairs = x.reshape(len(x), -1, 2, step)
-        x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(x.shape)
-        step *= 2
-    return x
+    """Fast Walsh-Hadamard transform of each row, up to six levels at a time; the width is a power of two."""
+    shape, step = x.shape, 1
+    while step < shape[1]:
+        size = min(len(_SIGNS), shape[1] // step)
+        signs = _SIGNS[:size, :size]
+        x = x.reshape(-1, size) @ signs if step == 1 else signs @ x.reshape(-1, size, step)
+        step *= size
+    return x.reshape(shape)
 
 
 def cross_polytope(x: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +68,7 @@ def cross_polytope(x: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np
     return code(best), code(second), top - size[rows, second]
 
 
-def bucket_keys(x: np.ndarray, hashes: int, tables: int = TABLES) -> np.ndarray:
+def bucket_keys(x: np.ndarray, hashes: int, tables: int) -> np.ndarray:
     """Two buckets a table for each row: its own and its best probe."""
     width = 1 << max(1, (x.shape[1] - 1).bit_length())
     x = np.pad(x.astype(np.float32), ((0, 0), (0, width - x.shape[1])))
@@ -70,6 +84,40 @@ def bucket_keys(x: np.ndarray, hashes: int, tables: int = TABLES) -> np.ndarray:
     return keys
 
 
+def pairs_at(cosine: float, length: int, count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors with this cosine."""
+    one, other = np.random.default_rng(seed).normal(size=(2, count, max(2, length)))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return one, cosine * one + np.sqrt(max(0.0, 1 - cosine**2)) * other
+
+
+def meeting(one: np.ndarray, other: np.ndarray, hashes: int, tables: int) -> np.ndarray:
+    """Whether the vectors of each pair (rows) share a bucket in each table (columns)."""
+    one, other = (bucket_keys(x, hashes, tables).reshape(len(x), tables, 2) for x in (one, other))
+    return (one[:, :, :, None] == other[:, :, None, :]).any(axis=(2, 3))
+
+
+def table_plan(count: int, length: int, least: float) -> tuple[int, int]:
+    """Hashes in a table and number of tables for ``count`` vectors of a length.
+
+    How often a pair at the threshold meets in one table is measured on random pairs.
+    There are enough hashes for a vector to meet less than one unrelated vector in all
+    tables together, as clusters would grow into each other otherwise.
+    """
+    axes = 2 * max(2, length)
+    hashes = max(1, int(np.ceil(np.log(8 * max(1, count)) / np.log(axes))))
+    one, other = pairs_at(least, length, 2048)
+    while True:
+        met = meeting(one, other, hashes, 8)
+        rate = min(max(met.mean(), 1 / met.size), 1 - 1e-9)
+        tables = int(np.ceil(np.log(1 - FOUND) / np.log1p(-rate)))
+        if np.log(8 * tables * max(1, count)) <= hashes * np.log(axes):
+            return hashes, tables
+        hashes += 1
+
+
 def verified(x: np.ndarray, count: np.ndarray, side: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Per row, its linked vectors (copies counted) and the smallest row connected to it.
 
@@ -104,8 +152,10 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     (smallest key reachable) and ``kept`` (whether that is the vector itself). A
     vector that is null, empty, zero, or has null or non-finite parts links with
     nothing, and so do vectors of different lengths with each other. Equal vectors are compared once
-    and counted. Every link returned is verified; hashing finds nearly all links in
-    vectors of some dozens of dimensions or more, and may miss links in much narrower ones.
+    and counted. Every link returned is verified. In vectors of some dozens of dimensions
+    or more, hashing misses a link at the threshold with a probability of about 0.5 %,
+    whatever the number of vectors, and closer ones less often; it may miss more in much
+    narrower vectors.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     sound = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
@@ -113,12 +163,12 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     copies = rows.where("sound").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     copies = stored(copies, "vector-copies")
     longest = copies.agg(F.count("*"), F.max(F.size("vector"))).first()
-    hashes = max(1, int(np.ceil(np.log(8 * TABLES * max(1, longest[0])) / np.log(2 * max(2, longest[1] or 2)))))
+    hashes, tables = table_plan(longest[0], longest[1] or 2, least)
 
     def to_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["vector"].map(len)):
-                keys = bucket_keys(np.stack(part["vector"].to_numpy()), hashes) + np.uint64(size)
+                keys = bucket_keys(np.stack(part["vector"].to_numpy()), hashes, tables) + np.uint64(size)
                 yield pd.DataFrame({"bucket": keys.view(np.int64).reshape(-1), "id": np.repeat(part["id"].to_numpy(), keys.shape[1])})
 
     def to_links(part: pd.DataFrame) -> pd.DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stellate.llm import jaccard, main_text, mixture, packing, pieces, toxicity
+from stellate.llm import jaccard, main_text, mixture, packing, pieces, toxicity, vectors
 from stellate.llm.suffixes import common_prefixes, suffix_array
 
 
@@ -90,3 +90,11 @@ def test_pieces_decode_to_the_text_and_match_the_library():
             assert spelled.decode() == text
             assert dropout or "▁" in text or own.tolist() == library.encode(text)
     assert seen[1] == seen[2] != seen[3]
+
+
+@pytest.mark.parametrize("count", [2_000, 200_000, 100_000_000])
+def test_near_vectors_meet_however_many_there_are(count):
+    hashes, tables = vectors.table_plan(count, 64, 0.9)
+    for cosine in (0.9, 0.92):
+        one, other = vectors.pairs_at(cosine, 64, 1000, seed=9)
+        assert vectors.meeting(one, other, hashes, tables).any(axis=1).mean() > 0.98
