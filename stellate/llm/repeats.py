@@ -13,6 +13,9 @@ corpus the earlier one stands. Equal strings have to meet in one shard for that:
    common anchor. Those that do are dealt to shards by anchor. A shard's suffix array,
    sorted by induction, and its permuted common prefixes give each group of equal
    strings; all but the first of a group are repeats.
+4. A passage with other text around it in very many documents gives one anchor more
+   such classes than a shard holds. Their strings are grouped by anchor and hash
+   instead, so that they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -94,6 +97,30 @@ def repeated_starts(contents: list[bytes], order: np.ndarray, length: int) -> li
     return found
 
 
+def repeated_strings(documents: DataFrame, fragments_: DataFrame, length: int) -> DataFrame:
+    """Strings (``id``, ``first``, ``last``) of these fragments (``id``, ``span``, ``anchor``) that an earlier one equals."""
+
+    def to_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, text, spans in zip(*(batch[c].to_pylist() for c in ("id", "text", "spans")), strict=True):
+                span, anchor = (np.array([s[c] for s in spans], np.int64) for c in ("span", "anchor"))
+                count = span % length + 1
+                ends = np.cumsum(count)
+                at = np.repeat(span // length - (ends - count), count) + np.arange(ends[-1])
+                hashes = span_hashes(prefix_hashes(np.frombuffer(text.encode(), np.uint8)), at, at + length)
+                yield pa.record_batch(
+                    [np.full(len(at), id_, np.int64), at, np.repeat(anchor, count), hashes.view(np.int64)], ["id", "at", "anchor", "string"]
+                )
+
+    spans = fragments_.groupBy("id").agg(F.collect_list(F.struct("span", "anchor")).alias("spans"))
+    strings = documents.join(spans, "id").select("id", "text", "spans").mapInArrow(to_strings, "id long, at long, anchor long, string long")
+    strings = stored(strings, "repeat-strings")
+    place = F.struct("id", "at")
+    known = strings.groupBy("anchor", "string").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    later = strings.join(stored(known.drop("times"), "repeat-known"), ["anchor", "string"]).where(place > F.col("earliest"))
+    return later.select("id", F.col("at").alias("first"), F.col("at").alias("last"))
+
+
 def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     """Stretches of string starts that repeat (``id``, ``first``, ``last``) in ``id`` and ``text``."""
 
@@ -119,6 +146,11 @@ def find_repeats(documents: DataFrame, length: int) -> DataFrame:
     first = F.floor(F.col("span") / length).cast("long")
     later = found.join(classes.select("id", "span"), ["id", "span"], "left_anti")
     later = later.select("id", first.alias("first"), (first + F.col("span") % length).alias("last"))
+    crowded = leading.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > SHARD)
+    crowded = stored(crowded.select("anchor"), "repeat-crowded-anchors")
+    if not crowded.isEmpty():
+        later = later.union(repeated_strings(documents, leading.join(crowded, "anchor", "left_semi"), length))
+        leading = stored(leading.join(crowded, "anchor", "left_anti"), "repeat-other-leaders")
     leaders = leading.groupBy("id").agg(F.collect_list(F.struct("span", "anchor")).alias("leaders"))
 
     def to_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,10 @@ def documents(spark, rows=TEXTS):
     return spark.createDataFrame([(i, t, "s" if i % 2 else None, i) for i, t in rows], "doc_id long, text string, source string, size long")
 
 
-def test_repeats_are_cut_as_by_a_scan(spark):
+def scanned(rows):
+    """Checksum of what a scan for earlier 100-byte strings keeps of each text."""
     seen, want = set(), {}
-    for key, text in TEXTS:
+    for key, text in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
@@ -24,8 +25,27 @@ def test_repeats_are_cut_as_by_a_scan(spark):
                 gone[i : i + 100] = b"\1" * 100
             seen.add(data[i : i + 100])
         want[key] = hashlib.sha256(bytes(b for b, g in zip(data, gone, strict=True) if not g)).hexdigest()
+    return want
+
+
+def test_repeats_are_cut_as_by_a_scan(spark):
     cut = repeats.remove_repeats(documents(spark)).collect()
-    assert {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in cut} == want
+    assert {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in cut} == scanned(TEXTS)
+
+
+def test_passage_between_other_texts_does_not_fill_one_suffix_array(spark, monkeypatch):
+    whole = repeats.repeated_starts
+
+    def bounded(contents, order, length):
+        assert len(contents) < 60
+        return whole(contents, order, length)
+
+    monkeypatch.setattr(repeats, "SHARD", 10)
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    around = np.random.default_rng(6).integers(10**17, 10**18, (120, 2, 8)).astype(str)
+    rows = [(i, " ".join(before) + PASSAGE + " ".join(after)) for i, (before, after) in enumerate(around)]
+    cut = repeats.remove_repeats(documents(spark, rows)).collect()
+    assert {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in cut} == scanned(rows)
 
 
 def test_jaccard_classes(spark):
