@@ -35,13 +35,13 @@ def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Repeat and drop documents so that sources have their target shares."""
-    return mixture.mix_sources(documents)
+    """Repeat and drop documents so that sources have their target shares; ``copy`` numbers the copies."""
+    return mixture.mix_sources(documents, copy="copy")
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Add the piece ids of each text."""
-    return pieces.encode_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    """Add the piece ids of each text; copies of a document differ in theirs."""
+    return pieces.encode_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), copy="copy")
 
 
 STAGES = [

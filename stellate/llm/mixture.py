@@ -84,7 +84,7 @@ def mixture_plan(
 
     ``sized`` has ``source``, ``block`` and ``size``. Sources are ordered by code
     point, null last, and take the weights in turn. Returns a row for each source,
-    block and copy with its ``mix_shard``, besides ``source_size`` and ``target``;
+    block and ``copy`` (from 0) with its ``mix_shard``, besides ``source_size`` and ``target``;
     blocks that the mix leaves out have one row without a shard. An empty input
     gives no rows; a source without words has the target 0.
     """
@@ -102,22 +102,24 @@ def mixture_plan(
         size = rows["size"].to_numpy(np.int64)
         order = rng.permutation(len(size))
         times = block_draws(size, wanted[i], order)
-        copies = np.concatenate([order[times[order] > k] for k in range(int(times.max(initial=0)))] or [order[:0]])
-        drawn.append((rows["block"].to_numpy(), copies, times))
+        passes = [order[times[order] > k] for k in range(int(times.max(initial=0)))] or [order[:0]]
+        nth = np.repeat(np.arange(len(passes)), [len(p) for p in passes])
+        drawn.append((rows["block"].to_numpy(), np.concatenate(passes), times, nth))
     quotas = split_quotas(np.array([len(d[1]) for d in drawn], np.int64), shards, rng) if drawn else np.zeros((shards, 0), int)
     parts = []
-    for i, (block, copies, times) in enumerate(drawn):
+    for i, (block, copies, times, nth) in enumerate(drawn):
         unused = block[times == 0]
         parts.append(pd.DataFrame({
             "source": pd.Series([names[i]] * (len(copies) + len(unused)), dtype=object),
             "block": np.r_[block[copies], unused],
             "mix_shard": pd.array([*np.repeat(np.arange(shards), quotas[:, i]), *[None] * len(unused)], "Int32"),
+            "copy": np.r_[nth, np.zeros(len(unused), int)],
             "source_size": totals[i],
             "target": wanted[i],
         }))
-    schema = "source string, block int, mix_shard int, source_size long, target double"
+    schema = "source string, block int, mix_shard int, copy int, source_size long, target double"
     if not parts:
-        return spark.range(0).selectExpr("'' as source", "0 as block", "0 as mix_shard", "id as source_size", "0D as target")
+        return spark.range(0).selectExpr("'' as source", "0 as block", "0 as mix_shard", "0 as copy", "id as source_size", "0D as target")
     rows = pd.concat(parts, ignore_index=True).astype({"mix_shard": object})
     return spark.createDataFrame([tuple(None if v is pd.NA else v for v in r) for r in rows.itertuples(index=False)], schema)
 
@@ -128,22 +130,23 @@ def sized_documents(documents: DataFrame, key: str = "doc_id", seed: int = 0) ->
     return stored(documents.select(key, "source", word_count("text").alias("size"), block.alias("block")), "mixture-sizes")
 
 
-def mix_sources(documents: DataFrame, key: str = "doc_id", seed: int = 0, **options: object) -> DataFrame:
+def mix_sources(documents: DataFrame, key: str = "doc_id", seed: int = 0, copy: str | None = None, **options: object) -> DataFrame:
     """The mixed documents: their own columns, repeated as often as the mix takes them, dealt into shuffled shards.
 
     Each output partition holds whole shards, ordered by a keyed hash within each
     shard. Null texts have no words and follow their block. Columns of the input
-    that are named like the plan's own keep their values.
+    that are named like the plan's own keep their values. ``copy`` names a further
+    column that numbers the copies of a document from 0.
     """
     plan = mixture_plan(sized_documents(documents, key, seed), seed=seed, **options)
     plan = plan.where("mix_shard is not null").select(
-        F.col("source").alias("_of"), F.col("block").alias("_block"), F.col("mix_shard").alias("_shard")
+        F.col("source").alias("_of"), F.col("block").alias("_block"), F.col("mix_shard").alias("_shard"), F.col("copy").alias("_copy")
     )
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)).cast("int")
     mixed = documents.join(plan, documents["source"].eqNullSafe(plan["_of"]) & (block == plan["_block"]))
     order = F.xxhash64(F.lit(seed + 1), F.col("_shard"), F.col(key))
     spread = mixed.repartition(F.col("_shard"), F.pmod(order, F.lit(64)))
-    return spread.sortWithinPartitions("_shard", order).select(*[documents[c] for c in documents.columns])
+    return spread.sortWithinPartitions("_shard", order).select(*[documents[c] for c in documents.columns], *([F.col("_copy").alias(copy)] if copy else []))
 
 
 def mixture_digest(spark: SparkSession, folder: str) -> DataFrame:

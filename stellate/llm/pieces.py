@@ -3,12 +3,13 @@
 Works with byte-pair models that have byte fallback. Encoding starts from single
 characters and merges the adjacent pair with the best score until none is left.
 With dropout, each candidate merge is skipped for good if its keyed hash falls
-under the rate. The hash covers the seed, the document's stream, the word and the
-place of the merge in it, so reruns agree, other seeds give other segmentations,
-and any of them decodes to the text.
+under the rate. The hash covers the seed, the document, its copy, the word's place in
+the text and the place of the merge in the word. So reruns agree, each occurrence of a
+word has a segmentation of its own, and any of them decodes to the text.
 
-Merges never cross the start of a word, so each distinct word of a slice is
-segmented once for each stream.
+Merges never cross the start of a word, so each distinct word of a slice is segmented
+once without dropout. Occurrences of which none of those merges is dropped share the
+result; the others are segmented one by one.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ from stellate.llm.text import mix, prefix_hashes, slices, span_hashes
 
 SPACE = 0x2581
 MODEL = "piece_bpe_32k.model"
-#: Documents fall into this many streams, each with its own segmentation of a word.
-STREAMS = 4
 #: Longer words are merged one at a time from a heap.
 LONG = 64
 #: Bytes of text that are segmented at a time.
-SLICE = 1 << 20
+SLICE = 1 << 19
+#: Occurrences of words whose merges are looked at together.
+OCCURRENCES = 1 << 15
 NEVER = np.int64(1) << 30
 
 _STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -94,6 +95,13 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def dropped(key: np.ndarray, places: tuple, dropout: float) -> np.ndarray:
+    """Whether the merge of two pieces with these begins and ends is skipped."""
+    for place, step in zip(places, _STEPS, strict=True):
+        key = key + place.astype(np.uint64) * np.uint64(step)
+    return (mix(key) >> np.uint64(11)).astype(float) / 2.0**53 < dropout
+
+
 def candidates(
     vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray, key: np.ndarray, places: tuple, dropout: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -104,14 +112,15 @@ def candidates(
     merged = vocabulary.merged[at]
     rank = np.where(vocabulary.pairs[at] == wanted, vocabulary.rank[merged], NEVER)
     if dropout:
-        for place, step in zip(places, _STEPS, strict=True):
-            key = key + place.astype(np.uint64) * np.uint64(step)
-        rank[(mix(key) >> np.uint64(11)).astype(float) / 2.0**53 < dropout] = NEVER
+        rank[dropped(key, places, dropout)] = NEVER
     return rank, merged
 
 
-def merge_words(vocabulary: Vocabulary, ids: np.ndarray, starts: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, ...]:
-    """Merge all words side by side, each word's best pair in every round. Returns word, place and id of each piece."""
+def merge_words(vocabulary: Vocabulary, ids: np.ndarray, starts: np.ndarray, key: np.ndarray, dropout: float, merges: list | None = None) -> tuple[np.ndarray, ...]:
+    """Merge all words side by side, each word's best pair in every round. Returns word, place and id of each piece.
+
+    ``merges`` collects the word, begin, middle and end of each merge made.
+    """
     length = np.diff(np.r_[starts, len(ids)])
     word = np.repeat(np.arange(len(starts)), length)
     begin = np.arange(len(ids)) - np.repeat(starts, length)
@@ -135,6 +144,8 @@ def merge_words(vocabulary: Vocabulary, ids: np.ndarray, starts: np.ndarray, key
             at = best & 0xFFFFFFFF
         if not len(word):
             break
+        if merges is not None:
+            merges.append((word[at], begin[at], end[at], end[at + 1]))
         ids[at], end[at], rank[at] = merged[at], end[at + 1], NEVER
         keep = np.ones(len(word), bool)
         keep[at + 1] = False
@@ -182,8 +193,47 @@ def merge_long(vocabulary: Vocabulary, ids: np.ndarray, key: np.uint64, dropout:
     return left, np.array(ids, np.int32)[left]
 
 
-def encode_texts(vocabulary: Vocabulary, column: pa.Array, stream: np.ndarray, dropout: float, seed: int) -> Iterator[tuple]:
-    """For each slice of texts: first row, offsets of the rows' ids, and the ids."""
+def segment(vocabulary: Vocabulary, flat: np.ndarray, length: np.ndarray, key: np.ndarray, dropout: float, merges: list | None = None) -> tuple:
+    """Ids of words that stand one after the other in ``flat``, and how many each word has."""
+    found = np.minimum(np.searchsorted(vocabulary.characters, flat), len(vocabulary.characters) - 1)
+    ids = np.where(vocabulary.characters[found] == flat, vocabulary.character_ids[found], -1).astype(np.int32)
+    word_at = np.cumsum(length) - length
+    short = np.flatnonzero(length <= LONG)
+    inside = spread(word_at[short], length[short])
+    made = None if merges is None else []
+    word, begin, piece = merge_words(vocabulary, ids[inside], np.cumsum(length[short]) - length[short], key[short], dropout, made)
+    if made:
+        merges.extend((short[w], *places) for w, *places in made)
+    pieces = [(short[word], begin, piece)]
+    for w in np.flatnonzero(length > LONG):
+        begin, piece = merge_long(vocabulary, ids[word_at[w] : word_at[w] + length[w]], key[w], dropout)
+        pieces.append((np.full(len(piece), w), begin, piece))
+    word, begin, piece = (np.concatenate(x) for x in zip(*pieces, strict=True))
+    order = np.argsort(word, kind="stable")
+    word, begin, piece = word[order], begin[order], piece[order]
+    piece, word = fall_back(vocabulary, piece, word, flat[word_at[word] + begin] if len(word) else flat)
+    return piece, np.bincount(word, minlength=len(length))
+
+
+def changed_words(which: np.ndarray, key: np.ndarray, length: np.ndarray, merges: list, dropout: float) -> np.ndarray:
+    """Occurrences (of the distinct words ``which``) that lose one of their word's merges; long words always count."""
+    changed = length[which] > LONG
+    if merges:
+        word, *places = (np.concatenate(x) for x in zip(*merges, strict=True))
+        order = np.argsort(word, kind="stable")
+        places = [p[order] for p in places]
+        count = np.bincount(word, minlength=len(length))
+        first = np.cumsum(count) - count
+        for at in range(0, len(which), OCCURRENCES):
+            part = np.arange(at, min(at + OCCURRENCES, len(which)))
+            merge = spread(first[which[part]], count[which[part]])
+            one = np.repeat(part, count[which[part]])
+            changed[one[dropped(key[one], tuple(p[merge] for p in places), dropout)]] = True
+    return np.flatnonzero(changed)
+
+
+def encode_texts(vocabulary: Vocabulary, column: pa.Array, document: np.ndarray, dropout: float, seed: int) -> Iterator[tuple]:
+    """For each slice of texts: first row, offsets of the rows' ids, and the ids. ``document`` has a hash for each row."""
     for part in slices(column, SLICE):
         points = np.frombuffer(part.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         at = np.r_[0, np.cumsum((part.data & 0xC0) != 0x80)]
@@ -197,29 +247,22 @@ def encode_texts(vocabulary: Vocabulary, column: pa.Array, stream: np.ndarray, d
         starts[heads] = True
         starts = np.flatnonzero(starts)
         ends = np.r_[starts[1:], len(points)][: len(starts)]
-        row = filled[np.searchsorted(heads, starts, "right") - 1] if len(filled) else starts
+        nth = np.searchsorted(heads, starts, "right") - 1
+        row = filled[nth] if len(filled) else starts
         words = span_hashes(prefix_hashes(points), starts, ends)
-        keys = mix(words + (stream[part.first + row] + np.uint64(STREAMS) * np.uint64(seed)) * np.uint64(_STEPS[0]))
-        _, first, which = np.unique(keys if dropout else words, return_index=True, return_inverse=True)
-        length = (ends - starts)[first]
-        flat = points[spread(starts[first], length)]
-        found = np.minimum(np.searchsorted(vocabulary.characters, flat), len(vocabulary.characters) - 1)
-        ids = np.where(vocabulary.characters[found] == flat, vocabulary.character_ids[found], -1).astype(np.int32)
-        word_at = np.cumsum(length) - length
-        short = np.flatnonzero(length <= LONG)
-        inside = spread(word_at[short], length[short])
-        word, begin, piece = merge_words(vocabulary, ids[inside], np.cumsum(length[short]) - length[short], keys[first[short]], dropout)
-        pieces = [(short[word], begin, piece)]
-        for w in np.flatnonzero(length > LONG):
-            begin, piece = merge_long(vocabulary, ids[word_at[w] : word_at[w] + length[w]], keys[first[w]], dropout)
-            pieces.append((np.full(len(piece), w), begin, piece))
-        word, begin, piece = (np.concatenate(x) for x in zip(*pieces, strict=True))
-        order = np.argsort(word, kind="stable")
-        word, begin, piece = word[order], begin[order], piece[order]
-        piece, word = fall_back(vocabulary, piece, word, flat[word_at[word] + begin] if len(word) else flat)
-        count = np.bincount(word, minlength=len(first))
-        out = piece[spread((np.cumsum(count) - count)[which], count[which])]
-        yield part.first, np.r_[0, np.cumsum(np.bincount(row, count[which], len(part.ends)))].astype(np.int64), out
+        _, first, which = np.unique(words, return_index=True, return_inverse=True)
+        length, merges = (ends - starts)[first], [] if dropout else None
+        out, count = segment(vocabulary, points[spread(starts[first], length)], length, words[first], 0, merges)
+        begin, count_of = (np.cumsum(count) - count)[which], count[which]
+        if dropout and len(starts):
+            place = (starts - heads[nth]).astype(np.uint64)
+            keys = mix(mix(document[part.first + row] + np.uint64(seed * _STEPS[0] % 2**64)) + place * np.uint64(_STEPS[1]))
+            changed = changed_words(which, keys, length, merges, dropout)
+            size = (ends - starts)[changed]
+            own, count = segment(vocabulary, points[spread(starts[changed], size)], size, keys[changed], dropout)
+            begin[changed], count_of[changed] = len(out) + np.cumsum(count) - count, count
+            out = np.r_[out, own]
+        yield part.first, np.r_[0, np.cumsum(np.bincount(row, count_of, len(part.ends)))].astype(np.int64), out[spread(begin, count_of)]
 
 
 def fall_back(vocabulary: Vocabulary, piece: np.ndarray, word: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,12 +279,15 @@ def fall_back(vocabulary: Vocabulary, piece: np.ndarray, word: np.ndarray, point
 
 
 def encode_pieces(
-    documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, key: str = "doc_id", text: str = "text", into: str = "pieces"
+    documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, key: str = "doc_id", text: str = "text", into: str = "pieces",
+    copy: str | None = None,
 ) -> DataFrame:
     """Add the piece ids of each text as column ``into``, replacing an earlier one.
 
     A null text has null ids, an empty one none. With ``dropout`` 0 the ids are those
-    of the model's own encoder, except that a raw U+2581 stays itself.
+    of the model's own encoder, except that a raw U+2581 stays itself. Where documents
+    are repeated, the column ``copy`` tells their copies apart, so that each is segmented
+    in its own way.
     """
     vocabulary = load_vocabulary(model)
     documents = documents.drop(into)
@@ -249,15 +295,15 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stream = np.asarray(batch["_stream"]).astype(np.uint64)
-            batch = batch.drop_columns(["_stream"])
-            for first, offsets, ids in encode_texts(vocabulary, batch[text], stream, dropout, seed):
+            document = np.asarray(batch["_document"]).view(np.uint64)
+            batch = batch.drop_columns(["_document"])
+            for first, offsets, ids in encode_texts(vocabulary, batch[text], document, dropout, seed):
                 part = batch.slice(first, len(offsets) - 1)
                 lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=part[text].is_null())
                 yield pa.record_batch([*part.columns, lists], [*part.schema.names, into])
 
-    stream = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(STREAMS))
-    return documents.withColumn("_stream", stream).mapInArrow(encode, schema)
+    document = F.xxhash64(F.lit(seed), F.col(key), *([F.col(copy)] if copy else []))
+    return documents.withColumn("_document", document).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str, pieces: str = "pieces", into: str = "decoded") -> DataFrame:

@@ -61,6 +61,8 @@ def test_shards_and_mixture(spark):
     mixed = mixture.mix_sources(documents(spark))
     assert mixed.columns == ["doc_id", "text", "source", "size"]
     assert mixed.groupBy("doc_id").count().agg({"count": "max"}).first()[0] <= 2
+    copies = mixture.mix_sources(documents(spark), copy="copy")
+    assert copies.count() == copies.select("doc_id", "copy").distinct().count() > copies.select("doc_id").distinct().count()
     assert mixture.mix_sources(documents(spark, [])).count() == packing.pack_documents(documents(spark, [])).count() == 0
 
 

@@ -92,6 +92,24 @@ def test_pieces_decode_to_the_text_and_match_the_library():
     assert seen[1] == seen[2] != seen[3]
 
 
+def test_each_occurrence_of_a_word_has_its_own_dropout():
+    pytest.importorskip("sentencepiece")
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    texts = pa.array([" ".join(["international"] * 300)] * 2)
+    (_, at, ids), = pieces.encode_texts(vocabulary, texts, np.array([5, 6], np.uint64), 0.1, 0)
+    one, other = ids[: at[1]].tolist(), ids[at[1] :].tolist()
+    assert one != other
+    length = np.diff(vocabulary.spelled_at)
+    words, size = [[]], 0
+    for i in one:
+        words[-1].append(i)
+        size += length[i]
+        if size == len(" international"):
+            words.append([])
+            size = 0
+    assert len(words) == 301 and len({tuple(w) for w in words[:-1]}) > 10
+
+
 @pytest.mark.parametrize("count", [2_000, 200_000, 100_000_000])
 def test_near_vectors_meet_however_many_there_are(count):
     hashes, tables = vectors.table_plan(count, 64, 0.9)
