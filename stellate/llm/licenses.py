@@ -1,11 +1,12 @@
-"""License scans: MinHash bands over overlapping text windows, verified by shingle containment.
-
-Texts and license templates become sequences of five-word shingles. Windows twice as
-long as a template, each starting half a window after the last, hold every passage of
-its length whole. A template and a window that holds it share half of their shingles,
-so one of ``BANDS`` independent minima agrees in more than 99.9 % of cases, and still
-in 99 % if a fifth of the template's shingles is missing. Retrieved templates are
-verified by exact containment. Everything runs as DataFrame expressions.
+"""License scans: MinHash minima of license notices, looked up in texts and verified by shingle containment.
+
+Texts and notices become sequences of five-word shingles. Each notice has ``BANDS``
+minima, its shingles with the smallest hash under as many keys. A text that holds one
+of them gets a window around the place where the notice would then stand, half a notice
+wider on either side, and the notice is verified there by exact containment. So an
+unchanged notice is found wherever it stands; one with a fifth of its shingles changed
+is missed only if all its minima are among them. Everything runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -42,22 +43,28 @@ def once(column: F.Column) -> F.Column:
     return F.explode(F.array(column))
 
 
+def word_array(text: F.Column) -> F.Column:
+    """Words of a text (letters and digits, lower case)."""
+    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def with_shingles(df: DataFrame, text: str) -> DataFrame:
-    """Add ``shingles``: hashes of all runs of five words (letters and digits, lower case); shorter texts give one."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Add ``shingles``: hashes of all runs of five words; shorter texts give one."""
     hashed = F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get("_words", i + k) for k in range(1, WORDS)]))
     hashed = F.slice(hashed, 1, F.greatest(F.size("_words") - WORDS + 1, F.lit(1)))
-    return df.select("*", once(words).alias("_words")).select("*", once(hashed).alias("shingles")).drop("_words")
+    return df.select("*", once(word_array(F.col(text))).alias("_words")).select("*", once(hashed).alias("shingles")).drop("_words")
 
 
 def minimum(column: str, band: int) -> F.Column:
-    """Smallest hash of an array's elements under the key of one band."""
-    return F.array_min(F.transform(column, lambda h: F.xxhash64(h, F.lit(band))))
+    """The element with the smallest hash under the key of one band, and its place."""
+    keyed = F.transform(column, lambda h, i: F.struct(F.xxhash64(h, F.lit(band)).alias("hash"), h.alias("part"), i.alias("at")))
+    least = F.array_min(keyed)
+    return F.struct(least["part"].alias("part"), least["at"].alias("at"))
 
 
 def minima(column: str) -> F.Column:
-    """One keyed minimum a band."""
-    return F.array(*[minimum(column, band) for band in range(BANDS)])
+    """The different minima of all bands."""
+    return F.array_distinct(F.array(*[minimum(column, band) for band in range(BANDS)]))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -65,28 +72,27 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
 
     ``templates`` has ``license`` and ``notice`` and is small enough to broadcast. Returns
     ``key``, ``license``, ``containment`` (largest share of a notice's shingles found in
-    one window) and ``position`` (word at which the first such window starts). Texts
-    without a notice, null and empty texts return no row.
+    one place) and ``position`` (word at which the first such notice starts). Texts without a notice, null and empty texts return no row.
     """
-    known = with_shingles(templates, "notice").withColumn("shingles", F.array_distinct("shingles"))
-    width = F.pow(2.0, F.ceil(F.log2(F.size("shingles").cast("double")))).cast("int")
-    known = stored(known.select("license", "notice", F.col("shingles").alias("wanted"), width.alias("width")), "license-notices")
-    parts = [r[0] for r in known.select(F.explode("wanted")).distinct().collect()]
-    widths = [r[0] for r in known.select("width").distinct().orderBy("width").collect()]
-    any_part = F.array(*[F.lit(p) for p in parts]).cast("array<bigint>")
-    bands = known.select("license", "wanted", "width", F.posexplode(minima("wanted")).alias("band", "least"))
-    # A text that shares no shingle with any notice can't share a minimum with one.
+    known = with_shingles(templates, "notice").select(
+        F.xxhash64("license", "notice").alias("notice"), "license", "shingles", F.size("shingles").alias("length")
+    )
+    known = stored(known.withColumn("wanted", F.array_distinct("shingles")), "license-notices")
+    parts = stored(known.select("notice", "length", F.explode(minima("shingles")).alias("least")).select("notice", "length", "least.*"), "license-minima")
+    any_part = F.array(*[F.lit(r[0]) for r in parts.select("part").distinct().collect()]).cast("array<bigint>")
     texts = with_shingles(documents.select(key, text), text).where(F.arrays_overlap("shingles", any_part)).select(key, "shingles")
     texts = stored(texts, "license-texts")
-    starts = F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, F.col("width")))
-    windows = texts.withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths]))).withColumn("position", starts)
-    window = once(F.slice("shingles", F.col("position") + 1, 2 * F.col("width")))
-    windows = windows.select(key, "width", "position", window.alias("window"))
-    windows = windows.where(F.arrays_overlap("window", any_part))
-    windows = windows.select(key, "width", "position", "window", F.posexplode(minima("window")).alias("band", "least"))
-    shared = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
-    found = windows.join(F.broadcast(bands), ["width", "band", "least"]).withColumn("containment", shared)
-    found = found.where(F.col("containment") >= CONTAINED)
+    places = texts.select(key, F.posexplode("shingles").alias("place", "part")).join(F.broadcast(parts), "part")
+    places = places.select(key, "notice", (F.col("place") - F.col("at")).alias("start")).distinct()
+    wanted = known.select("notice", "license", "length", "wanted")
+    left = F.greatest(F.col("start") - F.ceil(F.col("length") / 2), F.lit(0)).cast("int")
+    right = (F.col("start") + F.col("length") + F.ceil(F.col("length") / 2)).cast("int")
+    window = F.slice("shingles", left + 1, F.greatest(right - left, F.lit(0)))
+    shared = F.size(F.array_intersect(window, "wanted")) / F.size("wanted")
+    found = places.join(texts, key).join(F.broadcast(wanted), "notice")
+    found = found.select(key, "notice", "license", "start", (F.col("start") + F.col("length")).alias("end"), shared.alias("containment"))
+    found = stored(found.where(F.col("containment") >= CONTAINED), "license-matches")
+    found = found.select(key, "license", "containment", F.greatest("start", F.lit(0)).alias("position"))
     return found.groupBy(key, "license").agg(F.max("containment").alias("containment"), F.min("position").cast("long").alias("position"))
 
 

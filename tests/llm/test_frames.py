@@ -82,6 +82,15 @@ def test_licenses(spark):
     assert [(r["doc_id"], r["license"]) for r in licenses.scan_licenses(documents(spark, rows), templates).collect()] == [(4, "Apache-2.0")]
 
 
+def test_unchanged_notices_are_found_at_every_offset(spark):
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, notice string")
+    filler = [f"w{i}" for i in range(400)]
+    rows = [(1000 * n + at, " ".join([*filler[:at], notice, *filler[at:]]))
+            for n, (_, notice) in enumerate(licenses.TEMPLATES) for at in range(0, 130, 3)]
+    found = {(r["doc_id"], r["license"]): r["position"] for r in licenses.scan_licenses(documents(spark, rows), templates).collect()}
+    assert found == {(i, licenses.TEMPLATES[i // 1000][0]): i % 1000 for i, _ in rows}
+
+
 def test_closest_codes_equal_a_full_scan(spark):
     rng = np.random.default_rng(4)
     values = np.r_[rng.normal(size=(150, 40)), np.tile(rng.normal(size=(1, 40)), (30, 1)), 100 + rng.normal(size=(1, 40))]
