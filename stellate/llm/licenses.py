@@ -5,12 +5,15 @@ minima, its shingles with the smallest hash under as many keys. A text that hold
 of them gets a window around the place where the notice would then stand, half a notice
 wider on either side, and the notice is verified there by exact containment. So an
 unchanged notice is found wherever it stands; one with a fifth of its shingles changed
-is missed only if all its minima are among them. Everything runs as
+is missed only if all its minima are among them. Of related licenses whose notices
+match the same place, the one with the highest containment counts. Everything runs as
 DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ from stellate.llm.tables import stored, table
 BANDS = 10
 WORDS = 5
 CONTAINED = 0.8
+#: Notices of two licenses are related if they share this part of the shorter one's shingles.
+RELATED = 0.5
+#: Whole license texts, one file for each SPDX identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+TAG = "SPDX-License-Identifier:"
 
 #: Public license notices by SPDX identifier: short statements and standard headers.
 TEMPLATES = (
@@ -29,6 +37,17 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -43,6 +62,11 @@ def once(column: F.Column) -> F.Column:
     return F.explode(F.array(column))
 
 
+def notices() -> list[tuple[str, str]]:
+    """Short notices and whole license texts, as rows of license and notice."""
+    return [*TEMPLATES, *((path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt")))]
+
+
 def word_array(text: F.Column) -> F.Column:
     """Words of a text (letters and digits, lower case)."""
     return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -67,12 +91,27 @@ def minima(column: str) -> F.Column:
     return F.array_distinct(F.array(*[minimum(column, band) for band in range(BANDS)]))
 
 
+def tagged_licenses(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Licenses named by SPDX lines; each identifier of an expression counts, without "only" and "or later"."""
+    tagged = documents.where(F.contains(text, F.lit(TAG)))
+    parts = tagged.select(key, text, F.posexplode(F.split(text, TAG)).alias("nth", "after")).where("nth > 0")
+    before = F.filter(word_array(F.call_function("substring_index", F.col(text), F.lit(TAG), F.col("nth"))), lambda w: w != "")
+    stated = F.regexp_extract("after", r"^[ \t]*([^\r\n]*)", 1)
+    item = r"[A-Za-z0-9][A-Za-z0-9.-]*"
+    stated = F.regexp_extract(stated, rf"^(\(*{item}\+?\)*(?:\s+(?:AND|OR|WITH)\s+\(*{item}\+?\)*)*)", 1)
+    names = F.split(F.regexp_replace(stated, rf"\s+WITH\s+{item}|[()]", ""), r"\s+(?:AND|OR)\s+")
+    name = F.regexp_replace("name", r"(-only|-or-later|\+)$", "")
+    found = parts.select(key, F.size(before).alias("position"), F.explode(names).alias("name")).where("name <> ''")
+    return found.select(key, name.alias("license"), F.lit(1.0).alias("containment"), "position")
+
+
 def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """License notices in each text.
 
     ``templates`` has ``license`` and ``notice`` and is small enough to broadcast. Returns
     ``key``, ``license``, ``containment`` (largest share of a notice's shingles found in
-    one place) and ``position`` (word at which the first such notice starts). Texts without a notice, null and empty texts return no row.
+    one place) and ``position`` (word at which the first such notice starts). SPDX lines
+    count as whole notices. Texts without a notice, null and empty texts return no row.
     """
     known = with_shingles(templates, "notice").select(
         F.xxhash64("license", "notice").alias("notice"), "license", "shingles", F.size("shingles").alias("length")
@@ -92,11 +131,22 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     found = places.join(texts, key).join(F.broadcast(wanted), "notice")
     found = found.select(key, "notice", "license", "start", (F.col("start") + F.col("length")).alias("end"), shared.alias("containment"))
     found = stored(found.where(F.col("containment") >= CONTAINED), "license-matches")
+
+    one, other = wanted.alias("one"), wanted.alias("other")
+    common = F.size(F.array_intersect("one.wanted", "other.wanted")) / F.least(F.size("one.wanted"), F.size("other.wanted"))
+    related = one.join(F.broadcast(other), (F.col("one.license") != F.col("other.license")) & (common >= RELATED))
+    related = related.select(F.col("one.notice").alias("notice"), F.col("other.notice").alias("rival"))
+    rivals = found.select(key, F.col("notice").alias("rival"), F.col("start").alias("_start"), F.col("end").alias("_end"), F.col("containment").alias("_best"))
+    rivals = rivals.join(F.broadcast(related), "rival").drop("rival")
+    better = (F.col("_best") > F.col("containment")) & (F.col("_start") < F.col("end")) & (F.col("start") < F.col("_end"))
+    rivals = rivals.withColumnsRenamed({key: "_key", "notice": "_notice"})
+    found = found.join(rivals, (F.col(key) == F.col("_key")) & (F.col("notice") == F.col("_notice")) & better, "left_anti")
     found = found.select(key, "license", "containment", F.greatest("start", F.lit(0)).alias("position"))
+    found = found.union(tagged_licenses(documents, key, text))
     return found.groupBy(key, "license").agg(F.max("containment").alias("containment"), F.min("position").cast("long").alias("position"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents."""
-    templates = spark.createDataFrame(TEMPLATES, "license string, notice string")
+    templates = spark.createDataFrame(notices(), "license string, notice string")
     return scan_licenses(table(spark, folder, "documents").select("doc_id", "text"), templates)

@@ -83,7 +83,7 @@ def test_licenses(spark):
 
 
 def test_unchanged_notices_are_found_at_every_offset(spark):
-    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, notice string")
+    templates = spark.createDataFrame(licenses.notices(), "license string, notice string")
     filler = [f"w{i}" for i in range(400)]
     rows = [(1000 * n + at, " ".join([*filler[:at], notice, *filler[at:]]))
             for n, (_, notice) in enumerate(licenses.TEMPLATES) for at in range(0, 130, 3)]
@@ -91,6 +91,15 @@ def test_unchanged_notices_are_found_at_every_offset(spark):
     assert found == {(i, licenses.TEMPLATES[i // 1000][0]): i % 1000 for i, _ in rows}
 
 
+def test_whole_license_texts_and_spdx_lines(spark):
+    templates = spark.createDataFrame(licenses.notices(), "license string, notice string")
+    names = sorted(path.stem for path in licenses.TEXTS.glob("*.txt"))
+    rows = [(i, PASSAGE + (licenses.TEXTS / f"{name}.txt").read_text()) for i, name in enumerate(names)]
+    rows += [(90, "a b\n# SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0) AND ISC\nint x;")]
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(documents(spark, rows), templates).collect()}
+    assert found == {*enumerate(names), (90, "MIT"), (90, "GPL-2.0"), (90, "ISC")}
+
+
 def test_closest_codes_equal_a_full_scan(spark):
     rng = np.random.default_rng(4)
     values = np.r_[rng.normal(size=(150, 40)), np.tile(rng.normal(size=(1, 40)), (30, 1)), 100 + rng.normal(size=(1, 40))]
