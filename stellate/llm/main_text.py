@@ -7,7 +7,9 @@ of each path are summed and divided by the number of its blocks, the ratios are
 smoothed along the page and multiplied, and blocks on paths under a threshold are
 dropped. The smallest container that holds nearly all selected text, or the
 ``article`` or ``main`` element around it, is the article; its other blocks, such as
-headings, come with it.
+headings and lists of links, come with it. Labels such as "sidebar" mark an element as
+page furniture, unless it holds an ``article`` or ``main`` element or most of the page's
+text: then they speak of the layout around the article.
 """
 
 from __future__ import annotations
@@ -60,6 +62,8 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMOOTH = np.array([0.25, 0.5, 0.25])
 #: A block is content if its fused ratio reaches this share of the page's mean.
 THRESHOLD = 0.3
+#: An element with more than this share of the page's text isn't furniture, whatever its labels.
+MOST = 0.5
 #: The article element holds at least this share of the selected text.
 HELD = 0.8
 
@@ -68,6 +72,8 @@ def page_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]
     """Visible blocks in page order: path of (element, its number), text, and characters inside links."""
     stack: list[tuple[str, int, bool]] = []
     blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []
+    labelled: set[int] = set()
+    around: set[int] = set()
     text: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
@@ -116,18 +122,30 @@ def page_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]
             if name == "hr":
                 continue
             number += 1
-            stack.append((name, number, furniture(name, token["rest"] or token["rest2"] or "", stack)))
+            if name in ("article", "main"):
+                around.update(s[1] for s in stack)
+            if has_label(name, token["rest"] or token["rest2"] or ""):
+                labelled.add(number)
+            stack.append((name, number, furniture(name, stack)))
     add(page[at:])
     flush()
-    return blocks
+    held = Counter()
+    for path, joined, _ in blocks:
+        for _, step in path:
+            if step in labelled:
+                held[step] += len(joined)
+    most = MOST * sum(len(b[1]) for b in blocks)
+    gone = {step for step in labelled - around if held[step] <= most}
+    return [b for b in blocks if not any(step in gone for _, step in b[0])]
 
 
-def furniture(name: str, attributes: str, above: list[tuple[str, int, bool]]) -> bool:
-    """Whether an element is page furniture by its name or labels."""
-    if name in FURNITURE:
-        return True
-    if name == "header":
-        return not any(s[0] in ("article", "main") for s in above)
+def furniture(name: str, above: list[tuple[str, int, bool]]) -> bool:
+    """Whether an element is page furniture by its name."""
+    return name in FURNITURE or (name == "header" and not any(s[0] in ("article", "main") for s in above))
+
+
+def has_label(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role has a word that marks page furniture."""
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return False
     return any(
@@ -137,7 +155,8 @@ def furniture(name: str, attributes: str, above: list[tuple[str, int, bool]]) ->
 
 def main_text(page: str | None) -> str:
     """The article of one page; empty for null, for pages without text and for pages of links only."""
-    blocks = [b for b in page_blocks(page or "") if b[2] <= 0.5 * len(b[1])]
+    whole = page_blocks(page or "")
+    blocks = [b for b in whole if b[2] <= 0.5 * len(b[1])]
     if not blocks:
         return ""
     chars, marks, count = Counter(), Counter(), Counter()
@@ -159,7 +178,7 @@ def main_text(page: str | None) -> str:
     article = max((p for p in held if held[p] >= HELD * held[()]), key=len)
     named = [i for i, (name, _) in enumerate(article) if name in ("article", "main")]
     article = article[: named[0] + 1] if named else article
-    return " ".join(text for path, text, _ in blocks if path[: len(article)] == article)
+    return " ".join(text for path, text, _ in whole if path[: len(article)] == article)
 
 
 @F.pandas_udf(StringType())

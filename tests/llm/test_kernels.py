@@ -34,6 +34,16 @@ def test_main_text_leaves_page_furniture():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "<a>only</a>")] == [""] * 4
 
 
+def test_main_text_keeps_labelled_wrappers_and_linked_headlines():
+    body = "<p>First, a long sentence; it goes on.<p>Second sentence, also long enough."
+    want = "Title First, a long sentence; it goes on. Second sentence, also long enough."
+    for page in (
+        f'<div class="content has-sidebar"><article><h1><a href=x>Title</a></h1>{body}</article><div class=sidebar>Side, bar.</div></div>',
+        f'<div id="page-with-comments"><div><h1><a href=x>Title</a></h1>{body}</div><div class="comments"><p>Nice.</div></div>',
+    ):
+        assert main_text.main_text(page) == want
+
+
 def test_targets_and_splitting_tree():
     target = mixture.targets([100, 100, 10], [3, 1, 2], 1.5, 2)
     assert target.sum() == pytest.approx(315) and target[2] == 20 and target[0] == 200
