@@ -5,18 +5,23 @@ Article text sits on few paths that carry much text and punctuation; menus and
 lists of links sit on paths that carry little. Per page the text and punctuation
 of each path are summed and divided by the number of its blocks, the ratios are
 smoothed along the page and multiplied, and blocks on paths under a threshold are
-dropped. The smallest container that holds nearly all selected text, or the
-``article`` or ``main`` element around it, is the article; its other blocks, such as
-headings and lists of links, come with it. Labels such as "sidebar" mark an element as
-page furniture, unless it holds an ``article`` or ``main`` element or most of the page's
-text: then they speak of the layout around the article.
+dropped. The ``article`` or ``main`` element with most of the selected text, or else the
+smallest container of all of it, is the article; its other blocks, such as headings and
+lists of links, come with it.
+
+Labels such as "sidebar" mark an element as page furniture, however much text it holds.
+They may also speak of the layout around the article ("has-sidebar"). So a labelled
+element counts as layout if it holds the ``main`` element, or, on pages without an
+``article`` elsewhere, an ``article`` that isn't a comment or a teaser. If nothing else
+is left of a page, its outermost labelled elements are looked into.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -48,6 +53,10 @@ LABELS = frozenset(
     " replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
     " complementary contentinfo alert".split()
 )
+#: Labels of lists whose entries may be ``article`` elements themselves.
+LISTS = frozenset("comment comments disqus promo promotion related replies respond sponsor sponsored".split())
+#: Words before a label that make it speak of the page's layout: "has-sidebar", "page-with-comments".
+LAYOUT = frozenset("has no with without".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*+>.*?</(?P=raw)\s*>|<(?:script|style)\b.*\Z"
@@ -62,18 +71,14 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMOOTH = np.array([0.25, 0.5, 0.25])
 #: A block is content if its fused ratio reaches this share of the page's mean.
 THRESHOLD = 0.3
-#: An element with more than this share of the page's text isn't furniture, whatever its labels.
-MOST = 0.5
-#: The article element holds at least this share of the selected text.
-HELD = 0.8
 
 
 def page_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]:
     """Visible blocks in page order: path of (element, its number), text, and characters inside links."""
     stack: list[tuple[str, int, bool]] = []
     blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []
-    labelled: set[int] = set()
-    around: set[int] = set()
+    labelled: dict[int, frozenset[str]] = {}
+    named: list[tuple[str, list[int]]] = []
     text: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
@@ -123,20 +128,29 @@ def page_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]
                 continue
             number += 1
             if name in ("article", "main"):
-                around.update(s[1] for s in stack)
-            if has_label(name, token["rest"] or token["rest2"] or ""):
-                labelled.add(number)
+                named.append((name, [s[1] for s in stack] + [number]))
+            if found := labels(name, token["rest"] or token["rest2"] or ""):
+                labelled[number] = found
             stack.append((name, number, furniture(name, stack)))
     add(page[at:])
     flush()
-    held = Counter()
-    for path, joined, _ in blocks:
-        for _, step in path:
-            if step in labelled:
-                held[step] += len(joined)
-    most = MOST * sum(len(b[1]) for b in blocks)
-    gone = {step for step in labelled - around if held[step] <= most}
-    return [b for b in blocks if not any(step in gone for _, step in b[0])]
+    gone = labelled.keys() - layout(labelled, named)
+    while True:
+        left = [b for b in blocks if not any(step in gone for _, step in b[0])]
+        if left or not blocks:
+            return left
+        gone = gone - {next(step for _, step in path if step in gone) for path, _, _ in blocks}
+
+
+def layout(labelled: dict[int, frozenset[str]], named: list[tuple[str, list[int]]]) -> set[int]:
+    """Labelled elements around the article. ``named`` holds the numbers from the root to each ``article`` or ``main``."""
+    around = {step for name, path in named if name == "main" for step in path}
+    free = labelled.keys() - around
+    if all(any(step in free for step in path) for _, path in named):
+        around.update(
+            step for _, path in named if not any(labelled.get(s, frozenset()) & LISTS for s in path) for step in path
+        )
+    return around
 
 
 def furniture(name: str, above: list[tuple[str, int, bool]]) -> bool:
@@ -144,13 +158,17 @@ def furniture(name: str, above: list[tuple[str, int, bool]]) -> bool:
     return name in FURNITURE or (name == "header" and not any(s[0] in ("article", "main") for s in above))
 
 
-def has_label(name: str, attributes: str) -> bool:
-    """Whether an element's class, id or role has a word that marks page furniture."""
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(
-        part.lower() in LABELS for found in _LABEL.findall(attributes) for part in _PART.findall("".join(found))
-    )
+def labels(name: str, attributes: str) -> frozenset[str]:
+    """Words in an element's class, id or role that mark page furniture."""
+    if name in ("html", "body", "main") or "=" not in attributes:
+        return frozenset()
+    found = set()
+    for value in _LABEL.findall(attributes):
+        for token in "".join(value).split():
+            parts = [part.lower() for part in _PART.findall(token)]
+            if not LAYOUT.intersection(parts):
+                found.update(LABELS.intersection(parts))
+    return frozenset(found)
 
 
 def main_text(page: str | None) -> str:
@@ -169,15 +187,17 @@ def main_text(page: str | None) -> str:
     padded = np.pad(ratio, ((1, 1), (0, 0)), mode="edge")
     fused = np.prod([np.convolve(padded[:, i], SMOOTH, "valid") for i in range(2)], axis=0)
     chosen = fused >= THRESHOLD * fused.mean()
-    held: dict[tuple[tuple[str, int], ...], int] = defaultdict(int)
+    held: Counter[tuple[tuple[str, int], ...]] = Counter()
     for (path, text, _), keep in zip(blocks, chosen, strict=True):
-        held[()] += keep * len(text)
-        for i, (name, _) in enumerate(path):
-            if name in CONTAINERS:
-                held[path[: i + 1]] += keep * len(text)
-    article = max((p for p in held if held[p] >= HELD * held[()]), key=len)
-    named = [i for i, (name, _) in enumerate(article) if name in ("article", "main")]
-    article = article[: named[0] + 1] if named else article
+        inside = [i for i, (name, _) in enumerate(path) if name in ("article", "main")]
+        if keep and inside:
+            held[path[: inside[0] + 1]] += len(text)
+    if held:
+        article = max(held, key=held.__getitem__)
+    else:
+        article = tuple(os.path.commonprefix([b[0] for b, keep in zip(blocks, chosen, strict=True) if keep]))
+        while article and article[-1][0] not in CONTAINERS:
+            article = article[:-1]
     return " ".join(text for path, text, _ in whole if path[: len(article)] == article)
 
 

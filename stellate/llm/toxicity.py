@@ -7,7 +7,9 @@ its counterpart, and the squared change of the score is penalised. A neutral
 mention of a group then can't make a text toxic, even where the labels lean that way.
 
 The classifier is fitted in one task on at most ``MAX_TRAIN`` labelled texts; every
-text is scored.
+text is scored. Toxic texts are rare, which pulls every score down. So the intercept is
+set last: parts of the training texts are scored by a model fitted on the others, and
+the cut that separates their classes best becomes the score 0.5.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from stellate.llm.labelled import best_cut, labelled_texts
 from stellate.llm.tables import table
 from stellate.llm.text import NOT_ALNUM, Slice, distinct, slices, words
 
@@ -32,6 +35,8 @@ MAX_TRAIN = 30_000
 #: Features need this many standard deviations between toxic and other texts.
 SIGMA = 4.0
 PENALTY = 4.0
+#: Parts of the training texts that are scored by a model of the others, to find the cut.
+FOLDS = 3
 #: Pairs of terms for groups of people; either may stand for the other.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"), ("gay", "straight"),
@@ -76,7 +81,7 @@ def swap_pairs(rows: np.ndarray, features: np.ndarray, pairs: tuple = IDENTITY_T
     return rows[named], np.stack([removed, np.array([other[int(t)] for t in removed], np.int64)], axis=1).reshape(-1, 2)
 
 
-def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps: int = 300) -> Model:
+def weigh(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps: int = 300) -> Model:
     """Fit on distinct (row, word number) pairs and a 0/1 label per row; with one class only, score its share."""
     n, share = len(labels), (labels.sum() + 0.5) / (len(labels) + 1)
     base = float(np.log(share / (1 - share)))
@@ -92,7 +97,10 @@ def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps: int =
     rows, columns = rows[keep], np.searchsorted(chosen, features[keep])
     swaps = np.searchsorted(chosen, swaps)
     weights, speed = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
-    bound = 0.25 * (1 + np.bincount(rows, minlength=n).max()) + 4 * PENALTY * len(swap_rows) / n + 1.0 / n
+    # A bound of the loss's curvature for each weight: rare words then learn as fast as common ones.
+    width = 0.25 * (1 + np.bincount(rows, minlength=n)) / n
+    bound = np.r_[np.bincount(columns, width[rows], len(chosen)), width.sum()] + 1 / n
+    bound[:-1] += 4 * PENALTY / n * np.bincount(swaps.ravel(), minlength=len(chosen))
     for step in range(steps):
         ahead = weights + speed * (step / (step + 3))
         logit = np.bincount(rows, ahead[columns], n) + ahead[-1]
@@ -106,8 +114,31 @@ def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps: int =
     return Model(chosen, weights[:-1], float(weights[-1]))
 
 
+def logits(model: Model, rows: np.ndarray, features: np.ndarray, n: int) -> np.ndarray:
+    """Log odds of label 1 for n rows of distinct (row, word number) pairs."""
+    weight = np.zeros(1 << BITS, np.float32)
+    weight[model.features] = model.weights
+    return model.intercept + np.bincount(rows, weight[features], n)
+
+
+def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Model:
+    """Fit all rows, and put the cut that separates rows unseen by their model best at the score 0.5."""
+    model = weigh(rows, features, labels)
+    part = np.arange(len(labels)) % FOLDS
+    if not len(model.features) or any(len(np.unique(labels[part != i])) < 2 for i in range(FOLDS)):
+        return model
+    unseen = np.zeros(len(labels))
+    for i in range(FOLDS):
+        own = part == i
+        number = np.where(own, np.cumsum(own), np.cumsum(~own)) - 1
+        held = own[rows]
+        other = weigh(number[rows[~held]], features[~held], labels[~own])
+        unseen[own] = logits(other, number[rows[held]], features[held], own.sum())
+    return model._replace(intercept=model.intercept - best_cut(unseen, labels))
+
+
 def predict(model: Model, column: pa.Array) -> np.ndarray:
-    """Probability of label 1 for each text; null and empty texts get that of a text without words."""
+    """Score between 0 and 1 for each text, from 0.5 on for toxic ones; null and empty texts get that of a text without words."""
     weight = np.zeros(1 << BITS, np.float32)
     weight[model.features] = model.weights
     logit = np.full(len(column), model.intercept)
@@ -116,14 +147,11 @@ def predict(model: Model, column: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-logit))
 
 
-def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
-    """Fit the classifier on a frame of labelled texts. Rows without a label are left out."""
-    labelled = labelled.where(F.col(label).isNotNull()).select(
-        F.col(key).cast("string").alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    )
-    share = MAX_TRAIN / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * 0.98 * (1 << 20)))
+def fit_toxicity(labelled: DataFrame) -> Model:
+    """Fit the classifier on columns ``key``, ``text`` and ``label`` of at most ``MAX_TRAIN`` labelled texts.
+
+    Texts may be null or empty. Without any row, every text scores 0.5.
+    """
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +170,7 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
         model = fit(rows, features, sets["label"].to_numpy(float))
         return pd.DataFrame({"features": [model.features], "weights": [model.weights], "intercept": [model.intercept]})
 
-    sets = labelled.mapInArrow(to_sets, "key string, features array<int>, label int")
+    sets = labelled.select("key", "text", "label").mapInArrow(to_sets, "key string, features array<int>, label int")
     found = sets.groupBy().applyInPandas(to_model, "features array<long>, weights array<double>, intercept double").first()
     if found is None:
         return Model(np.empty(0, np.int64), np.empty(0), 0.0)
@@ -168,9 +196,9 @@ def held_out(key: str = "doc_id") -> F.Column:
 
 
 def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with a toxicity label, without the held-out rows."""
-    labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    """A bounded sample of texts with a toxicity label, without the held-out rows."""
+    labels = table(spark, folder, "labels").where(~held_out())
+    return labelled_texts(table(spark, folder, "documents"), labels, "toxic", MAX_TRAIN)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,36 @@ def test_main_text_keeps_labelled_wrappers_and_linked_headlines():
         assert main_text.main_text(page) == want
 
 
+@pytest.mark.parametrize("before, after", [
+    ("", '<div class="comments">' + "<p>Nice, really nice post, thanks." * 40 + "</div>"),
+    ("", '<div id="comments">' + "<article><p>Nice, really nice post, thanks.</article>" * 9 + "</div>"),
+    ("", '<ol class="comment-list">' + '<li><article class="comment"><p>Nice, really nice post.</article>' * 9 + "</ol>"),
+    ('<div class="cookie-notice">' + "<p>We use cookies, as all sites do; accept them." * 30 + "</div>", ""),
+])
+@pytest.mark.parametrize("article", [
+    "<article>{0}{1}</article>", "<main>{0}{1}</main>", "<div>{0}</div><div>{1}</div>", '<div class="post has-sidebar">{0}{1}</div>',
+    '<div class="sidebar layout"><main>{0}{1}</main></div>', '<div class="search layout"><article>{0}{1}</article></div>',
+])
+def test_main_text_is_the_article_however_long_the_furniture(before, after, article):
+    # Made-up pages; comments and notices hold more text than the article.
+    body = article.format("<h1>Title</h1><p>First, a long sentence; it goes on, and on.", "<p>Second, the last part of it.")
+    want = "Title First, a long sentence; it goes on, and on. Second, the last part of it."
+    assert main_text.main_text(f"<body>{before}{body}{after}</body>") == want
+
+
+def test_toxicity_cut_flags_rare_toxic_texts():
+    rng = np.random.default_rng(8)
+    plain, bad = [f"w{i}" for i in range(500)], [f"zzbad{i}" for i in range(10)]  # made-up words
+    toxic = rng.random(4000) < 0.05
+    texts = [" ".join([*rng.choice(plain, 60), *(rng.choice(bad, 2) if y else [])]) for y in toxic]
+    def sets(part):
+        rows, features = zip(*[(first + r, f) for first, _, r, f in toxicity.word_sets(pa.array(part))], strict=True)
+        return np.concatenate(rows), np.concatenate(features).astype(np.int64)
+    model = toxicity.fit(*sets(texts[:2000]), toxic[:2000].astype(float))
+    flagged = toxicity.predict(model, pa.array(texts[2000:])) >= 0.5
+    assert flagged[toxic[2000:]].mean() > 0.95 and flagged[~toxic[2000:]].mean() < 0.01
+
+
 def test_targets_and_splitting_tree():
     target = mixture.targets([100, 100, 10], [3, 1, 2], 1.5, 2)
     assert target.sum() == pytest.approx(315) and target[2] == 20 and target[0] == 200
