@@ -108,7 +108,10 @@ def count_failures(
     if latest_version(spark, f"{folder}/slices") is None:  # the state is keyed by slice, so their number stays as it was first
         append_version(spark, f"{folder}/slices", str(1 + stored.count() // TEXTS))
     slices = int(latest_version(spark, f"{folder}/slices"))
-    files = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", -(-len(stored.inputFiles()) // batches) or 1).parquet(path)
+    paths, (parent, _, name) = stored.inputFiles(), path.rstrip("/").rpartition("/")
+    if [p.rpartition("/")[2] for p in paths] == [name]:  # a stream takes a single file only by a pattern
+        path = f"{parent}/{{{name}}}"
+    files = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(1, -(-len(paths) // batches))).parquet(path)
     failed = F.concat(*[F.when(condition, letter).otherwise("") for letter, condition in filters.items()])
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = files.select(

@@ -9,6 +9,7 @@ import pytest
 
 from stellate.llm import filter_audit
 from stellate.llm.filter_audit import count_failures, order_report
+from ..conftest import data_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, slice long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -74,6 +75,14 @@ def test_smaller_ids_in_later_files_take_counts_back(spark, tmp_path, monkeypatc
         assert found == Counter((r[2], f) for r, f in zip(rows[:i], failures(rows[:i]), strict=True))
 
 
+def test_report_of_a_table_in_one_file(spark):
+    folder = data_dir("sf0.01")
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    found = filter_audit.document_filters(spark, folder).collect()
+    rows = [tuple(r) for r in documents.select("doc_id", "text", "lang").orderBy("doc_id").collect()]
+    assert {tuple(r) for r in found} == plain_report(rows, [tuple(r) for r in labels.select("doc_id", "quality", "toxic").collect()])
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents"))
     counted = count_failures(spark, str(tmp_path / "documents"), spark.createDataFrame([], LABELS))
