@@ -40,6 +40,11 @@ class RecallBuild:
     def as_of(self) -> Column:
         return timestamp(self.as_of_text)
 
+    @property
+    def run_day(self) -> str:
+        """The day of the run clock; the run's logs are stored under it."""
+        return self.as_of_text[:10]
+
     @cached_property
     def reject_base(self) -> int:
         return as_of_micros(self.spark, self.as_of_text)

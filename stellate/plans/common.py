@@ -64,7 +64,12 @@ def typed_nulls(**types: str) -> list[Column]:
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB SQL stating what job ``name`` returns, stored beside the plans as ``<name>.sql``."""
+    """The DuckDB SQL stating what job ``name`` returns, stored beside the plans as ``<name>.sql``.
+
+    ``@other`` in a statement stands for the statement of job ``other``.
+    """
+    import re
     from pathlib import Path
 
-    return (Path(__file__).parent / f"{name}.sql").read_text()
+    text = (Path(__file__).parent / f"{name}.sql").read_text()
+    return re.sub(r"@(\w+)", lambda found: reference_sql(found[1]), text)

@@ -131,6 +131,16 @@ def dealer_rejects(landed: DataFrame, hwm: str, batch_id: int, as_of: Column, id
     )
 
 
+def dealer_rejects_by_file(landed: DataFrame, hwm: str) -> DataFrame:
+    """Rows of each landed file that fail a rejecting rule, beside all rows of the file; rules never failed are left out."""
+    rules = [rule for rule in dealer_rules() if rule.severity == REJECT]
+    counts = files_after(landed, hwm).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.array(*[F.struct(F.lit(r.message).alias("rule"), F.count_if(r.failed).alias("rejects")) for r in rules]).alias("_rules"),
+    )
+    return counts.select("source_file", "landed_rows", F.inline("_rules")).filter("rejects > 0").select("source_file", "rule", "rejects", "landed_rows")
+
+
 def explode_validation_errors(landed: DataFrame) -> DataFrame:
     """One row per (landed row, message) over every landed row, for triage."""
     return explode_messages(landed, dealer_rules(), ["source_file", "dealer_id"])

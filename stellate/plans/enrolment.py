@@ -36,6 +36,7 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 REJECT_SOURCE_TABLE = "FACT_CAMPAIGN_VEHICLE"
+STATUS_UNKNOWN = "STATUS unknown"
 ENROLMENT_STATUSES = ["ELIGIBLE", "ENROLLED", "EXCLUDED"]
 # Columns owned by the completion sync: a reload never touches them on a completed enrolment.
 REPAIR_OWNED_COLUMNS = ["status", "appointment_key", "days_to_repair", "repair_completion_date"]
@@ -93,7 +94,7 @@ def enrol_eligible(fact: DataFrame, campaigns: DataFrame, golden: DataFrame, as_
 def enrolment_reject_log(rejected: DataFrame, batch_id: int, as_of: Column, id_base: int) -> DataFrame:
     """Reject-log rows for extract rows that could not load, with the row as payload."""
     rows = rejected.select(
-        F.concat(F.coalesce("vehicle_id", F.lit("<null>")), F.lit(": "), F.concat_ws("; ", "errors")).alias("reject_reason"),
+        F.concat(F.coalesce("vehicle_id", F.lit("<null>")), F.lit(": "), F.to_json("errors")).alias("reject_reason"),
         json_object(ENROLMENT_COLUMNS, [c.upper() for c in ENROLMENT_COLUMNS]).alias("raw_row_data"),
     )
     return assign_keys(rows, ["reject_reason", "raw_row_data"], "reject_id", id_base).select(
@@ -115,18 +116,33 @@ def enrolment_rules() -> list[Rule]:
     return [
         Rule("CAMPAIGN unknown", F.col("_campaign_known").isNull()),
         Rule("VEHICLE not golden", F.col("_vehicle_known").isNull()),
-        Rule("STATUS unknown", F.col("enrolment_status").isNotNull() & ~F.col("enrolment_status").isin(*ENROLMENT_STATUSES)),
+        Rule(STATUS_UNKNOWN, F.col("enrolment_status").isNotNull() & ~F.col("enrolment_status").isin(*ENROLMENT_STATUSES)),
         Rule("ENROLMENT_DATE invalid", ~is_iso_date("enrolment_date")),
         Rule("EXTRACT_DATE invalid", ~is_iso_date("extract_date")),
     ]
 
 
-def quarantine_enrolment_rows(extract: DataFrame, campaigns: DataFrame, golden: DataFrame) -> DataFrame:
-    """Every extract row that cannot load, repeats included, with its messages."""
+def checked_rows(extract: DataFrame, campaigns: DataFrame, golden: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Extract rows with the messages of the rules that they fail."""
     known_c = campaigns.select("campaign_id").distinct().withColumn("_campaign_known", F.lit(True))
     known_v = golden.select("vehicle_id").distinct().withColumn("_vehicle_known", F.lit(True))
-    rows = extract.join(known_c, "campaign_id", "left").join(known_v, "vehicle_id", "left")
-    checked = validate(rows, enrolment_rules())
+    return validate(extract.join(known_c, "campaign_id", "left").join(known_v, "vehicle_id", "left"), rules)
+
+
+def refused_rows(extract: DataFrame, campaigns: DataFrame, golden: DataFrame, hwm: str) -> DataFrame:
+    """Every extract row that a load after the mark refuses, with its messages.
+
+    Rows without a valid extract date can't be dated against the mark, so they are read
+    and refused. An unknown status loads as it is.
+    """
+    unread = extract.filter(F.coalesce(iso_date("extract_date") > F.lit(hwm).cast("date"), F.lit(True)))
+    rules = [rule for rule in enrolment_rules() if rule.message != STATUS_UNKNOWN]
+    return checked_rows(unread, campaigns, golden, rules).filter("rejected").select(*ENROLMENT_COLUMNS, "errors")
+
+
+def quarantine_enrolment_rows(extract: DataFrame, campaigns: DataFrame, golden: DataFrame) -> DataFrame:
+    """Every extract row that fails a rule, repeats included, with its messages."""
+    checked = checked_rows(extract, campaigns, golden, enrolment_rules())
     return checked.filter(F.size("errors") > 0).select(
         "vehicle_id", "campaign_id", "enrolment_status", "enrolment_date", "extract_date", "errors"
     )

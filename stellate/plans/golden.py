@@ -94,6 +94,21 @@ def golden_all_history(master: DataFrame, ownership: DataFrame, as_of: Column) -
     )
 
 
+def golden_history(versions: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Build version and owner of each vehicle in every period that both cover.
+
+    One row per version and ownership interval of the same vehicle that share a day.
+    Periods include their start and not their end; an open one has no end. Empty periods
+    match nothing.
+    """
+    both = versions.join(ownership.drop("_source_system"), "vehicle_id")
+    start, end = F.greatest("effective_from", "ownership_start_date"), F.least("effective_to", "ownership_end_date")
+    return both.filter(end.isNull() | (start < end)).select(
+        "vehicle_id", "vehicle_key", "ownership_key", "make", "model", "model_year", "engine_type", "recall_eligible_flag",
+        "current_owner_customer_key", "owner_type", start.alias("valid_from"), end.alias("valid_to"), end.isNull().alias("is_current"),
+    )
+
+
 def vehicle_key_lookup(golden: DataFrame) -> DataFrame:
     """One golden key per vehicle id: the greatest, when a vehicle has several."""
     return golden.groupBy("vehicle_id").agg(F.max("vehicle_golden_key").alias("vehicle_golden_key"))

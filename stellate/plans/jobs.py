@@ -17,7 +17,7 @@ from . import audit, dealers, enrolment, golden, lineage, reports, repairs, vehi
 from .build import RecallBuild
 from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK, RecallTables
 from .date_dim import date_dimension as build_date_dimension
-from .runs import WarehouseStore, audited_repair_load, recall_warehouse_refresh, run_repair_load
+from .runs import WarehouseStore, audited_repair_load, recall_warehouse_refresh, run_dealer_load, run_repair_load
 
 
 # vehicles ------------------------------------------------------------------
@@ -44,6 +44,13 @@ def golden_key_registry_job(spark: SparkSession, root: str) -> DataFrame:
     return golden.golden_key_registry(RecallBuild(spark, root).golden)
 
 
+def golden_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which build version and which owner each vehicle had in every period."""
+    t = RecallTables(warehouse_session(spark), root)
+    merged = vehicles.merge_ownership(t.vehicle_ownership, t.ownership_extract, OWNERSHIP_MARK)
+    return golden.golden_history(vehicles.vehicle_master_history(t.vehicle_master), merged)
+
+
 def merge_ownership_job(spark: SparkSession, root: str) -> DataFrame:
     """The ownership history after applying the extract."""
     t = RecallTables(warehouse_session(spark), root)
@@ -100,6 +107,11 @@ def dealer_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return dealers.dealer_rejects(b.tables.dealer_landing, DEALER_MARK, b.batch_id, b.as_of, b.reject_base)
 
 
+def dealer_rejects_by_file_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per landed dealer file and rule."""
+    return dealers.dealer_rejects_by_file(RecallTables(warehouse_session(spark), root).dealer_landing, DEALER_MARK)
+
+
 def explode_validation_errors_job(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed dealer row and validation message."""
     return dealers.explode_validation_errors(RecallTables(warehouse_session(spark), root).dealer_landing)
@@ -238,7 +250,7 @@ def upsert_repairs_windowed_job(spark: SparkSession, root: str) -> DataFrame:
     repairs.upsert_repair_partitions(spark, path, first)
     second, _ = b.repair_batch(split)
     refused = repairs.upsert_repair_partitions(spark, path, second, window=("2026-06-30", 60))
-    store.reject(repairs.refused_reject_log(refused, b.batch_id, b.as_of, b.reject_base), repairs.REJECT_SOURCE_TABLE, b.batch_id)
+    store.reject(repairs.refused_reject_log(refused, b.batch_id, b.as_of, b.reject_base), repairs.REJECT_SOURCE_TABLE, b.batch_id, b.run_day)
     fact = spark.read.parquet(path)
     return fact.select("repair_order_key", "repair_status", "repair_start_date", "repair_end_date", "qc_pass_flag", "source_modified_at")
 
@@ -301,6 +313,17 @@ def lineage_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 # reports -------------------------------------------------------------------
 
+def open_recalls_by_vehicle_job(spark: SparkSession, root: str) -> DataFrame:
+    """The active campaigns whose remedy each golden vehicle still needs."""
+    b = RecallBuild(spark, root)
+    return reports.open_recalls_by_vehicle(b.synced_enrolments, b.tables.recall_campaign, b.golden)
+
+
+def quarterly_completion_report_job(spark: SparkSession, root: str, as_of_date: str = "2026-06-30") -> DataFrame:
+    """Recall progress per campaign and fiscal quarter."""
+    return reports.quarterly_completion_report(RecallBuild(spark, root).synced_enrolments, as_of_date)
+
+
 def dealer_repair_throughput_job(spark: SparkSession, root: str) -> DataFrame:
     """Per dealer version: repairs, completions, QC pass rate, mean days taken and parts spend."""
     b = RecallBuild(spark, root)
@@ -340,7 +363,7 @@ def approx_repair_days_quantiles_job(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_top_dealers_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k busiest dealers of the change feed with their change counts."""
+    """The k busiest dealers of the change feed and every other with over 1% of it, with their change counts."""
     return reports.top_dealers(RecallTables(warehouse_session(spark), root).repair_order_changes, k)
 
 
@@ -403,6 +426,42 @@ def recall_warehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return snap.select("campaign_key", "vehicle_golden_key", "vehicle_id", "enrolment_status", "dealer_key", "root_dealer_id")
 
 
+def replay_repair_rejects_job(spark: SparkSession, root: str, cut: str = "2024-12-31") -> DataFrame:
+    """A repair load that knows only dealers from files dated up to ``cut``, then a replay once the later files are in.
+
+    ``replayed`` tells which orders came in from the reject log.
+    """
+    from .reprocess import replay_repair_rejects, replayed_orders
+
+    b = RecallBuild(spark, root)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    b.dealer_dim = run_dealer_load(store, b, until=cut)
+    run_repair_load(store, b)
+    dim = run_dealer_load(store, b)
+    fact = replay_repair_rejects(store, b)
+    replayed = replayed_orders(store, b.repair_registry).withColumn("_replayed", F.lit(True))
+    return fact.join(dim.select("dealer_key", "dealer_id"), "dealer_key", "left").join(replayed, "repair_order_key", "left").select(
+        "repair_order_key", "dealer_id", "campaign_key", "vehicle_golden_key", "repair_status", "repair_start_date", "repair_end_date",
+        "qc_pass_flag", "parts_cost", "source_modified_at", F.coalesce("_replayed", F.lit(False)).alias("replayed"),
+    )
+
+
+def refresh_reject_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row that one full warehouse run refused, with its reason and raw content."""
+    b = RecallBuild(spark, root)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    recall_warehouse_refresh(store, b)
+    return store.rejects().select("reject_id", "batch_id", "source_system", "source_table", "reject_reason", "raw_row_data", "rejected_at")
+
+
+def refresh_batch_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each step of one full warehouse run read, stored, replaced and refused."""
+    b = RecallBuild(spark, root)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    recall_warehouse_refresh(store, b)
+    return store.batch_log().select(*[f.name for f in audit.BATCH_LOG_SCHEMA.fields if f.name != "source_system"])
+
+
 def reprocess_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """The reject log after flagging rejects whose payload passes today's checks."""
     from .reprocess import reprocess_rejects

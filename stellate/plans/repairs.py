@@ -149,6 +149,26 @@ def changes_without_id(changes: DataFrame, hwm: str) -> DataFrame:
     return validate(rows, repair_rules()).select(*REPAIR_CHANGE_COLUMNS, "modified_at", "errors")
 
 
+def unread_by(modified: Column, hwm: str) -> Column:
+    """Whether a change counts as read after the mark: all but those validly dated on or before it."""
+    return F.coalesce(modified > timestamp(hwm), F.lit(True))
+
+
+def refused_changes(changes: DataFrame, unloaded: DataFrame, hwm: str) -> DataFrame:
+    """Every change after the mark that a load refuses, once, with its messages.
+
+    These are all changes that fail a row check, superseded and undated ones too, and
+    of ``unloaded``, the newest changes that didn't load, those that only name a
+    campaign, dealer or vehicle the warehouse doesn't know.
+    """
+    read = with_change_times(changes.select(*REPAIR_CHANGE_COLUMNS)).filter(unread_by(F.col("modified_at"), hwm))
+    broken = validate(read, repair_rules()).filter("rejected")
+    row_messages = F.array(*[F.lit(rule.message) for rule in repair_rules()])
+    unknown = unloaded.filter(~F.arrays_overlap("errors", row_messages))
+    columns = [*REPAIR_CHANGE_COLUMNS, "errors"]
+    return broken.select(*columns).unionByName(unknown.select(*columns))
+
+
 def resolve_repairs(
     latest: DataFrame,
     registry: DataFrame,
@@ -227,11 +247,10 @@ def windowed_repair_load(
     return load_repair_orders(target, allowed), refused
 
 
-def repair_reject_log(rejected: DataFrame, batch_id: int, as_of: Column, id_base: int, reason: Column | None = None) -> DataFrame:
-    """Reject-log rows for repair orders that could not load, with the change as payload."""
-    why = reason if reason is not None else F.concat_ws("; ", "errors")
+def repair_reject_log(rejected: DataFrame, batch_id: int, as_of: Column, id_base: int) -> DataFrame:
+    """Reject-log rows for changes that could not load, with the change as payload and its messages as JSON."""
     rows = rejected.select(
-        F.concat(F.coalesce("repair_order_id", F.lit("<null>")), F.lit(": "), why).alias("reject_reason"),
+        F.concat(F.coalesce("repair_order_id", F.lit("<null>")), F.lit(": "), F.to_json("errors")).alias("reject_reason"),
         json_object(REPAIR_CHANGE_COLUMNS, [c.upper() for c in REPAIR_CHANGE_COLUMNS]).alias("raw_row_data"),
     )
     numbered = assign_keys(rows, ["reject_reason", "raw_row_data"], "reject_id", id_base)

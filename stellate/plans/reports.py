@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.hierarchy import roll_up
+from .enrolment import active_campaigns
 
 # Sketch size of the distinct-vehicle estimate: 2^16 registers give about
 # 0.4% relative error, and small groups stay exact in the sketch's list mode.
@@ -36,15 +37,16 @@ def approx_repair_days_quantiles(repair_fact: DataFrame) -> DataFrame:
     )
 
 
-def top_dealers(changes: DataFrame, k: int) -> DataFrame:
-    """The ``k`` busiest dealers of the change feed with their change counts.
+def top_dealers(changes: DataFrame, k: int, share: float = 0.01) -> DataFrame:
+    """The ``k`` busiest dealers of the change feed, and every other one with more than ``share`` of all rows.
 
     Counts are combined map-side before the shuffle (one partial count per
     dealer and task), so a dealer carrying a large share of the feed costs
     no more than any other; the top ``k`` are then taken without a global sort.
     """
     counts = changes.filter(F.col("dealer_id").isNotNull()).groupBy("dealer_id").agg(F.count(F.lit(1)).alias("approx_changes"))
-    return counts.orderBy(F.col("approx_changes").desc(), F.col("dealer_id")).limit(k)
+    busiest = counts.orderBy(F.col("approx_changes").desc(), F.col("dealer_id")).limit(k)
+    return busiest.union(counts.filter(F.col("approx_changes") > share * changes.count())).distinct()
 
 
 def dealer_repair_throughput(repair_fact: DataFrame, dealer_dim: DataFrame) -> DataFrame:
@@ -122,3 +124,56 @@ def dealer_network_rollup(repair_fact: DataFrame, dealer_dim: DataFrame, closure
     return roll_up(closure, own, "dealer_id", "completed").select(
         "dealer_id", F.col("completed").alias("own_completed"), F.col("network_completed").cast("bigint")
     )
+
+
+def open_recalls_by_vehicle(enrolments: DataFrame, campaigns: DataFrame, golden: DataFrame) -> DataFrame:
+    """For every golden vehicle the active campaigns whose remedy it still needs, and its oldest enrolment in them.
+
+    A vehicle may have several golden keys, and so several enrolments in a campaign; one
+    that is completed or excluded closes the campaign for the vehicle.
+    """
+    keys = golden.select("vehicle_id", "vehicle_golden_key").distinct()
+    active = active_campaigns(campaigns).select("campaign_key", "campaign_id").distinct()
+    closed = F.coalesce(F.col("status").isin("COMPLETED", "EXCLUDED"), F.lit(False))
+    still_open = (
+        enrolments.select("campaign_key", "vehicle_golden_key", "status", "enrolment_date")
+        .join(active, "campaign_key")
+        .join(keys, "vehicle_golden_key")
+        .groupBy("vehicle_id", "campaign_id")
+        .agg(F.min("enrolment_date").alias("first_day"), F.max(closed).alias("closed"))
+        .filter(~F.col("closed"))
+        .groupBy("vehicle_id")
+        .agg(F.array_sort(F.collect_list("campaign_id")).alias("open_campaigns"), F.min("first_day").alias("oldest_enrolment"))
+    )
+    return keys.select("vehicle_id").distinct().join(still_open, "vehicle_id", "left").select(
+        "vehicle_id", F.coalesce("open_campaigns", F.array().cast("array<string>")).alias("open_campaigns"), "oldest_enrolment"
+    )
+
+
+def quarterly_completion_report(enrolments: DataFrame, as_of_date: str, fiscal_start_month: int = 4) -> DataFrame:
+    """Vehicles enrolled and remedied per campaign up to the end of each fiscal quarter, quiet quarters included.
+
+    Excluded enrolments and dates after ``as_of_date`` don't count. Enrolments are first
+    counted by campaign and quarter; only these few rows are then added up along each
+    campaign's quarters, of which there are as many as its years times four.
+    """
+    end = F.lit(as_of_date).cast("date")
+    # Quarters are numbered through all fiscal years, which are named for the year they end in.
+    number = lambda day: F.floor((12 * F.year(day) + F.month(day) - 1 + (13 - fiscal_start_month) % 12) / 3).cast("long")
+    counted = enrolments.filter(~F.coalesce(F.col("status") == "EXCLUDED", F.lit(False)))
+    dates = F.array(
+        F.struct(F.col("enrolment_date").alias("day"), F.lit(1).alias("enrolled"), F.lit(0).alias("completed")),
+        F.struct(F.when(F.col("status") == "COMPLETED", F.col("repair_completion_date")).alias("day"), F.lit(0).alias("enrolled"), F.lit(1).alias("completed")),
+    )
+    events = counted.select("campaign_key", F.inline(dates)).filter(F.col("day") <= end)
+    quarters = events.groupBy("campaign_key", number(F.col("day")).alias("quarter")).agg(F.sum("enrolled").alias("enrolled"), F.sum("completed").alias("completed"))
+    every = quarters.groupBy("campaign_key").agg(F.min("quarter").alias("first")).select(
+        "campaign_key", F.explode(F.sequence("first", number(end))).alias("quarter")
+    )
+    so_far = Window.partitionBy("campaign_key").orderBy("quarter")
+    total = lambda column: F.sum(F.coalesce(column, F.lit(0))).over(so_far)
+    report = every.join(quarters, ["campaign_key", "quarter"], "left").select(
+        "campaign_key", F.floor(F.col("quarter") / 4).cast("long").alias("fiscal_year"), (F.col("quarter") % 4 + 1).alias("fiscal_quarter"),
+        total("enrolled").alias("enrolled_to_date"), F.coalesce("completed", F.lit(0)).cast("long").alias("completed_in_quarter"), total("completed").alias("completed_to_date"),
+    )
+    return report.withColumn("completion_rate", F.when(F.col("enrolled_to_date") > 0, F.col("completed_to_date") / F.col("enrolled_to_date")))

@@ -26,6 +26,11 @@ MASTER_HISTORY_COLUMNS = [
 ]
 
 
+def ownership_rows(extract: DataFrame, hwm: str) -> DataFrame:
+    """Extract rows with a vehicle id that start after the mark."""
+    return extract.filter(F.col("vehicle_id").isNotNull() & (F.col("ownership_start_date") > F.lit(hwm).cast("date")))
+
+
 def ownership_batch(extract: DataFrame, hwm: str) -> DataFrame:
     """The extract rows a merge applies: one per (vehicle, start) after the mark.
 
@@ -33,9 +38,8 @@ def ownership_batch(extract: DataFrame, hwm: str) -> DataFrame:
     (vehicle, start) repeats, the open interval wins, then the latest end,
     then the greatest customer (NULL last), then the other columns.
     """
-    rows = extract.filter(F.col("vehicle_id").isNotNull() & (F.col("ownership_start_date") > F.lit(hwm).cast("date")))
     best = latest_by(
-        rows,
+        ownership_rows(extract, hwm),
         ["vehicle_id", "ownership_start_date"],
         [F.col("ownership_end_date").isNull(), "ownership_end_date", "customer_key"],
     )

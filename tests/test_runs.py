@@ -53,9 +53,8 @@ def test_refresh_resumes_to_the_same_tables(spark):
     assert {"STG_DEALER_MASTER", "FACT_CAMPAIGN_VEHICLE", "FACT_RECALL_REPAIR_ORDERS"} <= {t for t, _ in rej(clean)}
     for log in (clean.rejects(), resumed.rejects()):
         assert log.select("reject_id").distinct().count() == log.count()
-    no_id = build.tables.repair_order_changes.where("repair_order_id is null and last_modified_date like '____-__-__T%'")
-    assert clean.rejects().where("reject_reason like '<null>: REPAIR_ORDER_ID missing%'").count() == no_id.where(
-        "last_modified_date > '2024-01-01T00:00:00'").count() > 0
+    no_id = build.tables.repair_order_changes.where("repair_order_id is null and not coalesce(last_modified_date <= '2024-01-01T00:00:00', false)")
+    assert clean.rejects().where("reject_reason like '<null>: %REPAIR_ORDER_ID missing%'").count() == no_id.count() > 0
     assert resumed.batch_log().count() == len(REFRESH_STEPS)
     for feed in ["dealer", "ownership", "enrolment", "repair"]:
         assert resumed.mark(feed) == clean.mark(feed)
@@ -125,21 +124,23 @@ def test_failed_repair_load_is_logged_and_raised(spark):
 
 
 def test_retention_rewrites_only_expired_days(spark):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from stellate.plans.audit import expire_partitions
-    from stellate.sources.tables import read_partitioned
-
-    root = new_table_path(spark, "reject_log")
-    days = [dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 6, 1)]
-    log = spark.createDataFrame([(i, d) for i, d in enumerate(days * 3)], "reject_id long, reject_day date")
-    log.write.partitionBy("reject_day").parquet(root)
-    expired = expire_partitions(spark, root, "reject_day", "2026-06-30", 180)
-    assert sorted(expired) == [dt.date(2025, 12, 1), dt.date(2026, 1, 1)]
-    kept = read_partitioned(spark, root)
-    assert sorted({r["reject_day"] for r in kept.collect()}) == [dt.date(2026, 1, 2), dt.date(2026, 6, 1)]
-    assert kept.count() == 6
-    assert expire_partitions(spark, root, "reject_day", "2026-06-30", 180) == []
-    assert kept.filter(F.col("reject_day") <= F.lit("2026-01-01")).count() == 0
+    from pathlib import Path
+
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    for batch, day in enumerate(["2025-12-01", "2026-01-01", "2026-01-02", "2026-06-01"]):
+        for table in ("A", "B"):
+            store.reject(spark.range(3).withColumnRenamed("id", "reject_id"), table, batch, day)
+    files = lambda day: {p: p.stat().st_mtime_ns for p in Path(store.root.removeprefix("file:")).glob(f"reject_log/reject_day={day}/**/*.parquet")}
+    kept = files("2026-01-02") | files("2026-06-01")
+    assert store.expire("reject_log", "reject_day", "2026-06-30", 180) == 12
+    assert sorted({str(r["reject_day"]) for r in store.rejects().collect()}) == ["2026-01-02", "2026-06-01"]
+    assert store.rejects().count() == 12 and files("2026-01-02") | files("2026-06-01") == kept
+    assert store.expire("reject_log", "reject_day", "2026-06-30", 180) == 0
+    assert store.expire("batch_log", "run_date", "2026-06-30", 365) == 0
+
+
+def test_a_batch_keeps_its_day_when_it_is_run_again(spark):
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    assert store.reject(spark.range(3).withColumnRenamed("id", "reject_id"), "A", 5, "2026-06-30") == 3
+    assert store.reject(spark.range(2).withColumnRenamed("id", "reject_id"), "A", 5, "2026-07-01") == 2
+    assert {(str(r["reject_day"]), r["batch_id"]) for r in store.rejects().collect()} == {("2026-06-30", 5)} and store.rejects().count() == 2
