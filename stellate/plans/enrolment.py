@@ -188,12 +188,13 @@ def enrolment_batch(extract: DataFrame, campaigns: DataFrame, owners: DataFrame,
     return batch, rejected
 
 
-def load_enrolments(target: DataFrame, batch: DataFrame, as_of: Column) -> DataFrame:
+def load_enrolments(target: DataFrame, batch: DataFrame, as_of: Column, last_key: int = 0) -> DataFrame:
     """Upsert resolved enrolments on (campaign, vehicle).
 
     Stored rows keep their key; new ones are numbered after the maximum in
     (campaign, vehicle) order. A stored COMPLETED enrolment keeps its status
-    and repair columns, which belong to the completion sync.
+    and repair columns, which belong to the completion sync. ``target`` may hold
+    the batch's pairs only; ``last_key`` is then the greatest stored key.
     """
     stored = target.select(*FACT_COLUMNS)
     incoming = batch.withColumn("_last_modified_at", as_of).select(*FACT_COLUMNS)
@@ -207,7 +208,7 @@ def load_enrolments(target: DataFrame, batch: DataFrame, as_of: Column) -> DataF
     merged = upsert(stored, incoming, keys, preserve=["campaign_vehicle_key"])
     fresh = assign_keys(
         merged.filter(F.col("campaign_vehicle_key").isNull()).drop("campaign_vehicle_key"), keys, "campaign_vehicle_key",
-        max_key(stored, "campaign_vehicle_key"),
+        max_key(stored, "campaign_vehicle_key", last_key),
     )
     return merged.filter(F.col("campaign_vehicle_key").isNotNull()).unionByName(fresh.select(*FACT_COLUMNS))
 

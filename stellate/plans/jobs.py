@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ..session import new_table_path, warehouse_session
 from ..sources.tables import publish
-from . import audit, dealers, enrolment, golden, lineage, reports, repairs, vehicles
+from . import audit, dealers, declared, enrolment, golden, lineage, reports, repairs, vehicles
 from .build import RecallBuild
 from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK, RecallTables
 from .date_dim import date_dimension as build_date_dimension
+from .increments import incremental_recall_run
 from .runs import WarehouseStore, audited_repair_load, recall_warehouse_refresh, run_dealer_load, run_repair_load
 
 
@@ -446,6 +447,29 @@ def replay_repair_rejects_job(spark: SparkSession, root: str, cut: str = "2024-1
     )
 
 
+def incremental_recall_refresh_job(spark: SparkSession, root: str, cut: str = "2026-05-02") -> DataFrame:
+    """Enrolments after two runs: one over the feeds up to ``cut``, one over the rest that may change recent rows only."""
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    first = RecallBuild(spark, root)
+    incremental_recall_run(store, first, merge_owners=False, only_recent=False, until=cut)
+    second = RecallBuild(spark, root, batch_id=first.batch_id + 1)
+    second.dealer_dim, second.repair_registry = first.dealer_dim, first.repair_registry
+    return incremental_recall_run(store, second).select(
+        "campaign_key", "vehicle_golden_key", "customer_key", "enrolment_date", "status", "appointment_key", "days_to_repair", "repair_completion_date"
+    )
+
+
+def table_contract_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the built warehouse tables that break their declared columns, counted by table, column and rule."""
+    b = RecallBuild(spark, root)
+    merged = vehicles.merge_ownership(b.tables.vehicle_ownership, b.tables.ownership_extract, OWNERSHIP_MARK)
+    tables = {
+        "STG_DEALER_MASTER": b.staging, "DIM_DEALER": b.dealer_dim, "DIM_VEHICLE_MASTER": b.tables.vehicle_master,
+        "DIM_VEHICLE_OWNERSHIP": merged, "FACT_CAMPAIGN_VEHICLE": b.enrolment_fact, "FACT_RECALL_REPAIR_ORDERS": b.repair_fact,
+    }
+    return declared.table_contract_violations(tables, new_table_path(spark, "contract_violations"))
+
+
 def refresh_reject_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Every source row that one full warehouse run refused, with its reason and raw content."""
     b = RecallBuild(spark, root)

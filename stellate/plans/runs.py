@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import file_name_date, iso_date
-from ..operators.contracts import Column as Declared
-from ..operators.contracts import conform
+from ..operators.contracts import MISSING, breaches, require_columns
 from ..operators.keys import max_key
 from ..operators.quality import require_empty
 from ..sources.landing import files_after
 from ..sources.tables import append_version, exists, latest_version, publish, read_published, touch, write_slot
-from . import audit, dealers, enrolment, golden, lineage, repairs, vehicles
+from . import audit, dealers, declared, enrolment, golden, lineage, repairs, vehicles
 from .build import RecallBuild
 from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK
 
@@ -53,29 +52,33 @@ class WarehouseStore:
         "enrolments": (["enrolment_month"], ["campaign_key", "vehicle_golden_key"]),
     }
 
-    # Columns each published table must fill (NOT NULL in its contract).
-    REQUIRED = {
-        "dealer_staging": ["stg_id", "dealer_id", "load_date"],
-        "dealer_dim": ["dealer_key", "dealer_id", "effective_from"],
-        "vehicle_ownership": ["ownership_key", "vehicle_id", "ownership_start_date"],
-        "repair_fact": ["repair_order_key", "campaign_key", "dealer_key", "vehicle_golden_key", "repair_start_date"],
-        "enrolments": ["campaign_vehicle_key", "campaign_key", "vehicle_golden_key", "enrolment_date"],
+    # The declaration that each published table must keep.
+    DECLARED = {
+        "dealer_staging": "STG_DEALER_MASTER",
+        "dealer_dim": "DIM_DEALER",
+        "vehicle_ownership": "DIM_VEHICLE_OWNERSHIP",
+        "repair_fact": "FACT_RECALL_REPAIR_ORDERS",
+        "enrolments": "FACT_CAMPAIGN_VEHICLE",
     }
 
     def publish(self, name: str, df: DataFrame) -> None:
-        """Check the table's required columns, then publish it, partitioned and clustered as its layout says."""
-        required = set(self.REQUIRED.get(name, []))
+        """Check the table's declared columns, then publish it, partitioned and clustered as its layout says.
+
+        A missing column, another type or an empty required column keeps readers on the
+        old state. Long texts don't: ``declared.table_contract_violations`` reports them.
+        """
+        contract = declared.TABLES.get(self.DECLARED.get(name))
 
         def check(written: DataFrame) -> None:
-            contract = [Declared(f.name, f.dataType.simpleString(), not_null=f.name in required) for f in written.schema.fields]
-            require_empty(conform(written, contract)[1], f"{name}: a required column is NULL")
+            require_columns(written, contract, name)
+            require_empty(breaches(written, [c for c in contract if c.not_null], name).filter(F.col("rule") == MISSING), f"{name}: a required column is NULL")
 
         parts, sort = self.LAYOUT.get(name, ([], []))
         if name == "repair_fact":
             df = df.withColumn("start_month", repairs.start_month())
         if name == "enrolments":
             df = df.withColumn("enrolment_month", F.coalesce(F.date_format("enrolment_date", "yyyy-MM"), F.lit("none")))
-        publish(df, f"{self.root}/{name}", partition_by=parts, sort_within=sort, check=check if required else None)
+        publish(df, f"{self.root}/{name}", partition_by=parts, sort_within=sort, check=check if contract else None)
 
     def read(self, name: str) -> DataFrame | None:
         df = read_published(self.spark, f"{self.root}/{name}")
@@ -111,6 +114,13 @@ class WarehouseStore:
         """Quarantine the rows that a batch refused for one table; a rerun replaces them. Returns their number."""
         return self._slot("reject_log", df, "reject_day", day, {"source_table": source_table, "batch_id": batch_id})
 
+    def rejected(self, source_table: str, batch_id: int) -> int | None:
+        """How many rows a batch has quarantined for a table, or None if it hasn't finished doing so."""
+        folder = f"{self.root}/_first/{batch_id}/day"
+        day = latest_version(self.spark, folder)
+        slot = f"{self.root}/reject_log/reject_day={day}/source_table={source_table}/batch_id={batch_id}"
+        return self.spark.read.parquet(slot).count() if day and exists(self.spark, f"{slot}/_SUCCESS") else None
+
     def rejects(self) -> DataFrame | None:
         """The reject log, with the flag and time of rejects that were loaded later (see ``mark_reprocessed``)."""
         log = self._log("reject_log")
@@ -274,32 +284,23 @@ REFRESH_STEPS = [
 ]
 
 
-def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrupt: Interrupt = _never) -> DataFrame:
-    """One full warehouse run from landed inputs to the lineage snapshot, resumable.
-
-    Steps run in dependency order; each publishes its table(s), appends its
-    rejects, advances its mark, and is then recorded as done for the batch.
-    A restarted run skips the steps already done and reads their published
-    tables, so it ends with the same tables and logs as an uninterrupted run.
-    At the end, days of the logs that are past their retention are emptied. Returns the published lineage snapshot.
+def logged_steps(store: WarehouseStore, build: RecallBuild, run: str, interrupt: Interrupt) -> Callable[[str, Callable[[], dict[str, int]]], None]:
+    """A function that runs the steps of ``run`` by name and body, each once a batch.
 
-    A step's batch-log row says RUNNING, then SUCCESS or FAILED. Steps that
-    read a feed log how many of its rows they read, stored and refused; the
-    rest was superseded by other rows. Rows stored and refused are counted in
-    the files written, and never twice, as counters inside a job would if a
-    task were run again.
+    A step's batch-log row says RUNNING, then SUCCESS with the counts that its body
+    returns, or FAILED with the error.
     """
-    spark, t, bid, as_of, day = build.spark, build.tables, build.batch_id, build.as_of, build.run_day
-    run_date = spark.range(1).select(F.to_date(as_of)).first()[0]
+    bid, day = build.batch_id, build.run_day
+    run_date = build.spark.range(1).select(F.to_date(build.as_of)).first()[0]
 
     def step(name: str, body: Callable[[], dict[str, int]]) -> None:
         if store.done(bid, name):
             return
-        common = dict(batch_id=bid, batch_name=name, source_system="recall_warehouse_refresh",
+        common = dict(batch_id=bid, batch_name=name, source_system=run,
                       start_time=datetime.now(timezone.utc), run_date=run_date)
 
         def log(**values) -> None:
-            store.log(audit.batch_log_row(spark, **common, **values), name, bid, day)
+            store.log(audit.batch_log_row(build.spark, **common, **values), name, bid, day)
 
         log(status="RUNNING")
         try:
@@ -314,6 +315,27 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
         store.mark_done(bid, name)
         interrupt(name)
 
+    return step
+
+
+def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrupt: Interrupt = _never) -> DataFrame:
+    """One full warehouse run from landed inputs to the lineage snapshot, resumable.
+
+    Steps run in dependency order; each publishes its table(s), appends its
+    rejects, advances its mark, and is then recorded as done for the batch.
+    A restarted run skips the steps already done and reads their published
+    tables, so it ends with the same tables and logs as an uninterrupted run.
+    At the end, days of the logs that are past their retention are emptied. Returns the published lineage snapshot.
+
+    A step's batch-log row says RUNNING, then SUCCESS or FAILED. Steps that
+    read a feed log how many of its rows they read, stored and refused; the
+    rest was superseded by other rows. Rows stored and refused are counted in
+    the files written, and never twice, as counters inside a job would if a
+    task were run again.
+    """
+    spark, t, bid, as_of, day = build.spark, build.tables, build.batch_id, build.as_of, build.run_day
+    step = logged_steps(store, build, "recall_warehouse_refresh", interrupt)
+
     def publish(name: str, df: DataFrame) -> dict[str, int]:
         store.publish(name, df)
         return {"rows_loaded": store.read(name).count()}

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.history import close_intervals, collapse_versions
 from ..operators.keys import assign_keys, max_key
@@ -21,6 +22,30 @@ OWNERSHIP_COLUMNS = [
 TRACKED_MASTER_COLUMNS = [
     "make", "model", "model_year", "engine_type", "transmission_type", "build_date", "recall_eligible_flag",
 ]
+OWNERSHIP_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.LongType() if c in ("ownership_key", "current_owner_customer_key") else T.DateType() if c.endswith("_date")
+                      else T.BooleanType() if c == "is_current_owner" else T.StringType())
+        for c in OWNERSHIP_COLUMNS
+    ]
+)
+MASTER_SCHEMA = T.StructType(
+    [
+        T.StructField("vehicle_key", T.LongType()),
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("make", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("model_year", T.LongType()),
+        T.StructField("engine_type", T.StringType()),
+        T.StructField("transmission_type", T.StringType()),
+        T.StructField("build_date", T.DateType()),
+        T.StructField("recall_eligible_flag", T.BooleanType()),
+        T.StructField("effective_from", T.DateType()),
+        T.StructField("effective_to", T.DateType()),
+        T.StructField("is_current", T.BooleanType()),
+        T.StructField("_source_system", T.StringType()),
+    ]
+)
 MASTER_HISTORY_COLUMNS = [
     "vehicle_key", "vehicle_id", *TRACKED_MASTER_COLUMNS, "effective_from", "effective_to", "is_current",
 ]
@@ -63,12 +88,19 @@ def merge_ownership(target: DataFrame, extract: DataFrame, hwm: str, check: bool
     the current flag becomes "no end date". Replaying the batch changes nothing.
     With ``check``, fails if a vehicle would have two current owners.
     """
-    stored = target.select(*OWNERSHIP_COLUMNS)
-    batch = ownership_batch(extract, hwm)
+    return merge_batch(target.select(*OWNERSHIP_COLUMNS), ownership_batch(extract, hwm), check=check)
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame, last_key: int = 0, check: bool = True) -> DataFrame:
+    """Merge one interval per (vehicle, start) into the stored ones, as ``merge_ownership`` says.
+
+    ``stored`` may be the whole history of some vehicles only; ``last_key`` is then the
+    greatest ownership key of all.
+    """
     merged = upsert(stored, batch, ["vehicle_id", "ownership_start_date"], preserve=["ownership_key"])
     keyed = merged.filter(F.col("ownership_key").isNotNull())
     fresh = merged.filter(F.col("ownership_key").isNull()).drop("ownership_key")
-    fresh = assign_keys(fresh, ["vehicle_id", "ownership_start_date"], "ownership_key", max_key(stored, "ownership_key"))
+    fresh = assign_keys(fresh, ["vehicle_id", "ownership_start_date"], "ownership_key", max_key(stored, "ownership_key", last_key))
     table = keyed.unionByName(fresh.select(*OWNERSHIP_COLUMNS))
     closed = close_intervals(
         table, "vehicle_id", "ownership_start_date", "ownership_end_date", "is_current_owner", keep_given_ends=True

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stellate.functions.parse import feed_time, is_decimal_text, iso_date, trim_white_space
@@ -225,3 +226,18 @@ def test_neighbours_across_partitions_of_a_hot_key(spark):
             prev = items[i - 1] if i > 0 else (None, None)
             nxt = items[i + 1] if i + 1 < len(items) else (None, None)
             assert got[(k, t_)] == (prev[0], prev[1], nxt[0], i > 0, i + 1 < len(items))
+
+
+def test_contract_breaches_and_wrong_types(spark):
+    from stellate.operators.contracts import Column, breaches, offending_rows, require_columns
+    from stellate.operators.quality import CheckFailed
+
+    contract = [Column("id", "bigint", not_null=True), Column("name", "string", max_length=3)]
+    rows = spark.createDataFrame([(1, "é  "), (None, "abcd"), (2, None), (3, "abcde")], "id long, name string")
+    require_columns(rows.withColumn("more", rows["id"]), contract, "t")
+    assert {tuple(r) for r in breaches(rows, contract, "t").collect()} == {("t", "id", "REQUIRED", 1), ("t", "name", "TOO_LONG", 2)}
+    assert sorted(r["broken"] for r in offending_rows(rows, contract, "t").collect()) == [["id REQUIRED", "name TOO_LONG"], ["name TOO_LONG"]]
+    assert breaches(rows.limit(0), contract, "t").count() == 0
+    for wrong in (rows.drop("name"), rows.withColumn("id", rows["id"].cast("int"))):
+        with pytest.raises(CheckFailed):
+            require_columns(wrong, contract, "t")
