@@ -81,15 +81,17 @@ def similar(overlap: np.ndarray, one: np.ndarray, other: np.ndarray, percent: in
     return 100 * overlap >= percent * (one + other - overlap)
 
 
-def connect(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
-    """Label of each set; sets connected by links between side 0 and side 1 share one. Side 2 is on both.
+def connect(sets: list[np.ndarray], side: np.ndarray, percent: int, copies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Label and number of links of each set; sets connected by links between side 0 and side 1 share a label.
 
-    The groups of the token-group matrix are cut from side 1; sets of side 0 are the queries.
+    Side 2 is on both. The groups of the token-group matrix are cut from side 1; sets of
+    side 0 are the queries. A link counts as often as its other set has ``copies``.
+    Without them links aren't counted, and groups already connected to a query are skipped.
     """
     size = np.array([len(s) for s in sets])
-    label = np.arange(len(sets))
+    label, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     if len(sets) < 2:
-        return label
+        return label, links
     tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
     offsets = np.r_[0, np.cumsum(size)]
     queries, order = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
@@ -108,34 +110,48 @@ def connect(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarra
         seen[inside] = 0
         for q in queries[similar(np.minimum(bound, size[queries]), size[queries], size[group].min(), percent)]:
             other = label[group] != label[q]
-            if not other.any():
+            if copies is None and not other.any():
                 continue
             own = tokens[offsets[q] : offsets[q + 1]]
             seen[own] = 1
             overlap = np.add.reduceat(seen[inside], starts)
             seen[own] = 0
-            for found in np.unique(label[group[other & similar(overlap, size[q], size[group], percent)]]):
+            linked = similar(overlap, size[q], size[group], percent)
+            for found in np.unique(label[group[other & linked]]):
                 label[label == found] = label[q]
-    return label
+            if copies is not None:
+                partners = group[linked & (group != q)]
+                links[q] += copies[partners].sum()
+                if side[q] == 0:
+                    links[partners] += copies[q]
+    return label, links
 
 
-def jaccard_classes(documents: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+def jaccard_classes(
+    documents: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text", count_links: bool = False
+) -> DataFrame:
     """Connected classes of texts whose shingle sets are similar.
 
     Words are separated by ASCII white space and compared with A-Z in lower case. A
     text of fewer than n words has its whole sequence as its one shingle. Returns
     ``key``, ``n_shingles`` and ``component_id``, the smallest key of the class. Null
-    texts and texts without words have an empty set and a class of their own.
+    texts and texts without words have an empty set and a class of their own. Keys are
+    meant to be unique; rows that repeat one share its class, whatever their texts.
+    With ``count_links``, ``n_links`` is the number of other rows that a row links with;
+    every two sets of a cluster are then compared, even if they are connected already.
     """
     documents = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     profiles = stored(set_profiles(documents, n), "set-profiles")
     same = F.struct("n_shingles", "print1", "print2").alias("same")
     filled = profiles.where("n_shingles > 0").select("id", "n_shingles", same, "bands")
-    classes = filled.groupBy("same").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    classes = filled.groupBy("same").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
     buckets = stored(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")), "set-buckets")
     clusters = connected_components(bucket_edges(buckets))
     weighed = clusters.join(profiles.select("id", F.col("n_shingles").alias("weight")), "id")
-    dealt = stored(dealt_groups(stored(weighed, "set-clusters"), BLOCK_TOKENS), "set-blocks")
+    dealt = dealt_groups(stored(weighed, "set-clusters"), BLOCK_TOKENS)
+    if count_links:
+        dealt = dealt.join(classes.select(F.col("first").alias("id"), "copies"), "id")
+    dealt = stored(dealt if count_links else dealt.withColumn("copies", F.lit(1).cast("long")), "set-blocks")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,20 +167,28 @@ def jaccard_classes(documents: DataFrame, n: int = 5, percent: int = 80, key: st
         for (_, left, right), part in rows.groupby(["component", "left", "right"], sort=False):
             ids = part["id"].to_numpy()
             side = np.full(len(part), 2) if left == right else (part["block"] == right).to_numpy().astype(int)
-            label = connect([np.frombuffer(t, np.uint64) for t in part["tokens"]], side, percent)
-            links.append(np.stack([ids, ids[label]], axis=1)[label != np.arange(len(label))])
-        return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
-
-    texts = documents.join(dealt, "id").select("text", "id", "component", "block", "left", "right", "task")
-    sets = texts.mapInArrow(to_sets, "id long, component long, block int, left int, right int, task long, tokens binary")
-    linked = connected_components(sets.groupBy("task").applyInPandas(to_links, "a long, b long"))
-    firsts = classes.select("same", "first").join(linked, F.col("first") == F.col("id"), "left")
-    firsts = firsts.select("same", F.coalesce("component", "first").alias("component_id"))
-    found = filled.join(firsts, "same").select("id", "n_shingles", "component_id")
-    empty = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return found.union(empty).withColumnRenamed("id", key)
+            copies = part["copies"].to_numpy() if count_links else None
+            label, count = connect([np.frombuffer(t, np.uint64) for t in part["tokens"]], side, percent, copies)
+            links.append(np.stack([ids, ids[label], count], axis=1)[(label != np.arange(len(label))) | (count > 0)])
+        return pd.DataFrame(np.concatenate(links), columns=["a", "b", "links"])
+
+    texts = documents.join(dealt, "id").select("text", "id", "component", "block", "left", "right", "task", "copies")
+    sets = texts.mapInArrow(to_sets, "id long, component long, block int, left int, right int, task long, copies long, tokens binary")
+    edges = sets.groupBy("task").applyInPandas(to_links, "a long, b long, links long")
+    edges = stored(edges, "set-links") if count_links else edges
+    linked = connected_components(edges)
+    firsts = classes.select("same", "first", "copies").join(linked, F.col("first") == F.col("id"), "left")
+    columns = ["n_shingles", "component_id"]
+    if count_links:
+        counts = edges.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+        firsts = firsts.join(counts, "first", "left").withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        columns.append("n_links")
+    firsts = firsts.withColumn("component_id", F.coalesce("component", "first")).select("same", *columns[1:])
+    found = filled.join(firsts, "same").select(F.col("id").alias(key), *columns)
+    empty = profiles.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    return found.union(empty.select("id", *columns))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents connected by a similarity of 85 % in their sets of four-word shingles."""
-    return jaccard_classes(table(spark, folder, "documents").select("doc_id", "text"), n=4, percent=85)
+    return jaccard_classes(table(spark, folder, "documents").select("doc_id", "text"), n=4, percent=85, count_links=True)

@@ -20,17 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (each node's neighbours move to its smallest neighbour) turn every component
     into a star around its smallest id; the number of rounds grows with the
     logarithm of the longest path. Smallest neighbours are combined before the
-    shuffle, so a node with very many edges is no hot key there, and every round is
-    written to the shared folder. Edges of a node to itself don't count.
+    shuffle, so a node with very many edges is no hot key there. They are written before
+    they are joined, so that Spark can split the edges of such a node, and so is every
+    round. Edges of a node to itself don't count.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
         ways = both_ways(edges)
-        least = ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = stored(ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least-neighbours")
         large = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(large.where("a <> b").distinct(), "large-star")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = stored(small.where("a <> b").distinct(), "small-star")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from stellate.llm.tables import stored, table
 
 BLOCKS = 1024
+#: Words of a shard's slice; slices of all shards are dealt to the output's tasks.
+SLICE = 1 << 24
 WEIGHTS = (3.0, 1.0, 2.0)
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -135,17 +137,21 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", seed: int = 0, copy:
 
     Each output partition holds whole shards, ordered by a keyed hash within each
     shard. Null texts have no words and follow their block. Columns of the input
-    that are named like the plan's own keep their values. ``copy`` names a further
-    column that numbers the copies of a document from 0.
+    that are named like the plan's own keep their values. ``copy`` names a column
+    that numbers the copies of a document from 0, in place of an earlier one.
     """
-    plan = mixture_plan(sized_documents(documents, key, seed), seed=seed, **options)
+    documents = documents.drop(copy) if copy else documents
+    sized = sized_documents(documents, key, seed)
+    slices = max(64, (sized.agg(F.sum("size")).first()[0] or 0) // SLICE)
+    # Written, the plan has a known size: Spark then sends it to the texts if it is small.
+    plan = stored(mixture_plan(sized, seed=seed, **options), "mixture-plan")
     plan = plan.where("mix_shard is not null").select(
         F.col("source").alias("_of"), F.col("block").alias("_block"), F.col("mix_shard").alias("_shard"), F.col("copy").alias("_copy")
     )
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BLOCKS)).cast("int")
     mixed = documents.join(plan, documents["source"].eqNullSafe(plan["_of"]) & (block == plan["_block"]))
     order = F.xxhash64(F.lit(seed + 1), F.col("_shard"), F.col(key))
-    spread = mixed.repartition(F.col("_shard"), F.pmod(order, F.lit(64)))
+    spread = mixed.repartition(F.col("_shard"), F.pmod(order, F.lit(slices)))
     return spread.sortWithinPartitions("_shard", order).select(*[documents[c] for c in documents.columns], *([F.col("_copy").alias(copy)] if copy else []))
 
 

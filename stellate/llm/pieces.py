@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from stellate.llm.tables import table
+from stellate.llm.tables import free_name, table
 from stellate.llm.text import mix, prefix_hashes, slices, span_hashes
 
 SPACE = 0x2581
@@ -291,19 +291,20 @@ def encode_pieces(
     """
     vocabulary = load_vocabulary(model)
     documents = documents.drop(into)
+    keyed = free_name(documents, "document_hash")
     schema = StructType([*documents.schema.fields, StructField(into, ArrayType(IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            document = np.asarray(batch["_document"]).view(np.uint64)
-            batch = batch.drop_columns(["_document"])
+            document = np.asarray(batch[keyed]).view(np.uint64)
+            batch = batch.drop_columns([keyed])
             for first, offsets, ids in encode_texts(vocabulary, batch[text], document, dropout, seed):
                 part = batch.slice(first, len(offsets) - 1)
                 lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=part[text].is_null())
                 yield pa.record_batch([*part.columns, lists], [*part.schema.names, into])
 
     document = F.xxhash64(F.lit(seed), F.col(key), *([F.col(copy)] if copy else []))
-    return documents.withColumn("_document", document).mapInArrow(encode, schema)
+    return documents.withColumn(keyed, document).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str, pieces: str = "pieces", into: str = "decoded") -> DataFrame:

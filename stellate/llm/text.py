@@ -126,7 +126,7 @@ def shingles(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(np.r_[True, found.doc[1:] != found.doc[:-1]])
     length = np.diff(np.r_[first, count])
     hashes = np.zeros(count, np.uint64)
-    for i in range(n):
+    for i in range(min(n, count)):
         step = np.uint64(pow(_BASE, n - i, 1 << 64))
         hashes[: count - i] += found.hash[i:] * step
     keep = np.zeros(count, bool)

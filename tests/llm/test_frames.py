@@ -115,3 +115,18 @@ def test_closest_codes_equal_a_full_scan(spark):
         found = hamming.top_k(frame, frame.where("vec_id % 10 = 0"), k=5, **sizes).collect()
         assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert hamming.top_k(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_link_counts_equal_a_scan_of_all_pairs(spark):
+    rng = np.random.default_rng(11)
+    base = [[f"w{i}" for i in rng.integers(0, 10**6, 40)] for _ in range(4)]
+    rows = [(0, None), (1, ""), (2, "one two")]
+    for key in range(3, 120):
+        words = list(base[key % 4])
+        for _ in range(rng.integers(0, 3)):
+            words[rng.integers(0, 40)] = f"x{rng.integers(0, 9)}"
+        rows.append((key, " ".join(words)))
+    sets = {k: {tuple(t.split()[i : i + 4]) for i in range(max(1, len(t.split()) - 3))} if t else set() for k, t in rows}
+    want = {k: sum(j != k and bool(s) and 100 * len(s & r) >= 85 * len(s | r) for j, r in sets.items()) for k, s in sets.items()}
+    found = jaccard.jaccard_classes(documents(spark, rows), 4, 85, count_links=True)
+    assert {r["doc_id"]: r["n_links"] for r in found.collect()} == want and max(want.values()) > 3

@@ -93,13 +93,22 @@ def test_connect_finds_exactly_the_linked_sets():
     base = np.arange(60, dtype=np.uint64)
     sets = [np.unique(np.r_[rng.choice(base, 60 - n, False), 1000 * (i + 1) + np.arange(n)]).astype(np.uint64)
             for i, n in enumerate(rng.integers(0, 9, 80))]
-    label = jaccard.connect(sets, np.full(80, 2), 85)
-    want = np.arange(80)
+    copies = rng.integers(1, 5, 80)
+    label, links = jaccard.connect(sets, np.full(80, 2), 85, copies)
+    assert len(set(zip(label, jaccard.connect(sets, np.full(80, 2), 85)[0], strict=True))) == len(set(label))
+    want, counted, across = np.arange(80), np.zeros(80, int), np.zeros(80, int)
     for i in range(80):
         for j in range(i):
             shared = len(np.intersect1d(sets[i], sets[j]))
             if 100 * shared >= 85 * (len(sets[i]) + len(sets[j]) - shared):
                 want[want == want[i]] = want[j]
+                counted[i] += copies[j]
+                counted[j] += copies[i]
+                if i % 2 != j % 2:
+                    across[i] += copies[j]
+                    across[j] += copies[i]
+    assert links.tolist() == counted.tolist()
+    assert jaccard.connect(sets, np.arange(80) % 2, 85, copies)[1].tolist() == across.tolist()
     assert len(set(zip(label, want, strict=True))) == len(set(label)) == len(set(want))
 
 
