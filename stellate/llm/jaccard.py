@@ -33,6 +33,8 @@ BANDS, ROWS = 28, 6
 GROUP = 32
 #: Tokens that one block of a cluster holds; a task reads two blocks at most.
 BLOCK_TOKENS = 1_000_000
+#: Rows of about 50 bytes that may be sent to every executor.
+SENT = 1 << 20
 
 _MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -148,10 +150,11 @@ def jaccard_classes(
     buckets = stored(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")), "set-buckets")
     clusters = connected_components(bucket_edges(buckets))
     weighed = clusters.join(profiles.select("id", F.col("n_shingles").alias("weight")), "id")
-    dealt = dealt_groups(stored(weighed, "set-clusters"), BLOCK_TOKENS)
-    if count_links:
-        dealt = dealt.join(classes.select(F.col("first").alias("id"), "copies"), "id")
-    dealt = stored(dealt if count_links else dealt.withColumn("copies", F.lit(1).cast("long")), "set-blocks")
+    copies = classes.select(F.col("first").alias("id"), "copies") if count_links else None
+    weighed = weighed.join(copies, "id") if count_links else weighed.withColumn("copies", F.lit(1).cast("long"))
+    dealt = stored(dealt_groups(stored(weighed, "set-clusters"), BLOCK_TOKENS, "copies"), "set-blocks")
+    # Most texts are like no other. While the rest is few, sending their ids around spares a shuffle of all texts.
+    dealt = F.broadcast(dealt) if dealt.count() <= SENT else dealt
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -52,7 +52,7 @@ def bucket_edges(buckets: DataFrame) -> DataFrame:
     return buckets.join(shared.select("bucket", "b"), "bucket").select(F.col("id").alias("a"), "b").where("a <> b").distinct()
 
 
-def dealt_groups(members: DataFrame, limit: int) -> DataFrame:
+def dealt_groups(members: DataFrame, limit: int, *kept: str) -> DataFrame:
     """Deal the members of groups to tasks so that each pair of a group meets in exactly one block pair.
 
     ``members`` has columns ``id``, ``component`` and ``weight``. Groups up to
@@ -60,7 +60,7 @@ def dealt_groups(members: DataFrame, limit: int) -> DataFrame:
     by a hash of the id, and each two blocks meet in a task of their own, so no task
     grows with a group. Returns ``id``, ``component``, ``block``, ``left``, ``right``
     and ``task``: within a task, rows of block ``left`` are to be compared with rows
-    of block ``right``.
+    of block ``right``. Columns named in ``kept`` come with them.
     """
     total = members.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     bins = max(1, -(-int(total) // limit))
@@ -72,4 +72,4 @@ def dealt_groups(members: DataFrame, limit: int) -> DataFrame:
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(
         F.xxhash64("component", "left", "right")
     )
-    return rows.select("id", "component", "block", "left", "right", task.alias("task"))
+    return rows.select("id", "component", "block", "left", "right", task.alias("task"), *kept)
