@@ -13,6 +13,8 @@ OWNERSHIP_MARK = "2018-01-01"
 DEALER_MARK = "2020-01-01"
 ENROLMENT_MARK = "2024-01-01"
 REPAIR_MARK = "2024-01-01T00:00:00"
+# Before any extract time that a feed can state.
+EXTRACT_MARK = "-0001-12-31T00:00:00"
 
 # Source-system tags written on loaded rows.
 OWNERSHIP_SOURCE = "SQL_SERVER_DW"

@@ -28,6 +28,7 @@ from .common import ENROLMENT_SOURCE, OWNERSHIP_SOURCE, REPAIR_SOURCE
 from .runs import Interrupt, WarehouseStore, _never, _text_mark, logged_steps
 
 MONTH = "month"
+PAIR = ("campaign_key", "vehicle_golden_key")
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ OWNERSHIP = Monthly(
     "DIM_VEHICLE_OWNERSHIP",
 )
 ENROLMENTS = Monthly(
-    "enrolments_by_month", enrolment.FACT_SCHEMA, ("campaign_key", "vehicle_golden_key"), "enrolment_date", 90, ENROLMENT_SOURCE,
+    "enrolments_by_month", enrolment.FACT_SCHEMA, PAIR, "enrolment_date", 90, ENROLMENT_SOURCE,
     enrolment.REJECT_SOURCE_TABLE,
 )
 REPAIRS = Monthly(
@@ -102,6 +103,21 @@ def quarantine(store: WarehouseStore, build: RecallBuild, table: Monthly, refuse
     return store.reject(log if failed is None else failed.unionByName(log), table.reject_table, build.batch_id, build.run_day)
 
 
+def record_pairs(store: WarehouseStore, build: RecallBuild, *rows: DataFrame) -> None:
+    """Note the campaign and vehicle of rows that a batch is about to change or store, for tables derived from them.
+
+    A batch that is started again notes more rows and takes none back: some may be stored already.
+    """
+    for part in rows:
+        part.select(*PAIR).distinct().write.mode("append").parquet(f"{store.root}/changed_pairs/batch_id={build.batch_id}")
+
+
+def pairs_after(store: WarehouseStore, batch_id: int) -> DataFrame:
+    """Campaigns and vehicles whose enrolment or repairs may have changed in later batches than ``batch_id``."""
+    schema = "campaign_key bigint, vehicle_golden_key bigint, batch_id bigint"
+    return store.spark.read.schema(schema).parquet(f"{store.root}/changed_pairs").filter(F.col("batch_id") > batch_id).select(*PAIR)
+
+
 def merge_recent_ownership(store: WarehouseStore, build: RecallBuild, first_day: Column | None) -> dict[str, int]:
     """Merge the ownership extract after the stored mark.
 
@@ -137,6 +153,7 @@ def load_recent_enrolments(store: WarehouseStore, build: RecallBuild, known: Dat
     base = store.reject_base(ENROLMENTS.reject_table, build.batch_id, build.reject_base)
     rejected = quarantine(store, build, ENROLMENTS, refused, enrolment.enrolment_reject_log(failed, build.batch_id, build.as_of, base))
     last_key = max_key(read_monthly(store, ENROLMENTS), "campaign_vehicle_key")
+    record_pairs(store, build, allowed)
     replace_rows(store, ENROLMENTS, enrolment.load_enrolments(stored, allowed, build.as_of, last_key))
     store.set_mark("enrolment", _text_mark(extract, iso_date("extract_date"), hwm, "%Y-%m-%d"))
     return {"rows_loaded": allowed.count(), "rows_rejected": rejected}
@@ -155,6 +172,7 @@ def load_recent_repairs(store: WarehouseStore, build: RecallBuild, known: DataFr
     base = store.reject_base(REPAIRS.reject_table, build.batch_id, build.reject_base)
     failed = repairs.repair_reject_log(repairs.refused_changes(changes, unloaded, hwm), build.batch_id, build.as_of, base)
     rejected = quarantine(store, build, REPAIRS, refused, failed)
+    record_pairs(store, build, stored, allowed)
     replace_rows(store, REPAIRS, repairs.load_repair_orders(stored, allowed).subtract(stored))
     store.set_mark("repair", _text_mark(repairs.with_change_times(changes), F.col("modified_at"), hwm, "%Y-%m-%dT%H:%M:%S"))
     return {"rows_loaded": allowed.count(), "rows_rejected": rejected}
@@ -167,6 +185,7 @@ def sync_recent_completions(store: WarehouseStore, build: RecallBuild) -> dict[s
     values = ["status", "appointment_key", "days_to_repair", "repair_completion_date"]
     new = done.select(*ENROLMENTS.key, F.struct(*values).alias("_new"))
     changed = stored.join(new, list(ENROLMENTS.key)).filter(~F.struct(*values).eqNullSafe(F.col("_new"))).select(*stored.columns).checkpoint(eager=True)
+    record_pairs(store, build, changed)
     replace_rows(store, ENROLMENTS, update_matched(changed, done, ENROLMENTS.key, [*values, "_last_modified_at"]))
     return {"rows_loaded": changed.count()}
 

@@ -15,9 +15,12 @@ from ..session import new_table_path, warehouse_session
 from ..sources.tables import publish
 from . import audit, dealers, declared, enrolment, golden, lineage, reports, repairs, vehicles
 from .build import RecallBuild
+from .catch_up import catch_up_repairs
 from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK, RecallTables
 from .date_dim import date_dimension as build_date_dimension
 from .increments import incremental_recall_run
+from .lineage_refresh import refresh_lineage
+from .rekey import enrolments_with_previous_keys, one_key_a_vehicle, rekeyed_recall_run
 from .runs import WarehouseStore, audited_repair_load, recall_warehouse_refresh, run_dealer_load, run_repair_load
 
 
@@ -459,6 +462,52 @@ def incremental_recall_refresh_job(spark: SparkSession, root: str, cut: str = "2
     )
 
 
+def incremental_lineage_refresh_job(spark: SparkSession, root: str, cut: str = "2026-05-02") -> DataFrame:
+    """The stored lineage after two runs, the first over feeds and dealer files up to ``cut``; tells which rows the second changed."""
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    first = RecallBuild(spark, root)
+    first.dealer_dim = run_dealer_load(store, first, until=cut)
+    incremental_recall_run(store, first, merge_owners=False, only_recent=False, until=cut)
+    refresh_lineage(store, first)
+    second = RecallBuild(spark, root, batch_id=first.batch_id + 1)
+    second.dealer_dim, second.repair_registry = run_dealer_load(store, second), first.repair_registry
+    incremental_recall_run(store, second)
+    return refresh_lineage(store, second).select(
+        "campaign_key", "vehicle_golden_key", "vehicle_id", "enrolment_status", "enrolment_date", "appointment_key", "days_to_repair",
+        "dealer_id", "dealer_name", "region_code", "root_dealer_id", "changed_in_run",
+    )
+
+
+def rekey_vehicle_facts_job(spark: SparkSession, root: str, cut: str = "2025-01-01") -> DataFrame:
+    """Enrolments after two runs, between which vehicles got the key of a newer build version; ``cut`` divides the feeds."""
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    first = RecallBuild(spark, root)
+    master, owners = first.tables.vehicle_master, first.tables.vehicle_ownership
+    rekeyed_recall_run(store, first, one_key_a_vehicle(vehicles.vehicle_master_as_of(master, cut), owners), until=cut)
+    second = RecallBuild(spark, root, batch_id=first.batch_id + 1)
+    second.dealer_dim, second.repair_registry = first.dealer_dim, first.repair_registry
+    rekeyed_recall_run(store, second, one_key_a_vehicle(master.filter("is_current"), owners))
+    return enrolments_with_previous_keys(store, master).select(
+        "campaign_key", "vehicle_id", "vehicle_golden_key", "previous_golden_key", "enrolment_date", "status", "appointment_key",
+        "days_to_repair", "repair_completion_date",
+    )
+
+
+def catch_up_late_repairs_job(
+    spark: SparkSession, root: str, runs: tuple[str, ...] = ("2025-01-01T00:00:00", "2025-07-01T00:00:00", "2026-01-01T00:00:00")
+) -> DataFrame:
+    """Repairs after a load at each time of ``runs`` and one more, each of which takes what was extracted since the last."""
+    b = RecallBuild(spark, root)
+    store = WarehouseStore(spark, new_table_path(spark, "warehouse"))
+    for number, until in enumerate([*runs, None], 1):
+        b.batch_id = number  # the keys, dealers and vehicles built for the first load serve all of them
+        fact = catch_up_repairs(store, b, until)
+    return fact.select(
+        "repair_order_key", "campaign_key", "vehicle_golden_key", "repair_status", "repair_start_date", "repair_end_date", "qc_pass_flag",
+        "parts_cost", "source_modified_at", "loaded_in_run", "arrived_late",
+    )
+
+
 def table_contract_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the built warehouse tables that break their declared columns, counted by table, column and rule."""
     b = RecallBuild(spark, root)

@@ -35,21 +35,32 @@ def execution_lineage(
     repair have no dealer key to meet on.
     ``root_dealer_id`` is the immediate parent.
     """
-    camp = active_campaigns(campaigns).select("campaign_key", "campaign_code", "campaign_description", "recall_type")
-    veh = golden.select("vehicle_golden_key", "vehicle_id", "make", "model", "model_year")
-    enr = enrolments.select(
-        "campaign_key", "vehicle_golden_key", F.col("status").alias("enrolment_status"), "enrolment_date",
-        "appointment_key", "days_to_repair",
-    )
-    rep = repairs.select("campaign_key", "vehicle_golden_key", "dealer_key")
+    return join_lineage(enrolments, repairs, lineage_lookups(campaigns, golden, dealer_dim, closure))
+
+
+def lineage_lookups(campaigns: DataFrame, golden: DataFrame, dealer_dim: DataFrame, closure: DataFrame) -> dict[str, DataFrame]:
+    """What the lineage takes from active campaigns, golden vehicles, and dealer versions with their dealer's parent."""
     dealer = dealer_dim.select("dealer_key", "dealer_id", "dealer_name", "region_code", "country_code")
     parent = closure.filter(F.col("depth") == 1).select(
         "dealer_id", F.col("depth").alias("dealer_hierarchy_depth"), F.col("ancestor_id").alias("root_dealer_id")
     )
-    repaired = rep.join(dealer.join(parent, "dealer_id", "left"), "dealer_key", "left")
+    return {
+        "campaigns": active_campaigns(campaigns).select("campaign_key", "campaign_code", "campaign_description", "recall_type"),
+        "vehicles": golden.select("vehicle_golden_key", "vehicle_id", "make", "model", "model_year"),
+        "dealers": dealer.join(parent, "dealer_id", "left"),
+    }
+
+
+def join_lineage(enrolments: DataFrame, repairs: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Lineage rows of the given enrolments, see ``execution_lineage``."""
+    enr = enrolments.select(
+        "campaign_key", "vehicle_golden_key", F.col("status").alias("enrolment_status"), "enrolment_date",
+        "appointment_key", "days_to_repair",
+    )
+    repaired = repairs.select("campaign_key", "vehicle_golden_key", "dealer_key").join(lookups["dealers"], "dealer_key", "left")
     return (
-        enr.join(camp, "campaign_key")
-        .join(veh, "vehicle_golden_key")
+        enr.join(lookups["campaigns"], "campaign_key")
+        .join(lookups["vehicles"], "vehicle_golden_key")
         .join(repaired, ["campaign_key", "vehicle_golden_key"], "left")
         .select(*LINEAGE_COLUMNS)
     )

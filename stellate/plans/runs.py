@@ -24,7 +24,7 @@ from ..sources.landing import files_after
 from ..sources.tables import append_version, exists, latest_version, publish, read_published, touch, write_slot
 from . import audit, dealers, declared, enrolment, golden, lineage, repairs, vehicles
 from .build import RecallBuild
-from .common import DEALER_MARK, ENROLMENT_MARK, OWNERSHIP_MARK, REPAIR_MARK
+from .common import DEALER_MARK, ENROLMENT_MARK, EXTRACT_MARK, OWNERSHIP_MARK, REPAIR_MARK
 
 # Days that rejects and batch-log rows are kept.
 REJECT_DAYS, BATCH_LOG_DAYS = 180, 365
@@ -39,7 +39,9 @@ def _never(step: str) -> None:
 class WarehouseStore:
     """Published warehouse tables, logs and marks under one folder."""
 
-    DEFAULT_MARKS = {"ownership": OWNERSHIP_MARK, "dealer": DEALER_MARK, "enrolment": ENROLMENT_MARK, "repair": REPAIR_MARK}
+    DEFAULT_MARKS = {
+        "ownership": OWNERSHIP_MARK, "dealer": DEALER_MARK, "enrolment": ENROLMENT_MARK, "repair": REPAIR_MARK, "repair_extract": EXTRACT_MARK,
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
