@@ -1,13 +1,15 @@
-"""License scans: MinHash minima of license notices, looked up in texts and verified by shingle containment.
-
-Texts and notices become sequences of five-word shingles. Each notice has ``BANDS``
-minima, its shingles with the smallest hash under as many keys. A text that holds one
-of them gets a window around the place where the notice would then stand, half a notice
-wider on either side, and the notice is verified there by exact containment. So an
-unchanged notice is found wherever it stands; one with a fifth of its shingles changed
-is missed only if all its minima are among them. Of related licenses whose notices
-match the same place, the one with the highest containment counts. Everything runs as
-DataFrame expressions.
+"""License scans: MinHash bands over overlapping text windows, verified by shingle containment.
+
+Texts and notices become sequences of five-word shingles. For a notice of n shingles, a
+text is cut into windows of 2n, one every n shingles, so that one of them holds the notice
+whole wherever it stands. At least half of that window's shingles are then the notice's.
+Window and notice are compared by ``BANDS`` minima, their shingles with the smallest hash
+under as many keys, and one that agrees retrieves the notice: an unchanged one is missed
+with a probability under 1e-6, one with a fifth of its shingles changed under 2e-4. What is
+retrieved is verified by exact containment. Only windows that hold a minimum of some
+notice are built, as no others can agree. Of related licenses whose notices match the same
+place, the one with the highest containment counts. Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stellate.llm.tables import stored, table
 
-BANDS = 10
+BANDS = 20
 WORDS = 5
 CONTAINED = 0.8
 #: Notices of two licenses are related if they share this part of the shorter one's shingles.
@@ -80,15 +82,13 @@ def with_shingles(df: DataFrame, text: str) -> DataFrame:
 
 
 def minimum(column: str, band: int) -> F.Column:
-    """The element with the smallest hash under the key of one band, and its place."""
-    keyed = F.transform(column, lambda h, i: F.struct(F.xxhash64(h, F.lit(band)).alias("hash"), h.alias("part"), i.alias("at")))
-    least = F.array_min(keyed)
-    return F.struct(least["part"].alias("part"), least["at"].alias("at"))
+    """The element with the smallest hash under the key of one band."""
+    return F.array_min(F.transform(column, lambda h: F.struct(F.xxhash64(h, F.lit(band)).alias("hash"), h.alias("part"))))["part"]
 
 
 def minima(column: str) -> F.Column:
-    """The different minima of all bands."""
-    return F.array_distinct(F.array(*[minimum(column, band) for band in range(BANDS)]))
+    """One minimum a band."""
+    return F.array(*[minimum(column, band) for band in range(BANDS)])
 
 
 def tagged_licenses(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -117,20 +117,25 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
         F.xxhash64("license", "notice").alias("notice"), "license", "shingles", F.size("shingles").alias("length")
     )
     known = stored(known.withColumn("wanted", F.array_distinct("shingles")), "license-notices")
-    parts = stored(known.select("notice", "length", F.explode(minima("shingles")).alias("least")).select("notice", "length", "least.*"), "license-minima")
-    any_part = F.array(*[F.lit(r[0]) for r in parts.select("part").distinct().collect()]).cast("array<bigint>")
+    bands = stored(known.select("notice", "length", F.posexplode(minima("shingles")).alias("band", "part")), "license-bands")
+    any_part = F.array(*[F.lit(r[0]) for r in bands.select("part").distinct().collect()]).cast("array<bigint>")
     texts = with_shingles(documents.select(key, text), text).where(F.arrays_overlap("shingles", any_part)).select(key, "shingles")
     texts = stored(texts, "license-texts")
-    places = texts.select(key, F.posexplode("shingles").alias("place", "part")).join(F.broadcast(parts), "part")
-    places = places.select(key, "notice", (F.col("place") - F.col("at")).alias("start")).distinct()
+    places = texts.select(key, F.posexplode("shingles").alias("place", "part")).join(F.broadcast(bands.select("length", "part").distinct()), "part")
+    nth = F.floor(F.col("place") / F.col("length"))
+    windows = places.select(key, "length", F.explode(F.array(nth, nth - 1)).alias("nth")).where("nth >= 0").distinct()
+    window = F.slice("shingles", (F.col("nth") * F.col("length")).cast("int") + 1, 2 * F.col("length"))
+    signed = windows.join(texts, key).select(key, "length", "nth", once(window).alias("window"))
+    signed = signed.select(key, "length", "nth", F.posexplode(minima("window")).alias("band", "part"))
+    retrieved = signed.join(F.broadcast(bands), ["length", "band", "part"]).select(key, "notice", "nth").distinct()
+
     wanted = known.select("notice", "license", "length", "wanted")
-    left = F.greatest(F.col("start") - F.ceil(F.col("length") / 2), F.lit(0)).cast("int")
-    right = (F.col("start") + F.col("length") + F.ceil(F.col("length") / 2)).cast("int")
-    window = F.slice("shingles", left + 1, F.greatest(right - left, F.lit(0)))
-    shared = F.size(F.array_intersect(window, "wanted")) / F.size("wanted")
-    found = places.join(texts, key).join(F.broadcast(wanted), "notice")
-    found = found.select(key, "notice", "license", "start", (F.col("start") + F.col("length")).alias("end"), shared.alias("containment"))
-    found = stored(found.where(F.col("containment") >= CONTAINED), "license-matches")
+    found = retrieved.join(texts, key).join(F.broadcast(wanted), "notice").withColumn("window", window)
+    found = found.select(key, "notice", "license", "length", "nth", "window", F.size("wanted").alias("size"), once(F.array_intersect("window", "wanted")).alias("shared"))
+    found = found.where(F.size("shared") >= CONTAINED * F.col("size"))
+    start = F.col("nth") * F.col("length") + F.array_position("window", F.col("shared")[0]) - 1
+    found = found.select(key, "notice", "license", start.alias("start"), (start + F.col("length")).alias("end"), (F.size("shared") / F.col("size")).alias("containment"))
+    found = stored(found, "license-matches")
 
     one, other = wanted.alias("one"), wanted.alias("other")
     common = F.size(F.array_intersect("one.wanted", "other.wanted")) / F.least(F.size("one.wanted"), F.size("other.wanted"))
@@ -141,7 +146,7 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     better = (F.col("_best") > F.col("containment")) & (F.col("_start") < F.col("end")) & (F.col("start") < F.col("_end"))
     rivals = rivals.withColumnsRenamed({key: "_key", "notice": "_notice"})
     found = found.join(rivals, (F.col(key) == F.col("_key")) & (F.col("notice") == F.col("_notice")) & better, "left_anti")
-    found = found.select(key, "license", "containment", F.greatest("start", F.lit(0)).alias("position"))
+    found = found.select(key, "license", "containment", F.col("start").alias("position"))
     found = found.union(tagged_licenses(documents, key, text))
     return found.groupBy(key, "license").agg(F.max("containment").alias("containment"), F.min("position").cast("long").alias("position"))
 

@@ -91,6 +91,21 @@ def test_unchanged_notices_are_found_at_every_offset(spark):
     assert found == {(i, licenses.TEMPLATES[i // 1000][0]): i % 1000 for i, _ in rows}
 
 
+def test_changed_notices_keep_the_share_of_their_shingles(spark):
+    long = [(name, notice.split()) for name, notice in licenses.TEMPLATES if len(notice.split()) > 32]
+    templates = spark.createDataFrame([(name, " ".join(words)) for name, words in long], "license string, notice string")
+    filler = [f"w{i}" for i in range(300)]
+    # made up for the test: every notice with its tenth word replaced, at different places of a text
+    rows = [(100 * n + at, " ".join([*filler[: 7 * at], *words[:9], "replaced", *words[10:], *filler[7 * at:]]))
+            for n, (_, words) in enumerate(long) for at in range(20)]
+    found = {(r["doc_id"], r["license"]): r["containment"] for r in licenses.scan_licenses(documents(spark, rows), templates).collect()}
+    assert {doc for doc, _ in found} == {doc for doc, _ in rows}
+    for (doc, name), share in found.items():
+        if name == long[doc // 100][0]:
+            count = len(" ".join(long[doc // 100][1]).replace("-", " ").replace("/", " ").split()) - 4
+            assert abs(share - (count - 5) / count) < 0.03
+
+
 def test_whole_license_texts_and_spdx_lines(spark):
     templates = spark.createDataFrame(licenses.notices(), "license string, notice string")
     names = sorted(path.stem for path in licenses.TEXTS.glob("*.txt"))
