@@ -3,7 +3,9 @@
 Landed feeds carry every value as text. These helpers turn text into typed
 values only when it has exactly the documented form, returning NULL
 otherwise, so a malformed value never fails a load and is never half-read
-(Spark's plain ``CAST('2024' AS DATE)`` would accept a bare year).
+(Spark's plain ``CAST('2024' AS DATE)`` would accept a bare year). A pattern checks
+the form and a cast reads the value: on a large feed, casts take a fraction of the
+time that reading by a date format takes.
 """
 
 from __future__ import annotations
@@ -33,16 +35,21 @@ def trim_white_space(col) -> Column:
     return F.regexp_replace(c, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
 
 
+def is_blank(col) -> Column:
+    """True for text without any character but Unicode white space; NULL in gives NULL."""
+    return ~_c(col).rlike("[^" + WHITE_SPACE_CLASS[1:])
+
+
 def is_iso_date(col) -> Column:
     """True when text is a real calendar date written yyyy-MM-dd; NULL in gives false."""
     c = _c(col)
-    return F.coalesce(c.rlike(ISO_DATE_PATTERN) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(ISO_DATE_PATTERN) & c.try_cast("date").isNotNull(), F.lit(False))
 
 
 def iso_date(col) -> Column:
     """Parse yyyy-MM-dd text to a date, NULL unless the whole text matches."""
     c = _c(col)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def feed_time(col) -> Column:
@@ -52,10 +59,7 @@ def feed_time(col) -> Column:
     pin to UTC (see ``stellate.session``).
     """
     c = _c(col)
-    return F.when(
-        c.rlike(FEED_TIME_PATTERN),
-        F.try_to_timestamp(F.regexp_replace(c, " ", "T"), F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
+    return F.when(c.rlike(FEED_TIME_PATTERN), c.try_cast("timestamp"))
 
 
 def is_decimal_text(col) -> Column:

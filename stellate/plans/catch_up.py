@@ -47,7 +47,7 @@ def load_arrived_repairs(store: WarehouseStore, build: RecallBuild, until: str |
     )
     batch = batch.withColumns(
         {"loaded_in_run": F.lit(build.batch_id).cast("bigint"), "arrived_late": F.col("source_modified_at") <= timestamp(newest)}
-    ).checkpoint(eager=True)
+    )
     stored, _, _ = split_by_age(store, ARRIVALS, batch, None)
     replace_rows(store, ARRIVALS, upsert(stored, batch, ARRIVALS.key, newer="source_modified_at").subtract(stored))
     refused = repairs.refused_changes(changes, unloaded, REPAIR_MARK)

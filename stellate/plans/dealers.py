@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parse import file_name_date, is_iso_date, iso_date, trim_white_space
+from ..functions.parse import file_name_date, is_blank, is_iso_date, iso_date, trim_white_space
 from ..functions.text import json_object
 from ..operators.history import close_intervals
 from ..operators.hierarchy import ancestor_closure, cycle_members, farthest_ancestor, parent_links
@@ -56,7 +56,7 @@ def dealer_rules() -> list[Rule]:
     raw = F.col("dealer_id")
     return [
         Rule("DEALER_ID is null", raw.isNull(), REJECT),
-        Rule("DEALER_ID is blank", raw.isNotNull() & (trim_white_space(raw) == ""), REJECT),
+        Rule("DEALER_ID is blank", raw.isNotNull() & is_blank(raw), REJECT),
         Rule("LOAD_DATE is invalid", ~is_iso_date("load_date"), REJECT),
         Rule("DEALER_NAME is empty", F.col("dealer_name") == "", WARN),
         Rule("REGION_CODE missing", F.col("region_code").isNull(), WARN),

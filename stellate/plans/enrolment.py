@@ -14,7 +14,7 @@ from ..operators.quality import Rule, validate
 from ..sources.landing import ENROLMENT_COLUMNS
 from .common import ELIGIBLE_SOURCE, ENROLMENT_SOURCE
 from .repairs import campaign_lookup
-from ..session import empty_frame
+from ..session import empty_frame, stored as written
 
 FACT_COLUMNS = [
     "campaign_vehicle_key", "campaign_key", "vehicle_golden_key", "customer_key", "enrolment_date", "status",
@@ -154,7 +154,8 @@ def enrolment_batch(extract: DataFrame, campaigns: DataFrame, owners: DataFrame,
     ``owners`` maps vehicle ids to golden keys with one customer per key. A
     row whose vehicle or campaign does not resolve, or whose enrolment date
     is not yyyy-MM-dd, is rejected. Per pair the latest extract wins, then
-    the latest enrolment date, then the greatest status (NULL lowest).
+    the latest enrolment date, then the greatest status (NULL lowest). The resolved rows
+    are written once, as a load reads them several times.
     """
     # A valid extract date after the mark is also greater as text; the text
     # test reaches the scan, the parsed one keeps malformed dates out.
@@ -185,7 +186,7 @@ def enrolment_batch(extract: DataFrame, campaigns: DataFrame, owners: DataFrame,
         "_extract_date", "_status",
     )
     rejected = checked.filter(F.col("rejected")).select(*extract.columns, "errors")
-    return batch, rejected
+    return written(batch, "enrolment-batch"), rejected
 
 
 def load_enrolments(target: DataFrame, batch: DataFrame, as_of: Column, last_key: int = 0) -> DataFrame:

@@ -147,7 +147,7 @@ def load_recent_enrolments(store: WarehouseStore, build: RecallBuild, known: Dat
     if until is not None:
         extract = extract.filter(F.coalesce(iso_date("extract_date") <= F.lit(until).cast("date"), F.lit(True)))
     owners = golden.vehicle_owner_lookup(known)
-    batch = enrolment.enrolment_batch(extract, build.tables.recall_campaign, owners, hwm)[0].checkpoint(eager=True)
+    batch = enrolment.enrolment_batch(extract, build.tables.recall_campaign, owners, hwm)[0]
     stored, allowed, refused = split_by_age(store, ENROLMENTS, batch, first_day)
     failed = enrolment.refused_rows(extract, build.tables.recall_campaign, known, hwm)
     base = store.reject_base(ENROLMENTS.reject_table, build.batch_id, build.reject_base)
@@ -167,7 +167,6 @@ def load_recent_repairs(store: WarehouseStore, build: RecallBuild, known: DataFr
     batch, unloaded = repairs.repair_batch(
         changes, build.repair_registry, build.tables.recall_campaign, build.dealer_dim, golden.vehicle_key_lookup(known), hwm
     )
-    batch = batch.checkpoint(eager=True)
     stored, allowed, refused = split_by_age(store, REPAIRS, batch, first_day)
     base = store.reject_base(REPAIRS.reject_table, build.batch_id, build.reject_base)
     failed = repairs.repair_reject_log(repairs.refused_changes(changes, unloaded, hwm), build.batch_id, build.as_of, base)

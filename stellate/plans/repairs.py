@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.workdays import business_days_between, is_weekday
 from ..functions.parse import (
-    decimal_value, double_value, feed_time, is_decimal_text, is_iso_date, iso_date, trim_white_space,
+    decimal_value, double_value, feed_time, is_blank, is_decimal_text, is_iso_date, iso_date,
 )
 from ..functions.text import json_object
 from ..operators.keys import assign_keys, extend_registry
@@ -16,7 +16,7 @@ from ..operators.merge import latest_by, split_by_match_window, update_matched,
 from ..operators.quality import Rule, require_unique_each, validate
 from ..sources.landing import REPAIR_CHANGE_COLUMNS
 from .common import REPAIR_SOURCE, timestamp
-from ..session import empty_frame
+from ..session import empty_frame, stored as written
 
 REPAIR_KEY_FLOOR = 100000
 REPAIR_STATUSES = ["OPEN", "IN_PROGRESS", "COMPLETED", "CANCELLED"]
@@ -94,7 +94,7 @@ def repair_rules() -> list[Rule]:
     """Checks of a repair change row, in message order."""
     rid = F.col("repair_order_id")
     return [
-        Rule("REPAIR_ORDER_ID missing", rid.isNull() | (trim_white_space(rid) == "")),
+        Rule("REPAIR_ORDER_ID missing", rid.isNull() | is_blank(rid)),
         Rule("STATUS unknown", ~F.coalesce(F.col("repair_status").isin(*REPAIR_STATUSES), F.lit(False))),
         Rule("START_DATE invalid", ~is_iso_date("repair_start_date")),
         Rule("END_DATE invalid", F.col("repair_end_date").isNotNull() & ~is_iso_date("repair_end_date")),
@@ -181,7 +181,8 @@ def resolve_repairs(
     Keys are resolved exactly: repair key from the registry, campaign, the
     dealer's current dimension version and the golden vehicle (``vehicle_keys``
     holds one golden key per vehicle id). A change failing a row check or
-    resolving no key is rejected with its reasons.
+    resolving no key is rejected with its reasons. The checked changes are written
+    once, so that neither result reads and reduces the feed again.
     """
     resolved = (
         latest.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id", "left")
@@ -195,7 +196,9 @@ def resolve_repairs(
         Rule("DEALER unknown", F.col("dealer_key").isNull()),
         Rule("VEHICLE not golden", F.col("vehicle_golden_key").isNull()),
     ]
-    checked = validate(resolved, rules)
+    keys = ["repair_order_key", "campaign_key", "dealer_key", "vehicle_golden_key"]
+    checked = validate(resolved, rules).select(*REPAIR_CHANGE_COLUMNS, "modified_at", *keys, "errors")
+    checked = written(checked, "checked-repairs").withColumn("rejected", F.size("errors") > 0)
     start = iso_date("repair_start_date")
     end = iso_date("repair_end_date")
     fact = checked.filter(~F.col("rejected")).select(

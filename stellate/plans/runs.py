@@ -204,8 +204,6 @@ def run_repair_load(store: WarehouseStore, build: RecallBuild, interrupt: Interr
         F.col("modified_at") > F.lit(hwm.replace("T", " ")).cast("timestamp")
     )
     batch, rejected = build.repair_batch(hwm)
-    batch = batch.checkpoint(eager=True)
-    rejected = rejected.checkpoint(eager=True)
     refused = repairs.refused_changes(build.tables.repair_order_changes, rejected, hwm)
     target = store.read("repair_fact")
     if target is None:
@@ -395,7 +393,7 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
         hwm = store.first_mark("enrolment", bid)
         known = store.read("vehicle_golden")
         owners = golden.vehicle_owner_lookup(known)
-        batch = enrolment.enrolment_batch(t.enrolment_extract, t.recall_campaign, owners, hwm)[0].checkpoint(eager=True)
+        batch = enrolment.enrolment_batch(t.enrolment_extract, t.recall_campaign, owners, hwm)[0]
         store.publish("enrolments", enrolment.load_enrolments(store.read("enrolments"), batch, as_of))
         refused = enrolment.refused_rows(t.enrolment_extract, t.recall_campaign, known, hwm)
         rejected = reject(enrolment.REJECT_SOURCE_TABLE, lambda base: enrolment.enrolment_reject_log(refused, bid, as_of, base))
@@ -415,7 +413,6 @@ def recall_warehouse_refresh(store: WarehouseStore, build: RecallBuild, interrup
         batch, unloaded = repairs.repair_batch(
             t.repair_order_changes, store.read("repair_key_registry"), t.recall_campaign, store.read("dealer_dim"), keys, hwm
         )
-        batch = batch.checkpoint(eager=True)
         prior = store.read("repair_fact")
         store.publish("repair_fact", repairs.load_repair_orders(prior if prior is not None else repairs.empty_repair_fact(spark), batch))
         refused = repairs.refused_changes(t.repair_order_changes, unloaded, hwm)

@@ -241,3 +241,10 @@ def test_contract_breaches_and_wrong_types(spark):
     for wrong in (rows.drop("name"), rows.withColumn("id", rows["id"].cast("int"))):
         with pytest.raises(CheckFailed):
             require_columns(wrong, contract, "t")
+
+
+def test_feed_times_are_cast_and_not_read_by_a_format(spark):
+    rows = [("2024-02-29T23:59:59", "2024-02-29"), ("2023-02-29 10:00:00", "2023-02-29"), ("2024-01-01 24:00:00", "2024-1-01")]
+    out = spark.createDataFrame(rows, "t string, d string").select(feed_time("t").cast("string").alias("t"), iso_date("d").cast("string").alias("d"))
+    assert [tuple(r) for r in out.collect()] == [("2024-02-29 23:59:59", "2024-02-29"), (None, None), (None, None)]
+    assert "gettimestamp" not in out._jdf.queryExecution().optimizedPlan().toString()

@@ -229,3 +229,11 @@ def test_windowed_load_refuses_old_matches(spark):
     new, refused = repairs.windowed_repair_load(full, batch, "2026-06-30", 60)
     assert sorted((r["repair_order_key"], r["repair_status"]) for r in new.collect()) == [(1, "OPEN"), (2, "COMPLETED")]
     assert [r["repair_order_key"] for r in refused.collect()] == [1]
+
+
+def test_checked_changes_are_written_once(spark):
+    dim, keys = repair_inputs(spark)
+    feed = spark.createDataFrame([change("R1", "OPEN", "2026-05-01T08:00:00"), change("R2", "OPEN", "2026-05-01T08:00:00", cost="abc")], CHANGES)
+    fact, rejected = repairs.repair_batch(feed, repairs.repair_key_registry(feed, as_of()), campaigns(spark), dim, keys, "2024-01-01T00:00:00")
+    assert fact.inputFiles() and set(fact.inputFiles()) == set(rejected.inputFiles())
+    assert [fact.count(), rejected.count()] == [1, 1]
