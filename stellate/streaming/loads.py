@@ -21,6 +21,7 @@ from ..plans import dealers, enrolment, repairs
 from ..plans.common import timestamp
 from ..sources.landing import DEALER_COLUMNS, ENROLMENT_COLUMNS, REPAIR_CHANGE_COLUMNS
 from ..sources.tables import read_partitioned, rewrite_affected, rewrite_partitions
+from ..session import stored as written
 from .files import landed_stream, run_available
 from .state import StreamTables
 
@@ -30,6 +31,19 @@ CHANGE_STATE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in REPAIR_CHANGE_COLUMNS]
     + [T.StructField("modified_at", T.TimestampType()), T.StructField("extracted_at", T.TimestampType())]
 )
+# What the completion counts keep of an order's newest change. Changes are compared field by
+# field in this order; the feed's other columns would only tell changes apart that count alike.
+COUNTED_CHANGE = T.StructType(
+    [T.StructField("modified_at", T.TimestampType()), T.StructField("extracted_at", T.TimestampType())]
+    + [T.StructField(c, T.StringType()) for c in REPAIR_CHANGE_COLUMNS[1:REPAIR_CHANGE_COLUMNS.index("qc_pass_flag") + 1]]
+)
+COUNTED_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("repair_order_id", T.StringType()),
+        T.StructField("newest", COUNTED_CHANGE),
+        T.StructField("counted_before", T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("vehicle_id", T.StringType())])),
+    ]
+)
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("repair_order_key", T.LongType()),
@@ -44,22 +58,6 @@ def _noop(batch_id: int, step: str) -> None:
     return None
 
 
-def newest_changes(state: DataFrame, batch_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of change rows into the newest-change-per-order state.
-
-    Returns the new state and the new newest rows of the orders the batch
-    touched. Only stored rows of touched orders take part in the comparison.
-    """
-    incoming = latest_by(batch_rows, ["repair_order_id"], ["modified_at", "extracted_at"])
-    ids = incoming.select("repair_order_id")
-    stored = state.join(ids, "repair_order_id", "left_semi")
-    touched = latest_by(stored.unionByName(incoming), ["repair_order_id"], ["modified_at", "extracted_at"]).select(
-        *state.columns
-    )
-    kept = state.join(ids, "repair_order_id", "left_anti").select(*state.columns)
-    return kept.unionByName(touched), touched
-
-
 def stream_repair_orders(
     spark: SparkSession,
     landing_root: str,
@@ -180,10 +178,12 @@ def stream_completion_counts(
 ) -> StreamTables:
     """Live count of remedied orders and vehicles per campaign.
 
-    An order counts when its newest change is COMPLETED with QC 'Y'. Each
-    batch updates the newest-change state, then applies the difference
-    between each touched order's old and new contribution to a table of
-    (campaign, vehicle) order counts, and recounts only the touched campaigns.
+    An order counts when its newest change is COMPLETED with QC 'Y'. Each batch
+    appends the newest change of the orders it changes, beside what the order
+    counted for before, then the resulting differences in the orders of each
+    (campaign, vehicle), and recounts only the touched campaigns. A batch writes
+    its own slots alone, so it never rewrites the state of other orders, and a
+    batch that is run again replaces its slots by equal ones.
     """
     tables = StreamTables(spark, work_root)
     pair_schema = T.StructType(
@@ -193,48 +193,39 @@ def stream_completion_counts(
         [T.StructField("campaign_id", T.StringType()), T.StructField("completed_orders", T.LongType()),
          T.StructField("completed_vehicles", T.LongType())]
     )
+    pair = ["campaign_id", "vehicle_id"]
 
-    def counted(df: DataFrame) -> DataFrame:
-        return df.filter((F.col("repair_status") == "COMPLETED") & (F.col("qc_pass_flag") == "Y")).select(
-            "campaign_id", "vehicle_id"
-        )
+    def pair_counted(change: str) -> Column:
+        """The campaign and vehicle that a change counts for; NULL if it doesn't count."""
+        counts = (F.col(f"{change}.repair_status") == "COMPLETED") & (F.col(f"{change}.qc_pass_flag") == "Y")
+        return F.when(counts, F.struct(*[F.col(f"{change}.{c}").alias(c) for c in pair]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.applied(batch_id):
             return
-        if tables.published_by("changes") != batch_id:
-            # The pair counts take this batch's differences once: a replay
-            # after they were published (tagged with the batch) skips them.
-            rows = repairs.with_change_times(batch.select(*REPAIR_CHANGE_COLUMNS)).filter(F.col("repair_order_id").isNotNull())
-            old_state = tables.read("changes", CHANGE_STATE_SCHEMA)
-            state, touched = newest_changes(old_state, rows)
-            state = state.checkpoint(eager=True)
-            touched = touched.checkpoint(eager=True)
-            before = old_state.join(touched.select("repair_order_id"), "repair_order_id", "left_semi")
-            delta = (
-                counted(touched).withColumn("d", F.lit(1))
-                .unionByName(counted(before).withColumn("d", F.lit(-1)))
-                .groupBy("campaign_id", "vehicle_id").agg(F.sum("d").alias("d"))
-            ).checkpoint(eager=True)
-            if tables.published_by("pairs") != batch_id:
-                pairs = tables.read("pairs", pair_schema)
-                keys = ["campaign_id", "vehicle_id"]
-                changed = pairs.join(delta, [pairs[k].eqNullSafe(delta[k]) for k in keys], "full").select(
-                    *[F.coalesce(pairs[k], delta[k]).alias(k) for k in keys],
-                    (F.coalesce(pairs["orders"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0))).cast("bigint").alias("orders"),
-                ).filter(F.col("orders") > 0)
-                tables.publish("pairs", changed, batch_id)
-            interrupt(batch_id, "pairs")
-            pairs = tables.read("pairs", pair_schema)
-            campaigns_hit = delta.select("campaign_id").distinct()
-            recount = pairs.join(campaigns_hit, pairs["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_semi")
-            fresh = recount.groupBy("campaign_id").agg(
-                F.sum("orders").cast("bigint").alias("completed_orders"), F.count("vehicle_id").alias("completed_vehicles")
-            )
-            counts = tables.read("counts", count_schema)
-            others = counts.join(campaigns_hit, counts["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_anti")
-            tables.publish("counts", others.unionByName(fresh), batch_id)
-            tables.publish("changes", state, batch_id)
+        rows = repairs.with_change_times(batch.select(*REPAIR_CHANGE_COLUMNS)).filter(F.col("repair_order_id").isNotNull())
+        newest = F.max(F.struct(*COUNTED_CHANGE.names)).alias("newest")
+        incoming = written(rows.groupBy("repair_order_id").agg(newest), "incoming-changes")
+        earlier = tables.slots("changes", COUNTED_STATE_SCHEMA, batch_id).select("repair_order_id", "newest")
+        stored = earlier.join(incoming.select("repair_order_id"), "repair_order_id", "left_semi").groupBy("repair_order_id").agg(
+            F.max("newest").alias("_stored")
+        )
+        changed = incoming.join(stored, "repair_order_id", "left").filter(F.col("_stored").isNull() | (F.col("newest") > F.col("_stored")))
+        tables.write_slot("changes", changed.select("repair_order_id", "newest", pair_counted("_stored").alias("counted_before")), batch_id)
+        own = tables.slots("changes", COUNTED_STATE_SCHEMA).filter(F.col("stream_batch") == batch_id)
+        moves = F.array(F.struct(pair_counted("newest").alias("p"), F.lit(1).alias("d")), F.struct(F.col("counted_before").alias("p"), F.lit(-1).alias("d")))
+        delta = own.select(F.inline(moves)).filter(F.col("p").isNotNull()).groupBy("p.campaign_id", "p.vehicle_id").agg(F.sum("d").alias("orders"))
+        tables.write_slot("pairs", delta, batch_id)
+        interrupt(batch_id, "pairs")
+        pairs = tables.slots("pairs", pair_schema)
+        campaigns_hit = pairs.filter(F.col("stream_batch") == batch_id).select("campaign_id").distinct()
+        recount = pairs.join(campaigns_hit, pairs["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_semi")
+        fresh = recount.groupBy(*pair).agg(F.sum("orders").alias("orders")).filter(F.col("orders") > 0).groupBy("campaign_id").agg(
+            F.sum("orders").cast("bigint").alias("completed_orders"), F.count("vehicle_id").alias("completed_vehicles")
+        )
+        counts = tables.read("counts", count_schema)
+        others = counts.join(campaigns_hit, counts["campaign_id"].eqNullSafe(campaigns_hit["campaign_id"]), "left_anti")
+        tables.publish("counts", others.unionByName(fresh), batch_id)
         interrupt(batch_id, "counts")
         tables.mark_applied(batch_id)
 

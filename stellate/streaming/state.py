@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.keys import max_key
-from ..sources.tables import current_state, exists, publish, read_published, touch, write_slot
+from ..sources.tables import exists, publish, read_published, touch, write_slot
 from ..session import empty_frame
 
 
@@ -35,13 +35,18 @@ class StreamTables:
     def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
         publish(df, f"{self.root}/{name}", tag=f"b{batch_id}")
 
-    def published_by(self, name: str) -> int | None:
-        """The batch that published the table's current state, if a batch did."""
-        state = current_state(self.spark, f"{self.root}/{name}")
-        if state is None:
-            return None
-        tag = state.rsplit("/", 1)[-1].split("-")[1]
-        return int(tag[1:]) if tag.startswith("b") else None
+    def write_slot(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows to a table as the batch's own slot (replaced on replay)."""
+        write_slot(df, f"{self.root}/{name}", {"stream_batch": batch_id})
+
+    def slots(self, name: str, schema: T.StructType, exclude_batch: int | None = None) -> DataFrame:
+        """Every batch's rows of a table written by slots, with ``stream_batch``, optionally leaving one batch out."""
+        schema = T.StructType([*schema.fields, T.StructField("stream_batch", T.LongType())])
+        path = f"{self.root}/{name}"
+        if not exists(self.spark, path):
+            return empty_frame(self.spark, schema)
+        df = self.spark.read.schema(schema).parquet(path)
+        return df if exclude_batch is None else df.filter(F.col("stream_batch") != exclude_batch)
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Publish an initial state unless the table already has one (a restart)."""

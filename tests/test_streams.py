@@ -5,6 +5,7 @@ import pytest
 from stellate.plans import enrolment
 from stellate.plans.common import timestamp
 from stellate.sources.landing import ENROLMENT_COLUMNS, REPAIR_CHANGE_COLUMNS
+from stellate.sources.tables import current_state
 from stellate.streaming import loads
 
 
@@ -47,3 +48,21 @@ def test_repair_changes_without_an_order_id_are_quarantined(spark, tmp_path, loo
     )
     rejects = tables.rejects().collect()
     assert [(r["repair_order_id"], "REPAIR_ORDER_ID missing" in r["reject_reason"]) for r in rejects] == [(None, True)]
+
+
+def test_completion_counts_store_only_the_orders_of_a_batch(spark, tmp_path):
+    row = {"campaign_id": "CMP0001", "vehicle_id": "ZZ1", "repair_status": "COMPLETED", "qc_pass_flag": "Y", "extract_timestamp": "2025-01-03T00:00:00"}
+    root, work = tmp_path / "in", str(tmp_path / "work")
+    land(root, "a.csv", REPAIR_CHANGE_COLUMNS, row | {"repair_order_id": "RO1", "last_modified_date": "2025-01-02T10:00:00"})
+    loads.stream_completion_counts(spark, str(root), work)
+    land(root, "b.csv", REPAIR_CHANGE_COLUMNS, row | {"repair_order_id": "RO2", "last_modified_date": "2025-01-02T11:00:00"})
+    loads.stream_completion_counts(spark, str(root), work)
+    # Reopened by a newer change, then an older one that changes nothing.
+    land(root, "c.csv", REPAIR_CHANGE_COLUMNS, row | {"repair_order_id": "RO2", "last_modified_date": "2025-01-02T12:00:00", "repair_status": "OPEN"})
+    loads.stream_completion_counts(spark, str(root), work)
+    land(root, "d.csv", REPAIR_CHANGE_COLUMNS, row | {"repair_order_id": "RO2", "last_modified_date": "2025-01-01T12:00:00"})
+    tables = loads.stream_completion_counts(spark, str(root), work)
+    stored = tables.slots("changes", loads.COUNTED_STATE_SCHEMA).select("stream_batch", "repair_order_id").collect()
+    assert sorted(map(tuple, stored)) == [(0, "RO1"), (1, "RO2"), (2, "RO2")]
+    counts = spark.read.parquet(current_state(spark, f"{work}/counts")).collect()
+    assert [tuple(r) for r in counts] == [("CMP0001", 1, 1)]
