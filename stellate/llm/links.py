@@ -60,7 +60,9 @@ def dealt_groups(members: DataFrame, limit: int, *kept: str) -> DataFrame:
     by a hash of the id, and each two blocks meet in a task of their own, so no task
     grows with a group. Returns ``id``, ``component``, ``block``, ``left``, ``right``
     and ``task``: within a task, rows of block ``left`` are to be compared with rows
-    of block ``right``. Columns named in ``kept`` come with them.
+    of block ``right``. Columns named in ``kept`` come with them. A large group's rows are
+    repeated for each of its blocks, which Spark's size estimate doesn't see; the hint
+    keeps a join from collecting them in the driver for a broadcast.
     """
     total = members.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     bins = max(1, -(-int(total) // limit))
@@ -72,4 +74,4 @@ def dealt_groups(members: DataFrame, limit: int, *kept: str) -> DataFrame:
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(
         F.xxhash64("component", "left", "right")
     )
-    return rows.select("id", "component", "block", "left", "right", task.alias("task"), *kept)
+    return rows.select("id", "component", "block", "left", "right", task.alias("task"), *kept).hint("merge")

@@ -6,8 +6,9 @@ Each vector also probes the bucket in which its least certain hash takes its sec
 choice. The number of hashes in a table follows the number of vectors, so that
 unrelated vectors rarely meet at any size. The number of tables follows the number of
 hashes, so that a pair exactly at the threshold meets with the probability ``FOUND``
-at any size. Vectors connected by shared buckets form clusters; inside a cluster
-every pair is verified by its cosine, in blocks of bounded size.
+at any size. Pairs that meet in a small bucket are verified by their cosine, so chains
+of unrelated vectors connect nothing. Vectors connected by verified pairs or by larger
+buckets form clusters; inside a cluster every pair is compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from stellate.llm.text import mix
 FOUND = 0.995
 #: Vectors in one block of a cluster.
 BLOCK = 2048
+#: Buckets of at most this many vectors give all their pairs.
+PAIRED = 16
 #: Rows whose cosines are held at a time.
 CHUNK = 512
 
@@ -145,6 +148,36 @@ def verified(x: np.ndarray, count: np.ndarray, side: np.ndarray, least: float) -
     return links, label
 
 
+def close_pairs(buckets: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Edges ``a``, ``b`` between vectors that share a bucket.
+
+    ``buckets`` has columns ``bucket`` and ``id``, ``vectors`` has ``id`` and ``vector``.
+    Buckets of up to ``PAIRED`` vectors give their pairs with a cosine of at least ``least``,
+    each verified once however many buckets it shares. Larger ones link every member to
+    their smallest, unverified.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(buckets.join(sizes, "bucket"), "shared-buckets")
+
+    def to_close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["one"].map(len)):
+                one, other = (np.stack(part[side].to_numpy()).astype(float) for side in ("one", "other"))
+                one, other = (x / np.abs(x).max(axis=1, keepdims=True) for x in (one, other))
+                cosine = (one * other).sum(axis=1) / np.linalg.norm(one, axis=1) / np.linalg.norm(other, axis=1)
+                # Clusters are compared again; rounding must not lose a pair at the threshold here.
+                yield part.loc[cosine >= least - 1e-9, ["a", "b"]]
+
+    members = shared.where(F.col("size") <= PAIRED).groupBy("bucket").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    pairs = members.select("ids", F.posexplode("ids").alias("at", "a"))
+    pairs = pairs.select("a", F.explode(F.slice("ids", F.col("at") + 2, PAIRED)).alias("b")).distinct()
+    for id_, side in (("a", "one"), ("b", "other")):
+        # There may be far more pairs than their source's size suggests, so neither side is broadcast.
+        pairs = pairs.hint("merge").join(vectors.select(F.col("id").alias(id_), F.col("vector").alias(side)), id_)
+    close = pairs.where(F.size("one") == F.size("other")).select("a", "b", "one", "other").mapInPandas(to_close, "a long, b long")
+    return close.union(bucket_edges(shared.where(F.col("size") > PAIRED)))
+
+
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
     """Links between vectors with a cosine of at least ``least``.
 
@@ -183,7 +216,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         return pd.concat(found)
 
     buckets = stored(copies.select("id", "vector").mapInPandas(to_buckets, "bucket long, id long"), "vector-buckets")
-    members = connected_components(bucket_edges(buckets)).withColumn("weight", F.lit(1))
+    members = connected_components(close_pairs(buckets, copies, least)).withColumn("weight", F.lit(1))
     dealt = dealt_groups(stored(members, "vector-clusters"), BLOCK).join(copies, "id")
     links = stored(dealt.groupBy("task").applyInPandas(to_links, "id long, links long, root long"), "vector-links")
     linked = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -4,7 +4,8 @@ import hashlib
 
 import numpy as np
 
-from stellate.llm import hamming, jaccard, licenses, mixture, packing, repeats, vectors
+from stellate.llm import hamming, jaccard, licenses, links, mixture, packing, repeats, vectors
+from stellate.session import stored
 
 PASSAGE = "".join(f"passage part {i} of a long text; " for i in range(8))
 TEXTS = [(1, None), (2, ""), (3, "short"), (4, "one " + PASSAGE), (5, "two " + PASSAGE + "end"), (6, "one " + PASSAGE), (7, " ")]
@@ -145,3 +146,17 @@ def test_link_counts_equal_a_scan_of_all_pairs(spark):
     want = {k: sum(j != k and bool(s) and 100 * len(s & r) >= 85 * len(s | r) for j, r in sets.items()) for k, s in sets.items()}
     found = jaccard.jaccard_classes(documents(spark, rows), 4, 85, count_links=True)
     assert {r["doc_id"]: r["n_links"] for r in found.collect()} == want and max(want.values()) > 3
+
+
+def test_vectors_that_only_meet_in_a_bucket_do_not_connect_clusters(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.1, 1.0]), (4, [-1.0, 0.0]), (5, [-1.0, 0.1, 0.0])]
+    copies = spark.createDataFrame(rows, "id long, vector array<float>")
+    buckets = spark.createDataFrame([(7, 1), (7, 2), (8, 2), (8, 3), (9, 3), (9, 4), (9, 2), (10, 4), (10, 5)], "bucket long, id long")
+    assert [tuple(r) for r in vectors.close_pairs(buckets, copies, 0.9).collect()] == [(2, 3)]
+
+
+def test_blocks_of_a_large_group_are_not_broadcast(spark):
+    members = stored(spark.range(200).selectExpr("id", "0L AS component", "1 AS weight"), "members")
+    joined = links.dealt_groups(members, 10).join(stored(spark.range(200), "ids"), "id")
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=(strategy=merge)" in plan
