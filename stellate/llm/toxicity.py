@@ -35,6 +35,8 @@ MAX_TRAIN = 30_000
 #: Features need this many standard deviations between toxic and other texts.
 SIGMA = 4.0
 PENALTY = 4.0
+#: (row, word number) pairs that are counted at a time.
+CHUNK = 1 << 20
 #: Parts of the training texts that are scored by a model of the others, to find the cut.
 FOLDS = 3
 #: Pairs of terms for groups of people; either may stand for the other.
@@ -70,29 +72,52 @@ def word_sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield part.first, len(part.ends), *distinct(found.doc, found.hash >> np.uint64(64 - BITS))
 
 
-def swap_pairs(rows: np.ndarray, features: np.ndarray, pairs: tuple = IDENTITY_TERMS) -> tuple[np.ndarray, np.ndarray]:
-    """Row and (removed, added) features for every identity term in a training text."""
+def counterparts(pairs: tuple = IDENTITY_TERMS) -> dict[int, int]:
+    """The word number that stands for the counterpart of each identity term."""
     other = {}
     for a, b in pairs:
         other[word_number(a)], other[word_number(b)] = word_number(b), word_number(a)
+    return other
+
+
+def swap_pairs(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and (removed, added) features for every identity term in a training text."""
+    other = counterparts()
     terms = np.array(sorted(other), np.int64)
     named = np.isin(features, terms)
     removed = features[named]
     return rows[named], np.stack([removed, np.array([other[int(t)] for t in removed], np.int64)], axis=1).reshape(-1, 2)
 
 
-def weigh(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, steps: int = 300) -> Model:
-    """Fit on distinct (row, word number) pairs and a 0/1 label per row; with one class only, score its share."""
+def telling_words(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, used: np.ndarray) -> np.ndarray | None:
+    """Numbers of the words that toxic texts among the ``used`` rows have more, or less, often than chance allows.
+
+    None if those rows have no words. Pairs are read in chunks, so that no copy of all of them is made.
+    """
+    seen, toxic = np.zeros((2, 1 << BITS), np.int32)
+    for at in range(0, len(rows), CHUNK):
+        row, feature = rows[at : at + CHUNK], features[at : at + CHUNK].astype(np.int64)
+        np.add.at(seen, feature[used[row]], 1)
+        np.add.at(toxic, feature[used[row] & (labels[row] == 1)], 1)
+    if not seen.any():
+        return None
+    known, rate = np.flatnonzero(seen >= 3), labels[used].mean()
+    seen, toxic = seen[known], toxic[known]
+    score = (toxic - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 0.5))
+    return known[np.abs(score) > SIGMA]
+
+
+def weigh(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, telling: np.ndarray | None, steps: int = 300) -> Model:
+    """Fit the weights of ``telling`` words and identity terms on distinct (row, word number) pairs and a 0/1 label per row.
+
+    With one class only, or without words, every text scores the share of label 1.
+    """
     n, share = len(labels), (labels.sum() + 0.5) / (len(labels) + 1)
     base = float(np.log(share / (1 - share)))
-    if not len(rows) or labels.min() == labels.max():
+    if telling is None or labels.min() == labels.max():
         return Model(np.empty(0, np.int64), np.empty(0), base)
-    seen = np.bincount(features, minlength=1 << BITS)
-    toxic = np.bincount(features, labels[rows], 1 << BITS)
-    rate = labels.mean()
-    score = (toxic - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 0.5))
     swap_rows, swaps = swap_pairs(rows, features)
-    chosen = np.union1d(np.flatnonzero((np.abs(score) > SIGMA) & (seen >= 3)), np.unique(swaps))
+    chosen = np.union1d(telling, np.unique(swaps))
     keep = np.isin(features, chosen)
     rows, columns = rows[keep], np.searchsorted(chosen, features[keep])
     swaps = np.searchsorted(chosen, swaps)
@@ -122,9 +147,18 @@ def logits(model: Model, rows: np.ndarray, features: np.ndarray, n: int) -> np.n
 
 
 def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Model:
-    """Fit all rows, and put the cut that separates rows unseen by their model best at the score 0.5."""
-    model = weigh(rows, features, labels)
+    """Fit all rows, and put the cut that separates rows unseen by their model best at the score 0.5.
+
+    Few of a language's words tell anything about a text. Only their pairs are kept for the fits.
+    """
     part = np.arange(len(labels)) % FOLDS
+    telling = [telling_words(rows, features, labels, part != i) for i in range(-1, FOLDS)]
+    wanted = np.zeros(1 << BITS, bool)
+    for words_ in [list(counterparts()), *(found for found in telling if found is not None)]:
+        wanted[words_] = True
+    keep = wanted[features]
+    rows, features = rows[keep].astype(np.int64), features[keep].astype(np.int64)
+    model = weigh(rows, features, labels, telling[0])
     if not len(model.features) or any(len(np.unique(labels[part != i])) < 2 for i in range(FOLDS)):
         return model
     unseen = np.zeros(len(labels))
@@ -132,7 +166,7 @@ def fit(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Model:
         own = part == i
         number = np.where(own, np.cumsum(own), np.cumsum(~own)) - 1
         held = own[rows]
-        other = weigh(number[rows[~held]], features[~held], labels[~own])
+        other = weigh(number[rows[~held]], features[~held], labels[~own], telling[i + 1])
         unseen[own] = logits(other, number[rows[held]], features[held], own.sum())
     return model._replace(intercept=model.intercept - best_cut(unseen, labels))
 
@@ -165,8 +199,8 @@ def fit_toxicity(labelled: DataFrame) -> Model:
     def to_model(sets: pd.DataFrame) -> pd.DataFrame:
         sets = sets.sort_values("key")
         count = sets["features"].map(len).to_numpy()
-        rows = np.repeat(np.arange(len(sets)), count)
-        features = np.concatenate([*sets["features"], np.empty(0, np.int32)]).astype(np.int64)
+        rows = np.repeat(np.arange(len(sets), dtype=np.int32), count)
+        features = np.concatenate([*sets["features"], np.empty(0, np.int32)])
         model = fit(rows, features, sets["label"].to_numpy(float))
         return pd.DataFrame({"features": [model.features], "weights": [model.weights], "intercept": [model.intercept]})
 

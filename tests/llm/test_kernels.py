@@ -1,6 +1,7 @@
 """Array code of the text operators against plain Python."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -165,3 +166,16 @@ def test_near_vectors_meet_however_many_there_are(count):
     for cosine in (0.9, 0.92):
         one, other = vectors.pairs_at(cosine, 64, 1000, seed=9)
         assert vectors.meeting(one, other, hashes, tables).any(axis=1).mean() > 0.98
+
+
+def test_toxicity_fit_makes_no_copies_of_all_words():
+    rng = np.random.default_rng(3)
+    rows = np.repeat(np.arange(10_000, dtype=np.int32), 400)
+    features = rng.integers(0, 1 << toxicity.BITS, len(rows)).astype(np.int32)
+    labels = (np.arange(10_000) % 4 == 0).astype(float)
+    features[::400] = np.where(labels == 1, 5, 6)
+    tracemalloc.start()
+    model = toxicity.fit(rows, features, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {5, 6} <= set(model.features) and peak < 100e6
