@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import stored
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -31,11 +31,11 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key_col: str, offs
     ``order`` should be a total order over the rows (end with a unique column)
     so that keys are reproducible; ties otherwise get an arbitrary but fixed
     order. The result is backed by a checkpoint in the shared folder, so a
-    lost executor recomputes the same keys.
+    lost executor recomputes the same keys. The rows are written before they are
+    range-partitioned, which reads them twice: once to find the ranges.
     """
-    shared_dir(df.sparkSession)
     cols = _cols(order)
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = stored(df, "unnumbered").repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     tagged = (
         ranged.withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rowid", _LOCAL_BITS))

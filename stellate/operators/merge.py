@@ -1,10 +1,10 @@
 """Table mutations expressed as functions from old state to new state.
 
 Plain parquet tables have no MERGE, UPDATE or DELETE, so each operation here
-returns the table's new content; writing it is a separate step. Matching
-uses semi/anti joins against the batch's keys, so a small batch is broadcast
-(when its measured size allows) and the large target is never shuffled just
-to find the rows that did not change.
+returns the table's new content; writing it is a separate step. The batch is
+joined to the target, so a small batch is broadcast (when its measured size
+allows) and the large target is never shuffled just to find the rows that did
+not change; against a large batch, its whole rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -50,25 +50,15 @@ def upsert(
     value: the batch row is taken whole.
     """
     keys = list(keys)
-    batch_keys = batch.select(*keys)
     cols = target.columns
-    untouched = target.join(batch_keys, keys, "left_anti").select(*cols)
-    stored = target.join(batch_keys, keys, "left_semi")
-    t = stored.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in cols if c not in keys], F.lit(True).alias("_t"))
-    joined = batch.join(t, keys, "left")
-    matched = F.col("_t").isNotNull()
-    take_batch = F.lit(True)
+    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in cols if c not in keys], F.lit(True).alias("_b"))
+    take_batch = F.col("_b").isNotNull()
     if newer is not None:
-        take_batch = ~matched | (F.col(newer) > F.col(f"_t_{newer}")) | (F.col(f"_t_{newer}").isNull() & F.col(newer).isNotNull())
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in preserve:
-            out.append(F.when(matched, F.col(f"_t_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.when(take_batch, F.col(c)).otherwise(F.col(f"_t_{c}")).alias(c))
-    return untouched.unionByName(joined.select(*out))
+        take_batch &= (F.col(f"_b_{newer}") > F.col(newer)) | (F.col(newer).isNull() & F.col(f"_b_{newer}").isNotNull())
+    replaced = F.coalesce(take_batch, F.lit(False))
+    out = [F.col(c) if c in keys or c in preserve else F.when(replaced, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    known = target.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    return target.join(b, keys, "left").select(*out).unionByName(batch.join(known, keys, "left_anti").select(*cols))
 
 
 def split_by_match_window(

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import stored
 
 
 def with_neighbours(
@@ -31,11 +31,11 @@ def with_neighbours(
 
     ``order`` must be a total order within a key. Columns are named
     ``<prefix><col>``; a missing neighbour gives NULLs, and ``<prefix>_exists``
-    tells whether the neighbour exists.
+    tells whether the neighbour exists. The rows are written first, as range
+    partitioning reads them twice.
     """
-    shared_dir(df.sparkSession)
     sort = [F.col(key_col), *[F.col(c) for c in order]]
-    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort).checkpoint(eager=True)
+    ranged = stored(df, "neighbours").repartitionByRange(*sort).sortWithinPartitions(*sort).checkpoint(eager=True)
     tagged = ranged.withColumn("_part", F.spark_partition_id())
     payload = F.struct(F.col(key_col).alias("k"), *[F.col(c).alias(c) for c in cols])
     sort_key = F.struct(*sort)

@@ -58,10 +58,12 @@ def join_lineage(enrolments: DataFrame, repairs: DataFrame, lookups: dict[str, D
         "appointment_key", "days_to_repair",
     )
     repaired = repairs.select("campaign_key", "vehicle_golden_key", "dealer_key").join(lookups["dealers"], "dealer_key", "left")
+    # Campaigns and vehicles add their texts last, so that the joins before them shuffle narrow rows.
     return (
-        enr.join(lookups["campaigns"], "campaign_key")
-        .join(lookups["vehicles"], "vehicle_golden_key")
+        enr.join(lookups["campaigns"].select("campaign_key"), "campaign_key", "left_semi")
         .join(repaired, ["campaign_key", "vehicle_golden_key"], "left")
+        .join(lookups["vehicles"], "vehicle_golden_key")
+        .join(lookups["campaigns"], "campaign_key")
         .select(*LINEAGE_COLUMNS)
     )
 

@@ -248,3 +248,17 @@ def test_feed_times_are_cast_and_not_read_by_a_format(spark):
     out = spark.createDataFrame(rows, "t string, d string").select(feed_time("t").cast("string").alias("t"), iso_date("d").cast("string").alias("d"))
     assert [tuple(r) for r in out.collect()] == [("2024-02-29 23:59:59", "2024-02-29"), (None, None), (None, None)]
     assert "gettimestamp" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_numbering_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for batch in rows:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).mapInPandas(seen, "id long")
+    keyed = assign_keys(rows, ["id"], "key", 10)
+    assert computed.value == 500
+    assert [tuple(r) for r in keyed.orderBy("id").collect()] == [(i, i + 11) for i in range(500)]
