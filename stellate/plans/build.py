@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir, warehouse_session
+from ..session import shared_dir, stored, warehouse_session
 from . import dealers, enrolment, golden, repairs
 from .common import (
     DEALER_MARK, DEFAULT_AS_OF, DEFAULT_BATCH_ID, ENROLMENT_MARK, REPAIR_MARK, RecallTables, timestamp,
@@ -69,7 +69,8 @@ class RecallBuild:
 
     @cached_property
     def dealer_dim(self) -> DataFrame:
-        return dealers.load_dealer_dim(dealers.empty_dealer_dim(self.spark), self.staging, DEALER_MARK)
+        # As files: every join with it reads two columns, and Spark knows how small they are.
+        return stored(dealers.load_dealer_dim(dealers.empty_dealer_dim(self.spark), self.staging, DEALER_MARK), "dealer-dim")
 
     @cached_property
     def hierarchy(self) -> tuple[DataFrame, DataFrame]:

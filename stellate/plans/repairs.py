@@ -85,7 +85,7 @@ def repair_key_registry(changes: DataFrame, as_of: Column, existing: DataFrame |
         prior, ids, ["repair_order_id"], [F.col("repair_start_date").asc_nulls_first(), "repair_order_id"],
         "repair_order_key", REPAIR_KEY_FLOOR,
     )
-    out = reg.select("repair_order_key", "repair_order_id", "repair_start_date", "generated_at")
+    out = written(reg.select("repair_order_key", "repair_order_id", "repair_start_date", "generated_at"), "repair-keys")
     require_unique_each(out, [["repair_order_id"], ["repair_order_key"]], "repair key registry: an id or key repeats")
     return out
 

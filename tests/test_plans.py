@@ -63,3 +63,17 @@ def test_retention_reaches_the_scan_and_cuts_at_utc_midnight(spark, tmp_path):
     kept = apply_retention(spark.read.parquet(str(tmp_path / "log")), "rejected_at", "2026-06-30", 30)
     assert [r["t"] for r in kept.collect()] == ["2026-06-01T00:00:00Z"]
     assert "GreaterThanOrEqual(rejected_at" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_built_dealer_dimension_is_read_and_not_derived_again(spark, tmp_path):
+    from stellate.plans import repairs
+    from stellate.plans.build import RecallBuild
+    from stellate.sources.landing import DEALER_COLUMNS, text_schema
+
+    rows = [tuple({"dealer_id": f"D{i}", "dealer_name": "Made up", "load_date": "2025-01-01"}.get(c) for c in DEALER_COLUMNS) for i in range(3)]
+    landed = spark.createDataFrame(rows, text_schema(DEALER_COLUMNS)).selectExpr("*", "'dealers_20250101.csv' source_file")
+    landed.write.parquet(str(tmp_path / "dealer_landing.parquet"))
+    lookup = repairs.current_dealer_lookup(RecallBuild(spark, str(tmp_path)).dealer_dim)
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "Window" not in plan and "Join" not in plan
+    assert lookup.count() == 3
